@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import epidemic
-from tablewright.sources.tables import scan_table
+from tablewright.plans import epidemic, epidemic_trends, epidemic_views, panel_checks
+from tablewright.session import output_path
+from tablewright.sources.ingest import load_export
+from tablewright.sources.schemas import DEATH_PANEL, VACCINATION_PANEL
+from tablewright.sources.tables import scan_table, table_path
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +109,65 @@ def male_smoker_rates(spark: SparkSession, data_dir: str, needle: str = epidemic
 
 def female_smoker_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic.female_smoker_rates(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def publish_epidemic_views(
+    spark: SparkSession, data_dir: str, needle: str = epidemic.DEFAULT_NEEDLE, global_scope: bool = False
+) -> DataFrame:
+    return epidemic_views.publish_epidemic_views(
+        _deaths(spark, data_dir), _vaccinations(spark, data_dir), needle, global_scope
+    )
+
+
+def load_death_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the raw death panel into a typed table (under the shared folder by default)."""
+    source = table_path(data_dir, "death_panel")
+    target = target or output_path(spark, "load_death_panel", source)
+    return load_export(spark, source, DEATH_PANEL, target)
+
+
+def load_vaccination_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the raw vaccination panel into a typed table (under the shared folder by default)."""
+    source = table_path(data_dir, "vaccination_panel")
+    target = target or output_path(spark, "load_vaccination_panel", source)
+    return load_export(spark, source, VACCINATION_PANEL, target)
+
+
+def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_checks.rollup_reconciliation(_deaths(spark, data_dir))
+
+
+def text_max_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_checks.text_max_mismatch(_deaths(spark, data_dir))
+
+
+def panel_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_checks.panel_key_repeats(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def vaccination_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_checks.vaccination_gaps(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def numeric_text_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return panel_checks.numeric_text_audit(_deaths(spark, data_dir), _vaccinations(spark, data_dir), strict)
+
+
+def latest_country_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.latest_country_status(_deaths(spark, data_dir))
+
+
+def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.continent_daily_totals(_deaths(spark, data_dir))
+
+
+def weekly_cases_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.weekly_cases_deaths(_deaths(spark, data_dir))
+
+
+def peak_new_cases_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.peak_new_cases_day(_deaths(spark, data_dir))
+
+
+def smoking_death_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.smoking_death_correlation(_deaths(spark, data_dir), _vaccinations(spark, data_dir))

@@ -58,8 +58,12 @@ def rollups(deaths: DataFrame) -> DataFrame:
     return deaths.filter(F.col("continent").isNull())
 
 
-def _by_location_date(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("location").asc(), F.col("date").asc())
+def _by_location_date(df: DataFrame, ordered: bool = True) -> DataFrame:
+    return df.orderBy(F.col("location").asc(), F.col("date").asc()) if ordered else df
+
+
+def _sorted(df: DataFrame, ordered: bool, *keys) -> DataFrame:
+    return df.orderBy(*keys) if ordered else df
 
 
 def joined_panels(
@@ -138,7 +142,7 @@ FATALITY_RATIO_SQL = (
 )
 
 
-def fatality_percent(deaths: DataFrame) -> DataFrame:
+def fatality_percent(deaths: DataFrame, ordered: bool = True) -> DataFrame:
     """Percentage of reported cases that died, country rows only."""
     return _by_location_date(
         countries(deaths).select(
@@ -147,7 +151,8 @@ def fatality_percent(deaths: DataFrame) -> DataFrame:
             "total_cases",
             "total_deaths",
             safe_ratio(decimal_number("total_deaths"), "total_cases", 100).alias("death_over_cases_r"),
-        )
+        ),
+        ordered,
     )
 
 
@@ -158,16 +163,17 @@ FATALITY_PERCENT_SQL = (
 )
 
 
-def infection_percent(deaths: DataFrame, needle: str) -> DataFrame:
+def infection_percent(deaths: DataFrame, needle: str, ordered: bool = True) -> DataFrame:
     """Share of population infected per day, for countries whose name contains ``needle``."""
     rows = countries(deaths).filter(contains_ignore_case("location", needle))
-    return rows.select(
+    out = rows.select(
         "location",
         "date",
         "total_cases",
         "population",
         safe_ratio("total_cases", "population", 100).alias("cases_over_pop_r"),
-    ).orderBy(F.col("cases_over_pop_r").desc_nulls_last())
+    )
+    return _sorted(out, ordered, F.col("cases_over_pop_r").desc_nulls_last())
 
 
 def infection_percent_sql(needle: str) -> str:
@@ -188,17 +194,17 @@ INFECTION_PERCENT_SQL = infection_percent_sql(DEFAULT_NEEDLE)
 # --- peaks ----------------------------------------------------------------------
 
 
-def peak_infection(deaths: DataFrame) -> DataFrame:
+def peak_infection(deaths: DataFrame, ordered: bool = True) -> DataFrame:
     """Highest case count and infected share per (country, population value)."""
-    return (
+    out = (
         countries(deaths)
         .groupBy("location", "population")
         .agg(
             F.max("total_cases").alias("Highest_infection"),
             F.max(safe_ratio("total_cases", "population", 100)).alias("pop_infected"),
         )
-        .orderBy(F.col("pop_infected").desc_nulls_last())
     )
+    return _sorted(out, ordered, F.col("pop_infected").desc_nulls_last())
 
 
 PEAK_INFECTION_SQL = (
@@ -235,14 +241,14 @@ PEAK_DEATH_RATE_SQL = (
 )
 
 
-def peak_deaths_by_country(deaths: DataFrame) -> DataFrame:
+def peak_deaths_by_country(deaths: DataFrame, ordered: bool = True) -> DataFrame:
     """Largest population and numerically largest death count per country."""
-    return (
+    out = (
         countries(deaths)
         .groupBy("location")
         .agg(F.max("population").alias("Population"), F.max(whole_number("total_deaths")).alias("highest_Death"))
-        .orderBy(F.col("location").asc())
     )
+    return _sorted(out, ordered, F.col("location").asc())
 
 
 PEAK_DEATHS_BY_COUNTRY_SQL = (
@@ -267,14 +273,10 @@ PEAK_DEATHS_BY_CONTINENT_SQL = (
 )
 
 
-def peak_deaths_by_rollup(deaths: DataFrame) -> DataFrame:
+def peak_deaths_by_rollup(deaths: DataFrame, ordered: bool = True) -> DataFrame:
     """Largest death count per roll-up location."""
-    return (
-        rollups(deaths)
-        .groupBy("location")
-        .agg(F.max(whole_number("total_deaths")).alias("DEATH"))
-        .orderBy(F.col("DEATH").desc_nulls_last())
-    )
+    out = rollups(deaths).groupBy("location").agg(F.max(whole_number("total_deaths")).alias("DEATH"))
+    return _sorted(out, ordered, F.col("DEATH").desc_nulls_last())
 
 
 PEAK_DEATHS_BY_ROLLUP_SQL = (
@@ -286,10 +288,10 @@ PEAK_DEATHS_BY_ROLLUP_SQL = (
 # --- vaccinations ---------------------------------------------------------------
 
 
-def daily_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def daily_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
     """Daily doses beside population for country-days present in both panels."""
     pairs = joined_panels(deaths, vaccinations, ["continent", "population"], ["new_vaccinations"])
-    return _by_location_date(pairs.select("continent", "location", "date", "population", "new_vaccinations"))
+    return _by_location_date(pairs.select("continent", "location", "date", "population", "new_vaccinations"), ordered)
 
 
 DAILY_VACCINATIONS_SQL = (
@@ -298,14 +300,13 @@ DAILY_VACCINATIONS_SQL = (
 )
 
 
-def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
     """Total doses per country with its population, by population (NULL first)."""
     pairs = joined_panels(deaths, vaccinations, ["population"], ["new_vaccinations"])
-    return (
-        pairs.groupBy("location")
-        .agg(F.max("population").alias("Population"), F.sum(whole_number("new_vaccinations")).alias("totr"))
-        .orderBy(F.col("Population").asc_nulls_first())
+    out = pairs.groupBy("location").agg(
+        F.max("population").alias("Population"), F.sum(whole_number("new_vaccinations")).alias("totr")
     )
+    return _sorted(out, ordered, F.col("Population").asc_nulls_first())
 
 
 TOTAL_VACCINATIONS_SQL = (
@@ -466,7 +467,7 @@ SMOKER_SUMMARY_SQL = (
 )
 
 
-def smoking_impact(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def smoking_impact(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
     """Fifteen per-country maxima relating cases, deaths and tests to smokers.
 
     Per joined row: case, death and test percentages of population, and each
@@ -483,7 +484,7 @@ def smoking_impact(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     case_p = safe_ratio("total_cases", "population", 100)
     death_p = safe_ratio(decimal_number("total_deaths"), "population", 100)
     test_p = safe_ratio(decimal_number("total_tests"), "population", 100)
-    return (
+    out = (
         pairs.groupBy("location")
         .agg(
             F.max("population").alias("Population"),
@@ -502,8 +503,8 @@ def smoking_impact(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
             F.max(safe_ratio(death_p, s["A"])).alias("D_P_S"),
             F.max(safe_ratio(test_p, s["A"])).alias("T_P_S"),
         )
-        .orderBy(F.col("location").asc())
     )
+    return _sorted(out, ordered, F.col("location").asc())
 
 
 _CP_SQL = f"{_ratio_sql('d.total_cases', 'd.population')} * 100"
