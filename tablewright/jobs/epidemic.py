@@ -171,3 +171,8 @@ def peak_new_cases_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoking_death_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic_trends.smoking_death_correlation(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+# Ingestion keeps every row and value: the typed tables equal the raw ones.
+LOAD_DEATH_PANEL_SQL = "SELECT * FROM death_panel"
+LOAD_VACCINATION_PANEL_SQL = "SELECT * FROM vaccination_panel"

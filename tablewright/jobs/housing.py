@@ -98,3 +98,7 @@ def sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.approx_price_quantiles_by_city(housing.clean_rows(_sales(spark, data_dir)))
+
+
+# Ingestion keeps every row and value: the typed table equals the raw one.
+LOAD_PROPERTY_SALES_SQL = "SELECT * FROM property_sales"

@@ -146,3 +146,7 @@ def retail_revenue_reports(spark: SparkSession, data_dir: str, out_dir: str | No
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Ingestion keeps every row and value: the typed table equals the raw one.
+LOAD_RETAIL_LINES_SQL = "SELECT * FROM retail_lines"

@@ -322,16 +322,15 @@ def _rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return running_total(pairs, ["location"], "date", {"RollingPeopleVaccinated": F.col("__doses")})
 
 
-def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
     """Cumulative doses per country by day beside each day's doses.
 
     Sorted by the stored dose text, as the original report was.
     """
-    return (
-        _rolling_doses(deaths, vaccinations)
-        .select("continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated")
-        .orderBy(F.col("new_vaccinations").asc_nulls_first())
+    out = _rolling_doses(deaths, vaccinations).select(
+        "continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated"
     )
+    return _sorted(out, ordered, F.col("new_vaccinations").asc_nulls_first())
 
 
 _ROLLING_SQL = (

@@ -68,6 +68,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Bumped whenever the layout of stored job state changes, so a new version
+# never resumes from a checkpoint written by an older one.
+STATE_LAYOUT = "v1"
+
+
 def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job``'s output under the shared folder.
 
@@ -77,4 +82,4 @@ def output_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     names = [p if "://" in p else os.path.abspath(p) for p in inputs]
     digest = hashlib.sha1("\n".join(names).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tablewright/{job}/{digest}"
+    return f"{shared_dir(spark)}/tablewright/{STATE_LAYOUT}/{job}/{digest}"
