@@ -28,6 +28,7 @@ from tablewright.operators.windows import (
     partition_totals,
     prior_total,
     running_total,
+    running_total_over_pairs,
 )
 
 __all__ = [
@@ -55,6 +56,7 @@ __all__ = [
     "project",
     "recode_values",
     "running_total",
+    "running_total_over_pairs",
     "sort_rows",
     "top_k",
     "top_totals",

@@ -26,14 +26,20 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     the result is deterministic.  Rows with a NULL key, or whose key has no
     donor, keep their NULL.  Row count and column order are unchanged.
 
-    Donors are aggregated first and left-joined back on the key, so the work
-    grows with the row count rather than with the square of a key's rows.
+    Donors are aggregated first (one partial value per key and map task), and
+    only the rows that need a value are joined to them; every other row passes
+    through without being shuffled.  The work grows with the row count, not
+    with the square of a key's rows, and the output carries no partitioning
+    by ``key`` that would pin a hot key to one task in later steps.
     """
     donors = peer_donors(df, key, col)
-    joined = df.join(donors, key, "left")
-    return joined.select(
+    needs = F.col(col).isNull() & F.col(key).isNotNull()
+    keep = df.filter(~needs)
+    filled = df.filter(needs).join(donors, key, "left")
+    filled = filled.select(
         *[F.coalesce(F.col(col), F.col("__donor")).alias(col) if c == col else F.col(c) for c in df.columns]
     )
+    return keep.unionByName(filled)
 
 
 def peer_pairs(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame:

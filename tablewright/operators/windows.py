@@ -56,6 +56,47 @@ def running_total(
     return joined.select(*[df[c] for c in df.columns], *[totals[n] for n in measures])
 
 
+def running_total_over_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    left_measures: Mapping[str, ColumnLike] | None = None,
+    right_measures: Mapping[str, ColumnLike] | None = None,
+) -> DataFrame:
+    """Running totals over the rows of ``left`` joined to ``right`` on (keys, order).
+
+    Returns one row per (keys, order) value present on both sides with the
+    cumulative sums of the measures over all joined pairs dated on or before
+    it.  The pairs are never built for this: over one (keys, order) value the
+    pairs sum a left measure once per matching right row, so the day's
+    contribution is the left sum times the right row count (and the other way
+    round for right measures).  Each side is reduced by its own map-side
+    aggregation, the two small per-day tables are joined, and the ordered
+    window runs over one row per entity-day.  Join the result to the pairs on
+    (keys, order): the pairs are already partitioned on those columns, so only
+    the small totals move.
+    """
+    left_measures = dict(left_measures or {})
+    right_measures = dict(right_measures or {})
+    group = [*keys, order]
+    left_day = left.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("__left_n"),
+        *[F.sum(_col(e)).alias(f"__left_{n}") for n, e in left_measures.items()],
+    )
+    right_day = right.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("__right_n"),
+        *[F.sum(_col(e)).alias(f"__right_{n}") for n, e in right_measures.items()],
+    )
+    daily = left_day.join(right_day, group, "inner")
+    contributions = {n: F.col(f"__left_{n}") * F.col("__right_n") for n in left_measures}
+    contributions.update({n: F.col(f"__right_{n}") * F.col("__left_n") for n in right_measures})
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select(*group, *[F.sum(e).over(w).alias(n) for n, e in contributions.items()])
+
+
 def prior_total(running: ColumnLike, value: ColumnLike) -> Column:
     """The total before the current row's value: running total minus value.
 

@@ -29,7 +29,7 @@ from tablewright.functions.numbers import (
     whole_number,
 )
 from tablewright.functions.text import contains_ignore_case
-from tablewright.operators.windows import prior_total, running_total
+from tablewright.operators.windows import prior_total, running_total_over_pairs
 from tablewright.sources.sinks import stage_table
 
 # SQL fragments shared by the reference queries below (DuckDB dialect).
@@ -317,9 +317,17 @@ TOTAL_VACCINATIONS_SQL = (
 
 
 def _rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Joined rows with ``__doses`` and the location's running dose total."""
     pairs = joined_panels(deaths, vaccinations, ["continent", "population"], ["new_vaccinations"])
     pairs = pairs.withColumn("__doses", whole_number("new_vaccinations"))
-    return running_total(pairs, ["location"], "date", {"RollingPeopleVaccinated": F.col("__doses")})
+    totals = running_total_over_pairs(
+        countries(deaths),
+        vaccinations,
+        ["location"],
+        "date",
+        right_measures={"RollingPeopleVaccinated": whole_number("new_vaccinations")},
+    )
+    return pairs.join(totals, ["location", "date"], "inner")
 
 
 def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
@@ -555,14 +563,17 @@ FEMALE_STAGE_SCHEMA = T.StructType(
 )
 
 
-def _staged_smoker_rows(pairs: DataFrame, rate_col: str) -> DataFrame:
+def _staged_smoker_rows(deaths: DataFrame, vaccinations: DataFrame, rate_col: str) -> DataFrame:
     """Joined rows with rounded counts and running cases and deaths per location."""
-    rolled = running_total(
-        pairs,
+    pairs = joined_panels(deaths, vaccinations, ["continent", "population", "new_cases", "new_deaths"], [rate_col])
+    totals = running_total_over_pairs(
+        countries(deaths),
+        vaccinations,
         ["location"],
         "date",
-        {"__roll_cases": F.col("new_cases"), "__roll_deaths": whole_number("new_deaths")},
+        left_measures={"__roll_cases": F.col("new_cases"), "__roll_deaths": whole_number("new_deaths")},
     )
+    rolled = pairs.join(totals, ["location", "date"], "inner")
     return rolled.select(
         "continent",
         "location",
@@ -585,8 +596,7 @@ def male_smoker_rates(deaths: DataFrame, vaccinations: DataFrame, needle: str, s
     (not the head count) times 100, as the original analysis does.
     """
     d = countries(deaths).filter(contains_ignore_case("location", needle))
-    pairs = joined_panels(d, vaccinations, ["continent", "population", "new_cases", "new_deaths"], ["male_smokers"])
-    staged = stage_table(deaths.sparkSession, _staged_smoker_rows(pairs, "male_smokers"), stage_name, MALE_STAGE_SCHEMA)
+    staged = stage_table(deaths.sparkSession, _staged_smoker_rows(d, vaccinations, "male_smokers"), stage_name, MALE_STAGE_SCHEMA)
     pct = round_whole(decimal_number("Male_smokers"))
     return staged.select(
         "*",
@@ -636,8 +646,9 @@ def female_smoker_rates(deaths: DataFrame, vaccinations: DataFrame, stage_name:
     rates divide the running values by the rounded female smoker head count
     times 100.
     """
-    pairs = joined_panels(deaths, vaccinations, ["continent", "population", "new_cases", "new_deaths"], ["female_smokers"])
-    staged = stage_table(deaths.sparkSession, _staged_smoker_rows(pairs, "female_smokers"), stage_name, FEMALE_STAGE_SCHEMA)
+    staged = stage_table(
+        deaths.sparkSession, _staged_smoker_rows(deaths, vaccinations, "female_smokers"), stage_name, FEMALE_STAGE_SCHEMA
+    )
     return staged.select(
         "*",
         safe_ratio("Roll_case", "F_Smokers", 100).alias("f_1"),
