@@ -24,6 +24,7 @@ from tablewright.operators.relational import (
 from tablewright.operators.sketches import approx_distinct, approx_quantiles, top_totals
 from tablewright.operators.windows import (
     dedupe_keep_first,
+    number_in_order,
     number_rows,
     partition_totals,
     prior_total,
@@ -48,6 +49,7 @@ __all__ = [
     "join_on_keys",
     "map_categories",
     "named_step",
+    "number_in_order",
     "number_rows",
     "partition_totals",
     "peer_donors",

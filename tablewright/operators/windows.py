@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import shared_dir
+
 ColumnLike = str | Column
 
 
@@ -135,6 +137,101 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     return df.withColumn(out, F.row_number().over(w))
 
 
+def number_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str = "row_number",
+    previous: Mapping[str, str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows from 1 within each group of equal ``keys`` (NULL equals NULL)
+    in ascending ``order``, and carry values of the row just before.
+
+    ``order`` must tell every two rows of a group apart (end it with a unique
+    id).  ``previous`` maps output names to columns whose value on the
+    preceding row of the group is wanted; the first row of a group gets NULL.
+
+    A ``row_number`` window sends each group whole to one task, so a group
+    holding a third of the table would be sorted by a single task.  Here the
+    rows are range-partitioned on (keys, order), which splits a large group
+    into runs over consecutive partitions.  Each (partition, group) run is
+    numbered on its own; then a summary with one row per partition (its first
+    group and its last row) gives each run that continues a group the count
+    and last row of the runs before it.  The summary's size is bounded by the
+    partition count, not by the data, so it is broadcast to the runs.  The
+    range-partitioned rows are written once to the shared folder
+    (``spark.checkpoint.dir``), which also cuts the lineage a lost executor
+    would otherwise recompute.
+    """
+    previous = dict(previous or {})
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part, local = "__part", "__local"
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    # Range bounds come from a sample of the input, so a recomputation could
+    # draw other bounds.  The tagged rows are checkpointed into the shared
+    # folder once; the runs and the summary both read those stored rows.
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)])
+        .withColumn(part, F.spark_partition_id())
+        .checkpoint()
+    )
+    w = Window.partitionBy(part, *keys).orderBy(*ordering)
+    numbered = ranged.withColumns(
+        {local: F.row_number().over(w), **{f"__lag_{name}": F.lag(c).over(w) for name, c in previous.items()}}
+    )
+
+    # One row per partition: its first group, and its last row with that row's
+    # position in its run.  Struct order is ascending with NULL first, the
+    # same order the range partitioning uses.  Fields are named by position
+    # because a carried column may also be a key or an order column.
+    key_fields = [F.col(c).alias(f"k{i}") for i, c in enumerate(keys)]
+    summary = numbered.groupBy(part).agg(
+        F.min(F.struct(*key_fields)).alias("__first"),
+        F.max(
+            F.struct(
+                F.struct(*key_fields).alias("key"),
+                *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                F.col(local).alias("run"),
+                *[F.col(c).alias(f"p{i}") for i, c in enumerate(previous.values())],
+            )
+        ).alias("__last"),
+    )
+    by_group = Window.partitionBy("__last.key").orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.orderBy(part)
+    summary = summary.select(
+        part,
+        "__first",
+        F.col("__last.key").alias("__last_key"),
+        F.sum("__last.run").over(by_group).alias("__through"),
+        *[F.col(f"__last.p{i}").alias(f"__carry_{name}") for i, name in enumerate(previous)],
+    )
+    continues = F.lag("__last_key").over(in_order).eqNullSafe(F.col("__first"))
+    offsets = summary.select(
+        part,
+        "__first",
+        F.when(continues, F.lag("__through").over(in_order)).otherwise(F.lit(0)).alias("__offset"),
+        *[F.when(continues, F.lag(f"__carry_{name}").over(in_order)).alias(f"__carry_{name}") for name in previous],
+    )
+
+    joined = numbered.join(F.broadcast(offsets), part, "left")
+    first_run = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)]).eqNullSafe(F.col("__first"))
+    offset = F.when(first_run, F.col("__offset")).otherwise(F.lit(0))
+    result = joined.withColumns(
+        {
+            out: (F.col(local) + offset).cast("int"),
+            **{
+                name: F.when(first_run & (F.col(local) == 1), F.col(f"__carry_{name}")).otherwise(
+                    F.col(f"__lag_{name}")
+                )
+                for name in previous
+            },
+        }
+    )
+    return result.select(*df.columns, out, *previous)
+
+
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Keep only the first row of each group of equal ``keys``.
 

@@ -32,7 +32,7 @@ from tablewright.functions.text import contains_ignore_case
 from tablewright.operators.windows import prior_total, running_total_over_pairs
 from tablewright.sources.sinks import stage_table
 
-# SQL fragments shared by the reference queries below (DuckDB dialect).
+# SQL fragments shared by the DuckDB statements below, which state what each query returns.
 _WHOLE = "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 _DEC = (
     "CASE WHEN regexp_full_match(trim({c}), '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') "

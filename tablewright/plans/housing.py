@@ -12,7 +12,7 @@ Each ``*_SQL`` constant states the same result for DuckDB over a table named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
@@ -21,7 +21,7 @@ from tablewright.functions.text import split_chained, split_first, split_from_ri
 from tablewright.operators.peers import fill_from_peers, peer_donors, peer_pairs
 from tablewright.operators.relational import drop_columns, recode_values, value_counts
 from tablewright.operators.sketches import approx_quantiles
-from tablewright.operators.windows import dedupe_keep_first, number_rows
+from tablewright.operators.windows import dedupe_keep_first, number_in_order
 
 # Columns that identify one sale: rows equal in all five (NULL equal to NULL)
 # record the same sale.
@@ -121,8 +121,9 @@ def vacancy_counts(h: DataFrame) -> DataFrame:
 
 def duplicate_sale_flags(h: DataFrame) -> DataFrame:
     """Position of each sale within its group of identical records (1 = kept)."""
-    numbered = number_rows(h, SALE_KEYS, [F.col("UniqueID").asc()], "Row_Numb")
-    return numbered.select("UniqueID", "ParcelID", "LegalReference", F.col("Row_Numb").cast("int"))
+    ids = h.select(*SALE_KEYS, "UniqueID")
+    numbered = number_in_order(ids, SALE_KEYS, ["UniqueID"], "Row_Numb")
+    return numbered.select("UniqueID", "ParcelID", "LegalReference", "Row_Numb")
 
 
 def unfilled_addresses(h: DataFrame) -> DataFrame:
@@ -165,16 +166,13 @@ def owner_split_disagreements(h: DataFrame) -> DataFrame:
 
 def parcel_sale_history(h: DataFrame) -> DataFrame:
     """Per parcel, its distinct sales numbered in time order with the previous sale."""
-    sales = dedupe_sales(h).filter(F.col("ParcelID").isNotNull())
-    w = Window.partitionBy("ParcelID").orderBy(F.col("SaleDate").asc(), F.col("UniqueID").asc())
-    return sales.select(
-        "UniqueID",
-        "ParcelID",
-        "SaleDate",
-        "SalePrice",
-        F.row_number().over(w).cast("int").alias("sale_number"),
-        F.lag("SaleDate").over(w).alias("previous_sale_date"),
-        F.lag("SalePrice").over(w).alias("previous_price"),
+    sales = dedupe_sales(h).filter(F.col("ParcelID").isNotNull()).select("UniqueID", "ParcelID", "SaleDate", "SalePrice")
+    return number_in_order(
+        sales,
+        ["ParcelID"],
+        ["SaleDate", "UniqueID"],
+        "sale_number",
+        {"previous_sale_date": "SaleDate", "previous_price": "SalePrice"},
     )
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import (
@@ -16,6 +17,7 @@ from tablewright.operators import (
     fill_from_peers,
     group_max,
     map_categories,
+    number_in_order,
     number_rows,
     partition_totals,
     peer_pairs,
@@ -107,6 +109,31 @@ def test_dedupe_keeps_the_smallest_id_and_treats_null_as_equal(spark):
     assert flags == {1: 1, 3: 2, 2: 1, 5: 1}
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8, 17])
+def test_number_in_order_matches_a_plain_window(spark, partitions):
+    # Made-up rows: one key holds most of them, some keys are NULL, days tie.
+    rows = []
+    for i in range(1200):
+        if i % 5 < 3:
+            key = ("hot", 7)
+        else:
+            key = ([None, "a", "b", f"k{i % 40}"][i % 4], [None, 1, 2][i % 3])
+        rows.append((*key, (i * 7919) % 23, i, float(i)))
+    df = spark.createDataFrame(rows, "k string, k2 int, d int, id long, v double")
+    got = number_in_order(df, ["k", "k2"], ["d", "id"], "n", {"pd": "d", "pv": "v"}, partitions=partitions)
+    w = Window.partitionBy("k", "k2").orderBy("d", "id")
+    expected = df.select(
+        "*", F.row_number().over(w).alias("n"), F.lag("d").over(w).alias("pd"), F.lag("v").over(w).alias("pv")
+    )
+    assert got.columns == expected.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_number_in_order_on_empty_input(spark):
+    df = spark.createDataFrame([], "k string, id long")
+    assert number_in_order(df, ["k"], ["id"], "n", {"prev": "id"}).collect() == []
+
+
 def test_value_counts_reports_zero_for_null(spark):
     df = spark.createDataFrame([("Y",), ("Yes",), ("Yes",), (None,), (None,)], "v string")
     got = [tuple(r) for r in value_counts(df, "v").collect()]

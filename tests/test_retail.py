@@ -41,7 +41,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("name", ["earliest_invoices", "top_countries", "top_customers", "country_demand"])
-def test_ordered_reports_keep_the_reference_order(spark, odd, name):
+def test_ordered_reports_keep_the_order_their_sql_states(spark, odd, name):
     assert rows(getattr(jobs, name)(spark, odd)) == duck(odd, CASES[name])
 
 
