@@ -42,23 +42,49 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     return keep.unionByName(filled)
 
 
-def peer_pairs(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame:
+def peer_pairs(df: DataFrame, key: str, id_col: str, col: str, piece_rows: int = 10_000) -> DataFrame:
     """Each row lacking ``col`` paired with every other row of the same key.
 
-    Returns ``a_<col>, a_<key>, b_<key>, b_<col>``.  The output grows with the
-    number of rows lacking ``col`` times the rows of their key; it is a review
-    listing, not a way to fill values (use :func:`fill_from_peers`).
+    Returns ``a_<col>, a_<key>, b_<key>, b_<col>``, one row per pair; rows with
+    a NULL key pair with nothing.  ``id_col`` must be unique: it tells a row
+    from its partners.  The output grows with the number of rows lacking
+    ``col`` times the rows of their key; it is a review listing, not a way to
+    fill values (use :func:`fill_from_peers`).
+
+    A pair row carries only the key and the partner's value, so the pairs are
+    never joined row by row.  Per key, ``m`` rows lack ``col`` and ``c`` rows
+    hold a value ``v``: value ``v`` appears in ``m * c`` pairs, and NULL in
+    ``m * (m - 1)`` (a row is not its own partner).  Those counts come from
+    grouped counts with map-side partial aggregation.  Each count is cut into
+    pieces of at most ``piece_rows`` rows, the pieces are spread by hash over
+    a fixed number of partitions, and each piece expands to its rows there,
+    so a key holding a third of the table is written by many tasks.
     """
-    a = df.filter(F.col(col).isNull() & F.col(key).isNotNull()).select(
-        F.col(id_col).alias("__a_id"), F.col(key).alias("__a_key"), F.col(col).alias("__a_val")
+    keyed = df.filter(F.col(key).isNotNull())
+    per_value = keyed.groupBy(key, col).agg(F.count(F.lit(1)).alias("__c"))
+    missing = per_value.filter(F.col(col).isNull()).select(key, F.col("__c").alias("__m"))
+    counts = per_value.join(missing, key).select(
+        key,
+        col,
+        (F.col("__m") * F.col("__c") - F.when(F.col(col).isNull(), F.col("__m")).otherwise(F.lit(0))).alias("__n"),
     )
-    b = df.filter(F.col(key).isNotNull()).select(
-        F.col(id_col).alias("__b_id"), F.col(key).alias("__b_key"), F.col(col).alias("__b_val")
+    counts = counts.filter(F.col("__n") > 0)
+    pieces = counts.select(
+        key,
+        col,
+        "__n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__n") / piece_rows).cast("long") - 1)).alias(
+            "__piece"
+        ),
     )
-    pairs = a.join(b, (F.col("__a_key") == F.col("__b_key")) & (F.col("__a_id") != F.col("__b_id")), "inner")
-    return pairs.select(
-        F.col("__a_val").alias(f"a_{col}"),
-        F.col("__a_key").alias(f"a_{key}"),
-        F.col("__b_key").alias(f"b_{key}"),
-        F.col("__b_val").alias(f"b_{col}"),
+    pieces = pieces.withColumn("__size", F.least(F.lit(piece_rows).cast("long"), F.col("__n") - F.col("__piece") * piece_rows))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(n, key, col, "__piece")
+    rows = spread.select(key, col, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__size"))).alias("__i"))
+    value_type = dict(df.dtypes)[col]
+    return rows.select(
+        F.lit(None).cast(value_type).alias(f"a_{col}"),
+        F.col(key).alias(f"a_{key}"),
+        F.col(key).alias(f"b_{key}"),
+        F.col(col).alias(f"b_{col}"),
     )

@@ -98,6 +98,22 @@ def test_peer_pairs_lists_every_other_row_of_the_key(spark):
     assert got == Counter({(None, "P", "P", "B"): 2, (None, "P", "P", None): 2})
 
 
+@pytest.mark.parametrize("piece_rows", [1, 3, 10_000])
+def test_peer_pairs_match_brute_force_pairs(spark, piece_rows):
+    # Made-up rows: key "hot" holds most rows, several lack a value, one key is NULL.
+    rows = [(i, "hot", None if i % 4 == 0 else ["A", "B"][i % 2]) for i in range(40)]
+    rows += [(100, "x", None), (101, "x", None), (102, "y", "C"), (103, "y", None), (104, None, None), (105, "z", "D")]
+    df = spark.createDataFrame(rows, "id int, key string, val string")
+    expected = Counter(
+        (a[2], a[1], b[1], b[2])
+        for a in rows
+        for b in rows
+        if a[2] is None and a[1] is not None and a[1] == b[1] and a[0] != b[0]
+    )
+    got = Counter(tuple(r) for r in peer_pairs(df, "key", "id", "val", piece_rows=piece_rows).collect())
+    assert got == expected
+
+
 def test_dedupe_keeps_the_smallest_id_and_treats_null_as_equal(spark):
     df = spark.createDataFrame(
         [(3, None, "x"), (1, None, "x"), (2, "a", "x"), (5, "a", "y")], "id int, a string, b string"
