@@ -144,6 +144,8 @@ def number_in_order(
     out: str = "row_number",
     previous: Mapping[str, str] | None = None,
     partitions: int | None = None,
+    max_group_rows: int = 5_000_000,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group of equal ``keys`` (NULL equals NULL)
     in ascending ``order``, and carry values of the row just before.
@@ -152,35 +154,46 @@ def number_in_order(
     id).  ``previous`` maps output names to columns whose value on the
     preceding row of the group is wanted; the first row of a group gets NULL.
 
-    A ``row_number`` window sends each group whole to one task, so a group
-    holding a third of the table would be sorted by a single task.  Here the
+    A ``row_number`` window sends each group whole to one task.  That is used
+    when the largest group holds at most ``max_group_rows`` rows, which one
+    grouped count (combined map-side) tells first.  ``sizes_from`` may name a
+    cheaper input whose groups are at least as large, such as the raw table
+    ``df`` was filtered or deduplicated from.  A larger group, say a
+    third of the table, would be sorted by a single task, so then the
     rows are range-partitioned on (keys, order), which splits a large group
     into runs over consecutive partitions.  Each (partition, group) run is
     numbered on its own; then a summary with one row per partition (its first
     group and its last row) gives each run that continues a group the count
     and last row of the runs before it.  The summary's size is bounded by the
     partition count, not by the data, so it is broadcast to the runs.  The
-    range-partitioned rows are written once to the shared folder
+    numbered runs are written once to the shared folder
     (``spark.checkpoint.dir``), which also cuts the lineage a lost executor
     would otherwise recompute.
     """
     previous = dict(previous or {})
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    largest = (sizes_from if sizes_from is not None else df).groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*ordering)
+        return df.select(
+            "*",
+            F.row_number().over(w).cast("int").alias(out),
+            *[F.lag(c).over(w).alias(name) for name, c in previous.items()],
+        )
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part, local = "__part", "__local"
-    ordering = [F.col(c).asc_nulls_first() for c in order]
-    # Range bounds come from a sample of the input, so a recomputation could
-    # draw other bounds.  The tagged rows are checkpointed into the shared
-    # folder once; the runs and the summary both read those stored rows.
-    shared_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)])
-        .withColumn(part, F.spark_partition_id())
-        .checkpoint()
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)]).withColumn(
+        part, F.spark_partition_id()
     )
     w = Window.partitionBy(part, *keys).orderBy(*ordering)
+    # Range bounds come from a sample of the input, so a recomputation could
+    # draw other bounds.  The numbered runs are checkpointed into the shared
+    # folder once; the rows and the summary both read those stored rows.
+    shared_dir(df.sparkSession)
     numbered = ranged.withColumns(
         {local: F.row_number().over(w), **{f"__lag_{name}": F.lag(c).over(w) for name, c in previous.items()}}
-    )
+    ).checkpoint()
 
     # One row per partition: its first group, and its last row with that row's
     # position in its run.  Struct order is ascending with NULL first, the

@@ -166,13 +166,15 @@ def owner_split_disagreements(h: DataFrame) -> DataFrame:
 
 def parcel_sale_history(h: DataFrame) -> DataFrame:
     """Per parcel, its distinct sales numbered in time order with the previous sale."""
-    sales = dedupe_sales(h).filter(F.col("ParcelID").isNotNull()).select("UniqueID", "ParcelID", "SaleDate", "SalePrice")
+    parcels = h.filter(F.col("ParcelID").isNotNull())
+    sales = dedupe_sales(parcels).select("UniqueID", "ParcelID", "SaleDate", "SalePrice")
     return number_in_order(
         sales,
         ["ParcelID"],
         ["SaleDate", "UniqueID"],
         "sale_number",
         {"previous_sale_date": "SaleDate", "previous_price": "SalePrice"},
+        sizes_from=parcels.select("ParcelID"),
     )
 
 

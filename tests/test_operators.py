@@ -125,8 +125,9 @@ def test_dedupe_keeps_the_smallest_id_and_treats_null_as_equal(spark):
     assert flags == {1: 1, 3: 2, 2: 1, 5: 1}
 
 
+@pytest.mark.parametrize("limit", [0, 100, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 3, 8, 17])
-def test_number_in_order_matches_a_plain_window(spark, partitions):
+def test_number_in_order_matches_a_plain_window(spark, partitions, limit):
     # Made-up rows: one key holds most of them, some keys are NULL, days tie.
     rows = []
     for i in range(1200):
@@ -136,7 +137,9 @@ def test_number_in_order_matches_a_plain_window(spark, partitions):
             key = ([None, "a", "b", f"k{i % 40}"][i % 4], [None, 1, 2][i % 3])
         rows.append((*key, (i * 7919) % 23, i, float(i)))
     df = spark.createDataFrame(rows, "k string, k2 int, d int, id long, v double")
-    got = number_in_order(df, ["k", "k2"], ["d", "id"], "n", {"pd": "d", "pv": "v"}, partitions=partitions)
+    got = number_in_order(
+        df, ["k", "k2"], ["d", "id"], "n", {"pd": "d", "pv": "v"}, partitions=partitions, max_group_rows=limit
+    )
     w = Window.partitionBy("k", "k2").orderBy("d", "id")
     expected = df.select(
         "*", F.row_number().over(w).alias("n"), F.lag("d").over(w).alias("pd"), F.lag("v").over(w).alias("pv")
