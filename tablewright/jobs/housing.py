@@ -102,3 +102,7 @@ def approx_price_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFr
 
 # Ingestion keeps every row and value: the typed table equals the raw one.
 LOAD_PROPERTY_SALES_SQL = "SELECT * FROM property_sales"
+
+
+def parcel_resale_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return housing.parcel_resale_gain(_sales(spark, data_dir))

@@ -150,3 +150,11 @@ def retail_revenue_reports(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # Ingestion keeps every row and value: the typed table equals the raw one.
 LOAD_RETAIL_LINES_SQL = "SELECT * FROM retail_lines"
+
+
+def customer_recency_frequency_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.customer_recency_frequency_value(_lines(spark, data_dir))
+
+
+def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.cancellation_rate_by_country(_lines(spark, data_dir))

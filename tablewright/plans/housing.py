@@ -178,6 +178,27 @@ def parcel_sale_history(h: DataFrame) -> DataFrame:
     )
 
 
+def parcel_resale_gain(h: DataFrame) -> DataFrame:
+    """Each resale with the days since the parcel's previous sale and the price change.
+
+    Built on :func:`parcel_sale_history`; a parcel's first sale has no
+    previous one and is left out.  ``change_percent`` is NULL when the
+    previous price is NULL or zero.
+    """
+    history = parcel_sale_history(h).filter(F.col("sale_number") > 1)
+    change = F.col("SalePrice") - F.col("previous_price")
+    return history.select(
+        "UniqueID",
+        "ParcelID",
+        "sale_number",
+        "SaleDate",
+        "previous_sale_date",
+        F.datediff(calendar_date("SaleDate"), calendar_date("previous_sale_date")).alias("days_held"),
+        change.alias("price_change"),
+        (F.try_divide(change, F.nullif(F.col("previous_price"), F.lit(0.0))) * 100).alias("change_percent"),
+    )
+
+
 def _city_year(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(
         F.trim("Prop_Split_City").alias("city"),
@@ -328,3 +349,11 @@ SELECT trim(Prop_Split_City) AS city, CAST(year(Sale_Date) AS INTEGER) AS sale_y
        quantile_cont(SalePrice, 0.5) AS median_price
 FROM ({_CLEAN_SQL}) GROUP BY 1, 2
 """
+
+PARCEL_RESALE_GAIN_SQL = f"""
+SELECT UniqueID, ParcelID, sale_number, SaleDate, previous_sale_date,
+       CAST(date_diff('day', CAST(previous_sale_date AS DATE), CAST(SaleDate AS DATE)) AS INTEGER) AS days_held,
+       SalePrice - previous_price AS price_change,
+       (SalePrice - previous_price) / NULLIF(previous_price, 0) * 100 AS change_percent
+FROM ({PARCEL_SALE_HISTORY_SQL}) WHERE sale_number > 1
+"""

@@ -242,6 +242,75 @@ def approx_top_products(r: DataFrame, k: int = 20) -> DataFrame:
     return top_totals(valid_sales(r), "StockCode", "Quantity", k, "quantity")
 
 
+def customer_recency_frequency_value(r: DataFrame) -> DataFrame:
+    """Per customer: last purchase, days since it, invoices, lines and sales value.
+
+    Over valid lines of known customers.  ``recency_days`` counts calendar days
+    from the customer's last purchase to the last purchase day of any customer,
+    so the newest buyers score 0.  ``sales_value`` is quantity times price.
+
+    Lines are first reduced per (customer, invoice), then per customer; both
+    steps combine partial results before their shuffle, so a customer holding
+    a tenth of all lines moves one partial row per map task and invoice.  The
+    last purchase day of the table is a scalar subquery, not a join.
+    """
+    lines = _customer_lines(r)
+    per_invoice = lines.groupBy("CustomerID", "InvoiceNo").agg(
+        F.max("InvoiceDate").alias("__last"),
+        F.count(F.lit(1)).alias("__lines"),
+        F.sum(money(F.col("Quantity") * F.col("UnitPrice"))).alias("__value"),
+    )
+    newest = lines.select(F.max(calendar_date("InvoiceDate"))).scalar()
+    per_customer = per_invoice.groupBy("CustomerID").agg(
+        F.max("__last").alias("last_purchase"),
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("__lines").alias("lines"),
+        F.sum("__value").cast("double").alias("sales_value"),
+    )
+    return per_customer.select(
+        "CustomerID",
+        "last_purchase",
+        F.datediff(newest, calendar_date("last_purchase")).alias("recency_days"),
+        "invoices",
+        "lines",
+        "sales_value",
+    )
+
+
+def is_cancellation(invoice: str = "InvoiceNo"):
+    """An invoice number with the ``C`` prefix marks a cancellation."""
+    return F.col(invoice).startswith("C")
+
+
+def cancellation_rate_by_country(r: DataFrame) -> DataFrame:
+    """Per country and calendar month: invoices, cancelled invoices, their share
+    and the quantity returned on cancellation lines.
+
+    All lines count, valid or not.  Lines are reduced per invoice first, so the
+    distinct count needs no row-level distinct and each month total combines
+    partial counts before its shuffle.
+    """
+    year, month, _ = date_parts("InvoiceDate")
+    per_invoice = r.groupBy("Country", year.alias("Invoice_year"), month.alias("Invoice_month"), "InvoiceNo").agg(
+        F.sum(F.when(is_cancellation(), -F.col("Quantity"))).alias("__returned")
+    )
+    cancelled = is_cancellation()
+    totals = per_invoice.groupBy("Country", "Invoice_year", "Invoice_month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count(F.when(cancelled, F.lit(1))).alias("cancelled_invoices"),
+        F.coalesce(F.sum("__returned"), F.lit(0)).cast("bigint").alias("returned_quantity"),
+    )
+    return totals.select(
+        "Country",
+        "Invoice_year",
+        "Invoice_month",
+        "invoices",
+        "cancelled_invoices",
+        (F.col("cancelled_invoices") / F.col("invoices")).alias("cancel_share"),
+        "returned_quantity",
+    )
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _VALID = "Quantity > 0 AND UnitPrice >= 0"
@@ -345,3 +414,22 @@ SELECT Country, Invoice_Date, CAST(day_rev AS DOUBLE) AS Revenue,
 FROM (SELECT Country, CAST(InvoiceDate AS DATE) AS Invoice_Date, SUM(CAST(UnitPrice AS DECIMAL(18,6))) AS day_rev
       FROM retail_lines WHERE {_VALID} GROUP BY 1, 2)
 """
+
+CUSTOMER_RECENCY_FREQUENCY_VALUE_SQL = f"""
+WITH kept AS (SELECT * FROM retail_lines WHERE {_VALID} AND CustomerID > 0)
+SELECT CustomerID, MAX(InvoiceDate) AS last_purchase,
+       CAST(date_diff('day', CAST(MAX(InvoiceDate) AS DATE),
+                      (SELECT MAX(CAST(InvoiceDate AS DATE)) FROM kept)) AS INTEGER) AS recency_days,
+       COUNT(DISTINCT InvoiceNo) AS invoices, COUNT(*) AS lines,
+       CAST(SUM(CAST(Quantity * UnitPrice AS DECIMAL(18,6))) AS DOUBLE) AS sales_value
+FROM kept GROUP BY CustomerID
+"""
+
+CANCELLATION_RATE_BY_COUNTRY_SQL = """
+SELECT Country, CAST(year(InvoiceDate) AS INTEGER) AS Invoice_year, CAST(month(InvoiceDate) AS INTEGER) AS Invoice_month,
+       COUNT(DISTINCT InvoiceNo) AS invoices,
+       COUNT(DISTINCT CASE WHEN InvoiceNo LIKE 'C%' THEN InvoiceNo END) AS cancelled_invoices,
+       COUNT(DISTINCT CASE WHEN InvoiceNo LIKE 'C%' THEN InvoiceNo END) / COUNT(DISTINCT InvoiceNo) AS cancel_share,
+       CAST(COALESCE(SUM(CASE WHEN InvoiceNo LIKE 'C%' THEN -Quantity END), 0) AS BIGINT) AS returned_quantity
+FROM retail_lines GROUP BY 1, 2, 3
+"""

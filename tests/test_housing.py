@@ -30,6 +30,7 @@ CASES = {
         "unfilled_addresses",
         "owner_split_disagreements",
         "parcel_sale_history",
+        "parcel_resale_gain",
         "sales_by_city_year",
     ]
 }

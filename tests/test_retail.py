@@ -29,6 +29,8 @@ CASES = {
         "country_month_revenue",
         "invalid_lines_by_country",
         "daily_revenue_running",
+        "customer_recency_frequency_value",
+        "cancellation_rate_by_country",
     ]
 }
 
@@ -120,3 +122,13 @@ def test_monthly_revenue_pushes_the_year_into_the_scan(spark, sf001):
 def test_chart_exports_are_written(spark, sf001, scratch):
     summary = {r.report: r.rows for r in jobs.retail_revenue_reports(spark, sf001, out_dir=scratch).collect()}
     assert summary["top_countries"] == 10 and summary["monthly_revenue"] >= 1
+
+
+def test_customer_and_cancellation_laws(spark, odd):
+    customers = jobs.customer_recency_frequency_value(spark, odd).collect()
+    assert min(r.recency_days for r in customers) == 0
+    assert all(r.recency_days >= 0 and 1 <= r.invoices <= r.lines for r in customers)
+    months = jobs.cancellation_rate_by_country(spark, odd).collect()
+    assert all(0 <= r.cancelled_invoices <= r.invoices for r in months)
+    assert all(r.returned_quantity == 0 for r in months if r.cancelled_invoices == 0)
+    assert all(abs(r.cancel_share - r.cancelled_invoices / r.invoices) < 1e-12 for r in months)
