@@ -176,3 +176,7 @@ def smoking_death_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingestion keeps every row and value: the typed tables equal the raw ones.
 LOAD_DEATH_PANEL_SQL = "SELECT * FROM death_panel"
 LOAD_VACCINATION_PANEL_SQL = "SELECT * FROM vaccination_panel"
+
+
+def first_vaccination_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.first_vaccination_day(_deaths(spark, data_dir), _vaccinations(spark, data_dir))

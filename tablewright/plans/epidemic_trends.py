@@ -5,11 +5,12 @@ Exact repeated rows are counted once where a sum would otherwise double them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import week_start
+from tablewright.functions.dates import calendar_date, week_start
 from tablewright.functions.numbers import decimal_number, safe_ratio, whole_number
+from tablewright.operators.windows import running_total_over_pairs
 from tablewright.plans.epidemic import countries, joined_panels
 from tablewright.plans.panel_checks import distinct_days
 
@@ -161,3 +162,103 @@ SELECT NULL, COUNT(*),
        CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END
 FROM c
 """
+
+
+# Days after the first doses at which rollout coverage is read.
+ROLLOUT_HORIZONS = (30, 90, 180)
+
+
+def first_vaccination_day(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per country, the first day with doses and the coverage 30, 90 and 180 days on.
+
+    Days are those present in both panels (country rows).  Coverage is the
+    cumulative doses through the day per 100 people, as in the coverage
+    report.  ``coverage_<n>`` is read on the last joined day on or before the
+    first day plus ``n`` days, and is NULL when the country's joined days end
+    before that target.  Countries without a day of positive doses are left
+    out.
+
+    Each panel is reduced to one row per country-day before anything is
+    joined, and the running dose total never builds the joined pairs.  The
+    as-of lookup of each target adds three rows per country to its day rows
+    and carries the last day's coverage forward with an ordered window, so no
+    day is paired with a target; a window holds one country's days only.
+    """
+    country_days = countries(deaths).groupBy("location", "date").agg(F.max("population").alias("population"))
+    doses = vaccinations.groupBy("location", "date").agg(F.max(whole_number("new_vaccinations")).alias("doses"))
+    totals = running_total_over_pairs(
+        countries(deaths),
+        vaccinations,
+        ["location"],
+        "date",
+        right_measures={"__rolling": whole_number("new_vaccinations")},
+    )
+    daily = (
+        totals.join(country_days, ["location", "date"])
+        .join(doses, ["location", "date"])
+        .select(
+            "location",
+            calendar_date("date").alias("day"),
+            "doses",
+            safe_ratio("__rolling", "population", 100).alias("coverage"),
+        )
+    )
+    starts = daily.groupBy("location").agg(
+        F.min(F.when(F.col("doses") > 0, F.col("day"))).alias("first_vaccination_day"),
+        F.max("day").alias("__last_day"),
+    ).filter(F.col("first_vaccination_day").isNotNull())
+
+    targets = starts.select(
+        "location",
+        "first_vaccination_day",
+        "__last_day",
+        F.explode(F.array(*[F.lit(n) for n in ROLLOUT_HORIZONS])).alias("__horizon"),
+    ).withColumn("day", F.date_add("first_vaccination_day", F.col("__horizon")))
+    day_rows = daily.select("location", "day", F.lit(None).cast("int").alias("__horizon"), "coverage")
+    target_rows = targets.select("location", "day", "__horizon", F.lit(None).cast("double").alias("coverage"))
+    # Day rows sort before target rows of the same day, so a target sees that day.
+    w = (
+        Window.partitionBy("location")
+        .orderBy(F.col("day"), F.col("__horizon").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    seen = day_rows.unionByName(target_rows).withColumn(
+        "__as_of",
+        F.last(F.when(F.col("__horizon").isNull(), F.struct("coverage")), ignorenulls=True).over(w),
+    )
+    read = seen.filter(F.col("__horizon").isNotNull()).join(
+        targets.select("location", "__horizon", "first_vaccination_day", "__last_day"), ["location", "__horizon"]
+    )
+    value = F.when(F.col("day") <= F.col("__last_day"), F.col("__as_of.coverage"))
+    return read.groupBy("location", "first_vaccination_day").agg(
+        *[F.max(F.when(F.col("__horizon") == n, value)).alias(f"coverage_{n}") for n in ROLLOUT_HORIZONS]
+    )
+
+
+FIRST_VACCINATION_DAY_SQL = f"""
+WITH pairs AS (
+  SELECT d.location, d.date, d.population, {_WHOLE.format(c='v.new_vaccinations')} AS doses
+  FROM death_panel d JOIN vaccination_panel v ON d.location = v.location AND d.date = v.date
+  WHERE d.continent IS NOT NULL),
+rolled AS (
+  SELECT location, date, population, doses,
+         SUM(doses) OVER (PARTITION BY location ORDER BY date) AS rolling FROM pairs),
+daily AS (
+  SELECT location, CAST(date AS DATE) AS day, MAX(doses) AS doses,
+         MAX(CAST(rolling AS DOUBLE) / NULLIF(CAST(population AS DOUBLE), 0) * 100) AS coverage
+  FROM rolled GROUP BY 1, 2),
+starts AS (
+  SELECT location, MIN(CASE WHEN doses > 0 THEN day END) AS first_vaccination_day, MAX(day) AS last_day
+  FROM daily GROUP BY 1 HAVING MIN(CASE WHEN doses > 0 THEN day END) IS NOT NULL),
+targets AS (
+  SELECT s.location, s.first_vaccination_day, s.last_day, h.n,
+         CAST(s.first_vaccination_day + h.n * INTERVAL 1 DAY AS DATE) AS target
+  FROM starts s, (VALUES {", ".join(f"({n})" for n in ROLLOUT_HORIZONS)}) h(n)),
+read AS (
+  SELECT t.location, t.first_vaccination_day, t.n,
+         CASE WHEN t.target <= t.last_day THEN d.coverage END AS coverage
+  FROM targets t ASOF LEFT JOIN daily d ON t.location = d.location AND t.target >= d.day)
+SELECT location, first_vaccination_day,
+       {", ".join(f"MAX(CASE WHEN n = {n} THEN coverage END) AS coverage_{n}" for n in ROLLOUT_HORIZONS)}
+FROM read GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ CASES = {
     "weekly_cases_deaths": epidemic_trends.WEEKLY_CASES_DEATHS_SQL,
     "peak_new_cases_day": epidemic_trends.PEAK_NEW_CASES_DAY_SQL,
     "smoking_death_correlation": epidemic_trends.SMOKING_DEATH_CORRELATION_SQL,
+    "first_vaccination_day": epidemic_trends.FIRST_VACCINATION_DAY_SQL,
 }
 
 
@@ -118,3 +121,24 @@ def test_joined_reports_use_no_python_and_no_cartesian_product(spark, sf001):
     for name in ("vaccination_coverage", "smoking_impact", "female_smoker_rates"):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
+
+
+def test_first_vaccination_day_reads_coverage_as_of_the_target(spark):
+    # Made-up panels: one country with rows on days 1, 2, 5 and 40 only.
+    def day(n):
+        return dt.datetime(2021, 1, 1) + dt.timedelta(days=n - 1)
+
+    deaths = spark.createDataFrame(
+        [("AAAA", "Europe", "Testland", day(n), 1000.0) for n in (1, 2, 5, 40)],
+        "iso_code string, continent string, location string, date timestamp_ntz, population double",
+    )
+    vaccinations = spark.createDataFrame(
+        [("Testland", day(1), None), ("Testland", day(2), "10"), ("Testland", day(5), "20"), ("Testland", day(40), "5")],
+        "location string, date timestamp_ntz, new_vaccinations string",
+    )
+    (row,) = epidemic_trends.first_vaccination_day(deaths, vaccinations).collect()
+    assert row.first_vaccination_day == dt.date(2021, 1, 2)
+    # Day 32 has no row: the coverage of day 5 (30 doses per 1000 people) holds.
+    assert row.coverage_30 == 3.0
+    # Days 92 and 182 lie after the last joined day.
+    assert row.coverage_90 is None and row.coverage_180 is None
