@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # aggregations from runtime sizes (broadcast only what proves small, split
-# skewed partitions, coalesce tiny ones); the UI stays off.
+# skewed partitions, coalesce tiny ones); Spark removes the checkpoint files
+# of DataFrames that are no longer referenced; the UI stays off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
