@@ -3,6 +3,7 @@
 from tablewright.operators.peers import fill_from_peers, peer_donors, peer_pairs
 from tablewright.operators.relational import (
     add_columns,
+    cast_numeric,
     category_of,
     distinct_rows,
     drop_columns,
@@ -36,6 +37,7 @@ __all__ = [
     "add_columns",
     "approx_distinct",
     "approx_quantiles",
+    "cast_numeric",
     "category_of",
     "dedupe_keep_first",
     "distinct_rows",

@@ -75,6 +75,20 @@ def update_columns(df: DataFrame, assignments: Mapping[str, Column]) -> DataFram
     return df.withColumns({n: e.cast(types[n]) for n, e in assignments.items()})
 
 
+def cast_numeric(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Convert text columns to numbers in place, e.g. ``{"total_deaths": "bigint"}``.
+
+    Surrounding blanks are ignored.  A value that is not a number of the
+    target type becomes NULL, or with ``strict=True`` fails the job, so a bad
+    export can be stopped instead of silently thinned.
+    """
+    missing = [n for n in types if n not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    convert = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.col(c).try_cast(t))
+    return df.withColumns({c: convert(c, t) for c, t in types.items()})
+
+
 def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
     """Remove columns; unknown names are an error rather than ignored."""
     missing = [c for c in cols if c not in df.columns]

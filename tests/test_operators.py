@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import (
     approx_distinct,
     approx_quantiles,
+    cast_numeric,
     dedupe_keep_first,
     drop_columns,
     fill_from_peers,
@@ -211,3 +212,14 @@ def test_operators_keep_schema_on_empty_input(spark):
     assert dedupe_keep_first(empty, ["key"], ["id"]).count() == 0
     assert running_total(empty, ["key"], "d", {"r": "v"}).columns == [*empty.columns, "r"]
     assert value_counts(empty, "key").count() == 0
+
+
+def test_cast_numeric_lenient_and_strict(spark):
+    df = spark.createDataFrame([("12",), (" 7 ",), ("",), ("x",), (None,), ("3.5",)], "t string")
+    got = [r.t for r in cast_numeric(df, {"t": "bigint"}).collect()]
+    assert got == [12, 7, None, None, None, None]
+    assert dict(cast_numeric(df, {"t": "double"}).dtypes)["t"] == "double"
+    with pytest.raises(Exception):
+        cast_numeric(df, {"t": "bigint"}, strict=True).collect()
+    with pytest.raises(ValueError):
+        cast_numeric(df, {"nope": "bigint"})
