@@ -25,11 +25,13 @@ from tablewright.operators.relational import (
 from tablewright.operators.sketches import approx_distinct, approx_quantiles, top_totals
 from tablewright.operators.windows import (
     dedupe_keep_first,
+    median_from_counts,
     number_in_order,
     number_rows,
     partition_totals,
     prior_total,
     running_total,
+    running_sum_in_order,
     running_total_over_pairs,
 )
 
@@ -50,6 +52,7 @@ __all__ = [
     "group_sum",
     "join_on_keys",
     "map_categories",
+    "median_from_counts",
     "named_step",
     "number_in_order",
     "number_rows",
@@ -59,6 +62,7 @@ __all__ = [
     "prior_total",
     "project",
     "recode_values",
+    "running_sum_in_order",
     "running_total",
     "running_total_over_pairs",
     "sort_rows",

@@ -137,70 +137,78 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     return df.withColumn(out, F.row_number().over(w))
 
 
-def number_in_order(
+def running_sum_in_order(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    out: str = "row_number",
+    weight: ColumnLike,
+    out: str,
     previous: Mapping[str, str] | None = None,
     partitions: int | None = None,
     max_group_rows: int = 5_000_000,
     sizes_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows from 1 within each group of equal ``keys`` (NULL equals NULL)
-    in ascending ``order``, and carry values of the row just before.
+    """Running sum of ``weight`` within each group of equal ``keys`` (NULL
+    equals NULL) in ascending ``order``, through the current row, and values
+    of the row just before.
 
     ``order`` must tell every two rows of a group apart (end it with a unique
-    id).  ``previous`` maps output names to columns whose value on the
-    preceding row of the group is wanted; the first row of a group gets NULL.
-
-    A ``row_number`` window sends each group whole to one task.  That is used
-    when the largest group holds at most ``max_group_rows`` rows, which one
-    grouped count (combined map-side) tells first.  ``sizes_from`` may name a
-    cheaper input whose groups are at least as large, such as the raw table
-    ``df`` was filtered or deduplicated from.  A larger group, say a
-    third of the table, would be sorted by a single task, so then the
-    rows are range-partitioned on (keys, order), which splits a large group
-    into runs over consecutive partitions.  Each (partition, group) run is
-    numbered on its own; then a summary with one row per partition (its first
-    group and its last row) gives each run that continues a group the count
-    and last row of the runs before it.  The summary's size is bounded by the
-    partition count, not by the data, so it is broadcast to the runs.  The
-    numbered runs are written once to the shared folder
-    (``spark.checkpoint.dir``), which also cuts the lineage a lost executor
-    would otherwise recompute.
+    id).  ``weight`` must not be NULL.  ``previous`` maps output names to
+    columns whose value on the preceding row of the group is wanted; the
+    first row of a group gets NULL.
+
+    An ordered window sends each group whole to one task.  That is used when
+    the largest group holds at most ``max_group_rows`` rows, which one grouped
+    count (combined map-side) tells first.  ``sizes_from`` may name a cheaper
+    input whose groups are at least as large, such as the raw table ``df`` was
+    filtered or deduplicated from.  A larger group, say a third of the table,
+    would be sorted by a single task, so then the rows are range-partitioned
+    on (keys, order), which splits a large group into runs over consecutive
+    partitions.  Each (partition, group) run is summed on its own; then a
+    summary with one row per partition (its first group and its last row)
+    gives each run that continues a group the total and last row of the runs
+    before it.  The summary's size is bounded by the partition count, not by
+    the data, so it is broadcast to the runs.  The summed runs are written
+    once to the shared folder (``spark.checkpoint.dir``), which also cuts the
+    lineage a lost executor would otherwise recompute.
     """
     previous = dict(previous or {})
     ordering = [F.col(c).asc_nulls_first() for c in order]
+    amount = _col(weight)
     largest = (sizes_from if sizes_from is not None else df).groupBy(*keys).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= max_group_rows:
         w = Window.partitionBy(*keys).orderBy(*ordering)
+        through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select(
             "*",
-            F.row_number().over(w).cast("int").alias(out),
+            F.sum(amount).over(through).alias(out),
             *[F.lag(c).over(w).alias(name) for name, c in previous.items()],
         )
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part, local = "__part", "__local"
+    part, local, position = "__part", "__local", "__position"
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)]).withColumn(
         part, F.spark_partition_id()
     )
     w = Window.partitionBy(part, *keys).orderBy(*ordering)
     # Range bounds come from a sample of the input, so a recomputation could
-    # draw other bounds.  The numbered runs are checkpointed into the shared
+    # draw other bounds.  The summed runs are checkpointed into the shared
     # folder once; the rows and the summary both read those stored rows.
     shared_dir(df.sparkSession)
-    numbered = ranged.withColumns(
-        {local: F.row_number().over(w), **{f"__lag_{name}": F.lag(c).over(w) for name, c in previous.items()}}
+    summed = ranged.withColumns(
+        {
+            local: F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            position: F.row_number().over(w),
+            **{f"__lag_{name}": F.lag(c).over(w) for name, c in previous.items()},
+        }
     ).checkpoint()
 
-    # One row per partition: its first group, and its last row with that row's
-    # position in its run.  Struct order is ascending with NULL first, the
-    # same order the range partitioning uses.  Fields are named by position
+    # One row per partition: its first group, and its last row with the total
+    # of that row's run.  Struct order is ascending with NULL first, the same
+    # order the range partitioning uses.  Fields are named by position
     # because a carried column may also be a key or an order column.
     key_fields = [F.col(c).alias(f"k{i}") for i, c in enumerate(keys)]
-    summary = numbered.groupBy(part).agg(
+    summary = summed.groupBy(part).agg(
         F.min(F.struct(*key_fields)).alias("__first"),
         F.max(
             F.struct(
@@ -228,14 +236,14 @@ def number_in_order(
         *[F.when(continues, F.lag(f"__carry_{name}").over(in_order)).alias(f"__carry_{name}") for name in previous],
     )
 
-    joined = numbered.join(F.broadcast(offsets), part, "left")
+    joined = summed.join(F.broadcast(offsets), part, "left")
     first_run = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)]).eqNullSafe(F.col("__first"))
     offset = F.when(first_run, F.col("__offset")).otherwise(F.lit(0))
     result = joined.withColumns(
         {
-            out: (F.col(local) + offset).cast("int"),
+            out: F.col(local) + offset,
             **{
-                name: F.when(first_run & (F.col(local) == 1), F.col(f"__carry_{name}")).otherwise(
+                name: F.when(first_run & (F.col(position) == 1), F.col(f"__carry_{name}")).otherwise(
                     F.col(f"__lag_{name}")
                 )
                 for name in previous
@@ -245,6 +253,74 @@ def number_in_order(
     return result.select(*df.columns, out, *previous)
 
 
+def number_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str = "row_number",
+    previous: Mapping[str, str] | None = None,
+    partitions: int | None = None,
+    max_group_rows: int = 5_000_000,
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """Number rows from 1 within each group of equal ``keys`` (NULL equals NULL)
+    in ascending ``order``, and carry values of the row just before.
+
+    The number is a running count, so a group larger than ``max_group_rows``
+    is split over many tasks as :func:`running_sum_in_order` describes.
+    """
+    counted = running_sum_in_order(
+        df, keys, order, F.lit(1), out, previous, partitions, max_group_rows, sizes_from
+    )
+    return counted.withColumn(out, F.col(out).cast("int"))
+
+
+def median_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    out: str = "median",
+    max_group_rows: int = 5_000_000,
+) -> DataFrame:
+    """Exact median per group from rows of (keys, value, count of that value).
+
+    ``counts`` holds each distinct non-NULL numeric ``value`` of a group once
+    with how many rows carry it.  The median is the middle value, or halfway
+    between the two middle values, as SQL's continuous median defines it.
+    Groups without rows get no row.
+
+    Two running sums of the counts, one from the smallest value up and one
+    from the largest down, tell every distinct value the ranks it covers and
+    the group's size; only the one or two values covering the middle ranks
+    are kept and then combined by a grouped aggregation.  No task holds a
+    group's values at once, and a group with many distinct values is split
+    as :func:`running_sum_in_order` describes.
+    """
+    up = running_sum_in_order(counts, keys, [value], count, "__upto", max_group_rows=max_group_rows)
+    down = running_sum_in_order(
+        up.withColumn("__desc", -F.col(value)), keys, ["__desc"], count, "__from", max_group_rows=max_group_rows
+    )
+    size = F.col("__upto") + F.col("__from") - F.col(count)
+    before = F.col("__upto") - F.col(count)
+    low, high = F.floor((size - 1) / 2), F.ceil((size - 1) / 2)
+
+    def covers(rank: Column) -> Column:
+        return (before <= rank) & (rank < F.col("__upto"))
+
+    middle = down.select(*keys, value, covers(low).alias("__low"), covers(high).alias("__high")).filter(
+        F.col("__low") | F.col("__high")
+    )
+    picked = middle.groupBy(*keys).agg(
+        F.max(F.when(F.col("__low"), F.col(value))).alias("__low_value"),
+        F.max(F.when(F.col("__high"), F.col(value))).alias("__high_value"),
+    )
+    return picked.select(
+        *keys,
+        (F.col("__low_value") + (F.col("__high_value") - F.col("__low_value")) * 0.5).alias(out),
+    )
+
+
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Keep only the first row of each group of equal ``keys``.
 

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
-from tablewright.functions.numbers import money_sum
+from tablewright.functions.numbers import money
 from tablewright.functions.text import split_chained, split_first, split_from_right
 from tablewright.operators.peers import fill_from_peers, peer_donors, peer_pairs
 from tablewright.operators.relational import drop_columns, recode_values, value_counts
 from tablewright.operators.sketches import approx_quantiles
-from tablewright.operators.windows import dedupe_keep_first, number_in_order
+from tablewright.operators.windows import dedupe_keep_first, median_from_counts, number_in_order
+from tablewright.session import shared_dir
 
 # Columns that identify one sale: rows equal in all five (NULL equal to NULL)
 # record the same sale.
@@ -208,16 +209,28 @@ def _city_year(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_by_city_year(cleaned: DataFrame) -> DataFrame:
-    """Sales count, priced count, total and median price per city and year."""
+    """Sales count, priced count, total and exact median price per city and year.
+
+    Sales are counted once per (city, year, price), combining partial counts
+    before the shuffle, and that much smaller table is checkpointed to the
+    shared folder.  Counts and the exact decimal total follow from it by a
+    second grouping; the median comes from running sums over its prices, so
+    no task collects a city's prices, however large the city.
+    """
+    keys = ["city", "sale_year"]
+    shared_dir(cleaned.sparkSession)
+    counted = _city_year(cleaned).groupBy(*keys, "SalePrice").agg(F.count(F.lit(1)).alias("__n")).checkpoint()
+    totals = counted.groupBy(*keys).agg(
+        F.sum("__n").alias("sales"),
+        F.sum(F.when(F.col("SalePrice").isNotNull(), F.col("__n")).otherwise(F.lit(0))).alias("priced"),
+        F.sum(money("SalePrice") * F.col("__n")).cast("double").alias("total_price"),
+    )
+    medians = median_from_counts(counted.filter(F.col("SalePrice").isNotNull()), keys, "SalePrice", "__n", "median_price")
+    # Grouping the union matches NULL cities the way the grouping above does.
     return (
-        _city_year(cleaned)
-        .groupBy("city", "sale_year")
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count("SalePrice").alias("priced"),
-            money_sum("SalePrice").alias("total_price"),
-            F.median("SalePrice").alias("median_price"),
-        )
+        totals.unionByName(medians, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[F.max(c).alias(c) for c in ("sales", "priced", "total_price", "median_price")])
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 from collections import Counter
 
 import pytest
@@ -18,12 +19,14 @@ from tablewright.operators import (
     fill_from_peers,
     group_max,
     map_categories,
+    median_from_counts,
     number_in_order,
     number_rows,
     partition_totals,
     peer_pairs,
     prior_total,
     recode_values,
+    running_sum_in_order,
     running_total,
     running_total_over_pairs,
     sort_rows,
@@ -223,3 +226,29 @@ def test_cast_numeric_lenient_and_strict(spark):
         cast_numeric(df, {"t": "bigint"}, strict=True).collect()
     with pytest.raises(ValueError):
         cast_numeric(df, {"nope": "bigint"})
+
+
+@pytest.mark.parametrize("limit", [0, 5_000_000])
+def test_running_sum_in_order_matches_a_plain_window(spark, limit):
+    # Made-up rows: one hot key, NULL keys, weights with repeats and zeros.
+    rows = [("hot" if i % 3 else [None, "a", "b"][i % 9 // 3], i, (i * 37) % 11) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, id long, w long")
+    got = running_sum_in_order(df, ["k"], ["id"], "w", "total", partitions=7, max_group_rows=limit)
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = df.select("*", F.sum("w").over(w).alias("total"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("limit", [0, 5_000_000])
+def test_median_from_counts_matches_a_brute_force_median(spark, limit):
+    # Made-up values: odd and even group sizes, repeated values, a NULL key,
+    # a one-value group and a hot group with many distinct values.
+    values = {"hot": [float((i * 7919) % 501) for i in range(1001)], "even": [1.0, 2.0, 2.0, 10.0]}
+    values[None] = [5.0, 5.0, 7.0]
+    values["single"] = [3.5]
+    values["pair"] = [1.0, 4.0]
+    rows = [(k, v) for k, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "k string, v double")
+    counts = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+    got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "c", max_group_rows=limit).collect()}
+    assert got == {k: statistics.median(vs) for k, vs in values.items()}
