@@ -67,15 +67,26 @@ def _sorted(df: DataFrame, ordered: bool, *keys) -> DataFrame:
 
 
 def joined_panels(
-    deaths: DataFrame, vaccinations: DataFrame, death_cols: list[str], vacc_cols: list[str]
+    deaths: DataFrame,
+    vaccinations: DataFrame,
+    death_cols: list[str],
+    vacc_cols: list[str],
+    distinct: bool = False,
 ) -> DataFrame:
     """Country death rows joined to vaccination rows on (location, date).
 
     Both sides are pruned to the named columns before the join.  The join is
     a shuffle on both keys, so one busy location spreads over its days.
+
+    With ``distinct=True`` each side first keeps one row per distinct value
+    of its pruned columns (combined map-side).  Maxima and minima over the
+    joined rows are unchanged, and a location-day repeated many times no
+    longer multiplies the join.
     """
     d = countries(deaths).select("location", "date", *[c for c in death_cols if c not in ("location", "date")])
     v = vaccinations.select("location", "date", *vacc_cols)
+    if distinct:
+        d, v = d.distinct(), v.distinct()
     return d.join(v, ["location", "date"], "inner")
 
 
@@ -301,10 +312,19 @@ DAILY_VACCINATIONS_SQL = (
 
 
 def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
-    """Total doses per country with its population, by population (NULL first)."""
-    pairs = joined_panels(deaths, vaccinations, ["population"], ["new_vaccinations"])
-    out = pairs.groupBy("location").agg(
-        F.max("population").alias("Population"), F.sum(whole_number("new_vaccinations")).alias("totr")
+    """Total doses per country with its population, by population (NULL first).
+
+    The total runs over joined rows, so a day's doses count once per copy of
+    the death row.  Each side is reduced to one row per location-day first
+    (doses summed, death rows counted), and the day's contribution is its
+    dose sum times that count, so the joined rows are never built.
+    """
+    d = countries(deaths).groupBy("location", "date").agg(
+        F.count(F.lit(1)).alias("__copies"), F.max("population").alias("__population")
+    )
+    v = vaccinations.groupBy("location", "date").agg(F.sum(whole_number("new_vaccinations")).alias("__doses"))
+    out = d.join(v, ["location", "date"]).groupBy("location").agg(
+        F.max("__population").alias("Population"), F.sum(F.col("__doses") * F.col("__copies")).alias("totr")
     )
     return _sorted(out, ordered, F.col("Population").asc_nulls_first())
 
@@ -451,6 +471,7 @@ def smoker_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         vaccinations,
         ["population", "total_cases", "total_deaths"],
         ["total_tests", "male_smokers", "female_smokers"],
+        distinct=True,
     )
     s = _smoker_counts(pairs)
     return pairs.groupBy(F.col("location").alias("Location")).agg(
@@ -486,6 +507,7 @@ def smoking_impact(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = T
         vaccinations,
         ["population", "total_cases", "total_deaths"],
         ["total_tests", "male_smokers", "female_smokers"],
+        distinct=True,
     )
     s = _smoker_counts(pairs)
     case_p = safe_ratio("total_cases", "population", 100)

@@ -123,7 +123,11 @@ def smoking_death_correlation(deaths: DataFrame, vaccinations: DataFrame) -> Dat
     does not vary.
     """
     pairs = joined_panels(
-        deaths, vaccinations, ["continent", "population", "total_deaths"], ["male_smokers", "female_smokers"]
+        deaths,
+        vaccinations,
+        ["continent", "population", "total_deaths"],
+        ["male_smokers", "female_smokers"],
+        distinct=True,
     )
     per_country = pairs.groupBy("location").agg(
         F.max("continent").alias("continent"),
