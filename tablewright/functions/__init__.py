@@ -12,6 +12,7 @@ from tablewright.functions.numbers import (
     round_whole,
     safe_ratio,
     share_to_count,
+    strict_cast,
     whole_number,
 )
 from tablewright.functions.text import (
@@ -39,6 +40,7 @@ __all__ = [
     "split_chained",
     "split_first",
     "split_from_right",
+    "strict_cast",
     "week_start",
     "whole_number",
 ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A whole number: optional minus sign, then digits (after trimming spaces).
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
@@ -85,3 +86,18 @@ def money_sum(c: str | Column) -> Column:
     summing fixed-point decimals is exact and partition-independent.
     """
     return F.sum(money(c)).cast("double")
+
+
+def strict_cast(c: str | Column, to: str | T.DataType, label: str | None = None) -> Column:
+    """``c`` converted to type ``to``; a non-NULL value that does not convert
+    fails the job with a message naming ``label`` and the value.
+
+    The check does not depend on the session's ANSI setting, under which a
+    plain cast would either fail or silently give NULL.
+    """
+    source = _col(c)
+    converted = source.try_cast(to)
+    name = label or (c if isinstance(c, str) else "value")
+    target = to if isinstance(to, str) else to.simpleString()
+    message = F.concat(F.lit(f"{name} is not a {target}: '"), source.cast("string"), F.lit("'"))
+    return F.when(source.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)

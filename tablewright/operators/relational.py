@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import strict_cast
 from tablewright.functions.text import contains_ignore_case
 
 ColumnLike = str | Column
@@ -79,14 +80,16 @@ def cast_numeric(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     """Convert text columns to numbers in place, e.g. ``{"total_deaths": "bigint"}``.
 
     Surrounding blanks are ignored.  A value that is not a number of the
-    target type becomes NULL, or with ``strict=True`` fails the job, so a bad
-    export can be stopped instead of silently thinned.
+    target type becomes NULL, or with ``strict=True`` fails the job whatever
+    the ANSI setting, so a bad export can be stopped instead of silently
+    thinned.
     """
     missing = [n for n in types if n not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    convert = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.col(c).try_cast(t))
-    return df.withColumns({c: convert(c, t) for c, t in types.items()})
+    if strict:
+        return df.withColumns({c: strict_cast(c, t) for c, t in types.items()})
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
 def drop_columns(df: DataFrame, *cols: str) -> DataFrame:

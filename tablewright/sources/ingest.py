@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.numbers import strict_cast
 from tablewright.sources.sinks import write_snapshot
 
 
@@ -36,7 +37,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     A declared column missing from the input is an error.  Values of the
     right type pass unchanged; text read from a delimited export is cast
-    strictly, so a value that does not fit fails the load.
+    strictly, so a value that does not fit fails the load whatever the ANSI
+    setting.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
@@ -45,7 +47,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     declared = []
     for f in schema.fields:
         col = F.col(f"`{f.name}`")
-        declared.append(col if types[f.name] == f.dataType.simpleString() else col.cast(f.dataType).alias(f.name))
+        same = types[f.name] == f.dataType.simpleString()
+        declared.append(col if same else strict_cast(col, f.dataType, f.name).alias(f.name))
     names = {f.name for f in schema.fields}
     extras = [F.col(f"`{c}`") for c in df.columns if c not in names]
     return df.select(*declared, *extras)

@@ -222,8 +222,15 @@ def test_cast_numeric_lenient_and_strict(spark):
     got = [r.t for r in cast_numeric(df, {"t": "bigint"}).collect()]
     assert got == [12, 7, None, None, None, None]
     assert dict(cast_numeric(df, {"t": "double"}).dtypes)["t"] == "double"
-    with pytest.raises(Exception):
-        cast_numeric(df, {"t": "bigint"}, strict=True).collect()
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="is not a bigint"):
+                cast_numeric(df, {"t": "bigint"}, strict=True).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    fine = spark.createDataFrame([("12",), (None,)], "t string")
+    assert [r.t for r in cast_numeric(fine, {"t": "bigint"}, strict=True).collect()] == [12, None]
     with pytest.raises(ValueError):
         cast_numeric(df, {"nope": "bigint"})
 

@@ -36,6 +36,21 @@ def test_csv_export_gets_trimmed_headers_declared_types_and_extras(spark, scratc
     assert load_export(spark, path, DEATH_PANEL, f"{scratch}/typed", fmt="csv").count() == 2
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_does_not_fit_its_type_fails_the_load(spark, scratch, ansi):
+    # A made-up export whose population is not a number.
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as f:
+        f.write("iso_code,continent,location,date,population,total_cases,new_cases,total_deaths,new_deaths\n")
+        f.write("AAAA,Asia,Kakastan,2020-03-01 00:00:00,many,5,1,7,\n")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="population is not a double"):
+            read_export(spark, path, DEATH_PANEL, fmt="csv").collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_colliding_headers_are_an_error(spark):
     df = spark.createDataFrame([(1, 2)], "`a` int, `a ` int")
     with pytest.raises(HeaderCollision):
