@@ -18,6 +18,7 @@ from tablewright.operators.relational import (
     project,
     recode_values,
     sort_rows,
+    sort_spread,
     top_k,
     update_columns,
     value_counts,
@@ -66,6 +67,7 @@ __all__ = [
     "running_total",
     "running_total_over_pairs",
     "sort_rows",
+    "sort_spread",
     "top_k",
     "top_totals",
     "update_columns",

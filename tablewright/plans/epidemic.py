@@ -29,6 +29,7 @@ from tablewright.functions.numbers import (
     whole_number,
 )
 from tablewright.functions.text import contains_ignore_case
+from tablewright.operators.relational import sort_spread
 from tablewright.operators.windows import prior_total, running_total_over_pairs
 from tablewright.sources.sinks import stage_table
 
@@ -59,10 +60,17 @@ def rollups(deaths: DataFrame) -> DataFrame:
 
 
 def _by_location_date(df: DataFrame, ordered: bool = True) -> DataFrame:
-    return df.orderBy(F.col("location").asc(), F.col("date").asc()) if ordered else df
+    return _listing(df, ordered, ["location", "date"])
+
+
+def _listing(df: DataFrame, ordered: bool, columns: list[str], *keys) -> DataFrame:
+    # Row-level listings: a shared key (NULL, a run of copies) must not land
+    # whole in one sort task.
+    return sort_spread(df, columns, *keys) if ordered else df
 
 
 def _sorted(df: DataFrame, ordered: bool, *keys) -> DataFrame:
+    # Per-location results: one row per location, so a plain sort.
     return df.orderBy(*keys) if ordered else df
 
 
@@ -184,7 +192,7 @@ def infection_percent(deaths: DataFrame, needle: str, ordered: bool = True) -> D
         "population",
         safe_ratio("total_cases", "population", 100).alias("cases_over_pop_r"),
     )
-    return _sorted(out, ordered, F.col("cases_over_pop_r").desc_nulls_last())
+    return _listing(out, ordered, ["cases_over_pop_r"], F.col("cases_over_pop_r").desc_nulls_last())
 
 
 def infection_percent_sql(needle: str) -> str:
@@ -358,7 +366,7 @@ def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bo
     out = _rolling_doses(deaths, vaccinations).select(
         "continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated"
     )
-    return _sorted(out, ordered, F.col("new_vaccinations").asc_nulls_first())
+    return _listing(out, ordered, ["new_vaccinations"])
 
 
 _ROLLING_SQL = (

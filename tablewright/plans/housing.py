@@ -19,7 +19,7 @@ from tablewright.functions.dates import calendar_date
 from tablewright.functions.numbers import money
 from tablewright.functions.text import split_chained, split_first, split_from_right
 from tablewright.operators.peers import fill_from_peers, peer_donors, peer_pairs
-from tablewright.operators.relational import drop_columns, recode_values, value_counts
+from tablewright.operators.relational import drop_columns, recode_values, sort_spread, value_counts
 from tablewright.operators.sketches import approx_quantiles
 from tablewright.operators.windows import dedupe_keep_first, median_from_counts, number_in_order
 from tablewright.session import shared_dir
@@ -100,7 +100,7 @@ def clean_rows(h: DataFrame) -> DataFrame:
 
 def missing_addresses(h: DataFrame) -> DataFrame:
     """Sales without a property address, by parcel (NULL parcel first)."""
-    return h.filter(F.col("PropertyAddress").isNull()).orderBy(F.col("ParcelID").asc_nulls_first())
+    return sort_spread(h.filter(F.col("PropertyAddress").isNull()), ["ParcelID"])
 
 
 def address_candidates(h: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tablewright.operators import (
     running_total,
     running_total_over_pairs,
     sort_rows,
+    sort_spread,
     top_k,
     top_totals,
     update_columns,
@@ -259,3 +260,23 @@ def test_median_from_counts_matches_a_brute_force_median(spark, limit):
     counts = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
     got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "c", max_group_rows=limit).collect()}
     assert got == {k: statistics.median(vs) for k, vs in values.items()}
+
+
+def test_sort_spread_orders_every_row_and_spreads_copies(spark):
+    # Made-up rows: a run of 60 identical copies, NULL keys and ties on the key.
+    rows = [("hot", 1, None)] * 60 + [(None, i % 3, float(i)) for i in range(20)] + [("b", 2, 1.5), ("a", 9, None)]
+    df = spark.createDataFrame(rows, "k string, n int, v double")
+    out = sort_spread(
+        df, ["k", "n"], F.col("k").asc_nulls_first(), F.col("n").desc(), max_key_rows=10, piece_rows=7, partitions=6
+    )
+    got = [tuple(r) for r in out.collect()]
+    assert Counter(got) == Counter(rows)
+    keys = [(r[0] is not None, r[0] or "", -r[1]) for r in got]
+    assert keys == sorted(keys)
+    holding_copies = [p for p in out.rdd.glom().collect() if ("hot", 1, None) in map(tuple, p)]
+    assert len(holding_copies) > 1
+
+
+def test_sort_spread_takes_a_plain_sort_below_the_limit(spark):
+    df = spark.createDataFrame([(3,), (None,), (1,), (1,)], "k int")
+    assert [r.k for r in sort_spread(df, ["k"]).collect()] == [None, 1, 1, 3]
