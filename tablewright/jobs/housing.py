@@ -106,3 +106,7 @@ LOAD_PROPERTY_SALES_SQL = "SELECT * FROM property_sales"
 
 def parcel_resale_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.parcel_resale_gain(_sales(spark, data_dir))
+
+
+def land_use_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return housing.land_use_price_summary(housing.clean_rows(_sales(spark, data_dir)))

@@ -234,6 +234,46 @@ def sales_by_city_year(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def land_use_price_summary(cleaned: DataFrame) -> DataFrame:
+    """Per land use and sale year: sales, priced sales, and the exact medians of
+    price and of price per acre (over sales with a price and acreage above 0).
+
+    Sales are counted once per (land use, year, price, price per acre),
+    combining partial counts before the shuffle, and that table is
+    checkpointed to the shared folder, so the cleaning runs once.  Both
+    medians come from running sums over counted values
+    (:func:`median_from_counts`); no task collects a land use's prices.
+    """
+    keys = ["LandUse", "sale_year"]
+    per_acre = F.when(F.col("Acreage") > 0, F.col("SalePrice") / F.col("Acreage"))
+    rows = cleaned.select(
+        "LandUse", F.year("Sale_Date").cast("int").alias("sale_year"), "SalePrice", per_acre.alias("price_per_acre")
+    )
+    shared_dir(cleaned.sparkSession)
+    counted = rows.groupBy(*keys, "SalePrice", "price_per_acre").agg(F.count(F.lit(1)).alias("__n")).checkpoint()
+
+    def value_counts_of(value: str) -> DataFrame:
+        known = counted.filter(F.col(value).isNotNull())
+        return known.groupBy(*keys, value).agg(F.sum("__n").alias("__n"))
+
+    totals = counted.groupBy(*keys).agg(
+        F.sum("__n").alias("sales"),
+        F.sum(F.when(F.col("SalePrice").isNotNull(), F.col("__n")).otherwise(F.lit(0))).alias("priced"),
+    )
+    prices = median_from_counts(value_counts_of("SalePrice"), keys, "SalePrice", "__n", "median_price")
+    acres = median_from_counts(
+        value_counts_of("price_per_acre"), keys, "price_per_acre", "__n", "median_price_per_acre"
+    )
+    # Grouping the union matches NULL land uses the way the grouping above does.
+    outputs = ("sales", "priced", "median_price", "median_price_per_acre")
+    return (
+        totals.unionByName(prices, allowMissingColumns=True)
+        .unionByName(acres, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[F.max(c).alias(c) for c in outputs])
+    )
+
+
 def approx_price_quantiles_by_city(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of sale price per city with the exact priced count.
 
@@ -370,3 +410,10 @@ SELECT UniqueID, ParcelID, sale_number, SaleDate, previous_sale_date,
        (SalePrice - previous_price) / NULLIF(previous_price, 0) * 100 AS change_percent
 FROM ({PARCEL_SALE_HISTORY_SQL}) WHERE sale_number > 1
 """
+
+LAND_USE_PRICE_SUMMARY_SQL = f"""
+SELECT LandUse, CAST(year(Sale_Date) AS INTEGER) AS sale_year, COUNT(*) AS sales, COUNT(SalePrice) AS priced,
+       quantile_cont(SalePrice, 0.5) AS median_price,
+       quantile_cont(CASE WHEN Acreage > 0 THEN SalePrice / Acreage END, 0.5) AS median_price_per_acre
+FROM ({CLEAN_HOUSING_SQL}) GROUP BY 1, 2
+"""

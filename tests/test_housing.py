@@ -32,6 +32,7 @@ CASES = {
         "parcel_sale_history",
         "parcel_resale_gain",
         "sales_by_city_year",
+        "land_use_price_summary",
     ]
 }
 
