@@ -180,3 +180,7 @@ LOAD_VACCINATION_PANEL_SQL = "SELECT * FROM vaccination_panel"
 
 def first_vaccination_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic_trends.first_vaccination_day(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def weekly_vaccination_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epidemic_trends.weekly_vaccination_pace(_deaths(spark, data_dir), _vaccinations(spark, data_dir))

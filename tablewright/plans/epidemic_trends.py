@@ -266,3 +266,45 @@ SELECT location, first_vaccination_day,
        {", ".join(f"MAX(CASE WHEN n = {n} THEN coverage END) AS coverage_{n}" for n in ROLLOUT_HORIZONS)}
 FROM read GROUP BY 1, 2
 """
+
+
+def weekly_vaccination_pace(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per country and week (starting Monday): doses given over the days
+    present in both panels, the previous calendar week's doses and the change.
+
+    Each panel first keeps one row per location-day (rows sharing one are
+    copies), so a repeated export does not count twice.  ``previous_doses`` is NULL when the week before has no
+    joined day.  The ordered window holds one country's weeks only.
+    """
+    d = distinct_days(countries(deaths).select("location", "date"))
+    v = distinct_days(vaccinations.select("location", "date", "new_vaccinations"))
+    days = d.join(v, ["location", "date"]).withColumn("week_start", week_start("date"))
+    weeks = days.groupBy("location", "week_start").agg(
+        F.sum(whole_number("new_vaccinations")).alias("doses"), F.count(F.lit(1)).alias("days")
+    )
+    w = Window.partitionBy("location").orderBy("week_start")
+    follows = F.datediff(F.col("week_start"), F.lag("week_start").over(w)) == 7
+    previous = F.when(follows, F.lag("doses").over(w))
+    return weeks.select(
+        "location",
+        "week_start",
+        "days",
+        "doses",
+        previous.alias("previous_doses"),
+        (F.col("doses") - previous).alias("change"),
+    )
+
+
+WEEKLY_VACCINATION_PACE_SQL = f"""
+WITH days AS (
+  SELECT d.location, d.date, v.new_vaccinations
+  FROM (SELECT DISTINCT location, date FROM death_panel WHERE continent IS NOT NULL) d
+  JOIN (SELECT DISTINCT location, date, new_vaccinations FROM vaccination_panel) v
+    ON d.location = v.location AND d.date = v.date),
+weeks AS (
+  SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, COUNT(*) AS days,
+         CAST(SUM({_WHOLE.format(c='new_vaccinations')}) AS BIGINT) AS doses
+  FROM days GROUP BY 1, 2)
+SELECT w.location, w.week_start, w.days, w.doses, p.doses AS previous_doses, w.doses - p.doses AS change
+FROM weeks w LEFT JOIN weeks p ON p.location = w.location AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

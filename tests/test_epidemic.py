@@ -46,6 +46,7 @@ CASES = {
     "peak_new_cases_day": epidemic_trends.PEAK_NEW_CASES_DAY_SQL,
     "smoking_death_correlation": epidemic_trends.SMOKING_DEATH_CORRELATION_SQL,
     "first_vaccination_day": epidemic_trends.FIRST_VACCINATION_DAY_SQL,
+    "weekly_vaccination_pace": epidemic_trends.WEEKLY_VACCINATION_PACE_SQL,
 }
 
 
