@@ -158,3 +158,7 @@ def customer_recency_frequency_value(spark: SparkSession, data_dir: str) -> Data
 
 def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.cancellation_rate_by_country(_lines(spark, data_dir))
+
+
+def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.repeat_customer_share(_lines(spark, data_dir))

@@ -311,6 +311,35 @@ def cancellation_rate_by_country(r: DataFrame) -> DataFrame:
     )
 
 
+def repeat_customer_share(r: DataFrame) -> DataFrame:
+    """Per country and calendar month: invoices of known customers (valid
+    lines), those from customers who already bought in an earlier month, and
+    their share.
+
+    Each customer's first month is a grouped minimum, and lines are reduced
+    to one row per (country, month, invoice, customer) before they meet it;
+    a busy customer's invoices meet a single row, which adaptive execution
+    splits across tasks if they are many.
+    """
+    month = F.trunc("InvoiceDate", "month")
+    lines = _customer_lines(r).select("Country", month.alias("__month"), "InvoiceNo", "CustomerID")
+    first = lines.groupBy("CustomerID").agg(F.min("__month").alias("__first"))
+    invoices = lines.distinct().join(first, "CustomerID").groupBy("Country", "__month", "InvoiceNo").agg(
+        F.max(F.col("__month") > F.col("__first")).alias("__repeat")
+    )
+    totals = invoices.groupBy("Country", "__month").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count(F.when(F.col("__repeat"), F.lit(1))).alias("repeat_invoices")
+    )
+    return totals.select(
+        "Country",
+        F.year("__month").cast("int").alias("Invoice_year"),
+        F.month("__month").cast("int").alias("Invoice_month"),
+        "invoices",
+        "repeat_invoices",
+        (F.col("repeat_invoices") / F.col("invoices")).alias("repeat_share"),
+    )
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _VALID = "Quantity > 0 AND UnitPrice >= 0"
@@ -433,3 +462,14 @@ SELECT Country, CAST(year(InvoiceDate) AS INTEGER) AS Invoice_year, CAST(month(I
        CAST(COALESCE(SUM(CASE WHEN InvoiceNo LIKE 'C%' THEN -Quantity END), 0) AS BIGINT) AS returned_quantity
 FROM retail_lines GROUP BY 1, 2, 3
 """
+
+REPEAT_CUSTOMER_SHARE_SQL = f"""
+WITH kept AS (SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m, InvoiceNo, CustomerID
+              FROM retail_lines WHERE {_VALID} AND CustomerID > 0),
+first AS (SELECT CustomerID, MIN(m) AS first_m FROM kept GROUP BY 1)
+SELECT Country, CAST(year(m) AS INTEGER) AS Invoice_year, CAST(month(m) AS INTEGER) AS Invoice_month,
+       COUNT(DISTINCT InvoiceNo) AS invoices,
+       COUNT(DISTINCT CASE WHEN m > first_m THEN InvoiceNo END) AS repeat_invoices,
+       COUNT(DISTINCT CASE WHEN m > first_m THEN InvoiceNo END) / COUNT(DISTINCT InvoiceNo) AS repeat_share
+FROM kept JOIN first USING (CustomerID) GROUP BY 1, 2, 3
+"""

@@ -31,6 +31,7 @@ CASES = {
         "daily_revenue_running",
         "customer_recency_frequency_value",
         "cancellation_rate_by_country",
+        "repeat_customer_share",
     ]
 }
 
