@@ -86,15 +86,16 @@ def joined_panels(
     Both sides are pruned to the named columns before the join.  The join is
     a shuffle on both keys, so one busy location spreads over its days.
 
-    With ``distinct=True`` each side first keeps one row per distinct value
-    of its pruned columns (combined map-side).  Maxima and minima over the
-    joined rows are unchanged, and a location-day repeated many times no
-    longer multiplies the join.
+    With ``distinct=True`` each side first keeps one row per location-day
+    (combined map-side).  Rows sharing a location-day are copies in these
+    panels, so maxima and minima over the joined rows are unchanged, and a
+    location-day repeated many times no longer multiplies the join.  The
+    de-duplication shuffles on the join keys, which the join then reuses.
     """
     d = countries(deaths).select("location", "date", *[c for c in death_cols if c not in ("location", "date")])
     v = vaccinations.select("location", "date", *vacc_cols)
     if distinct:
-        d, v = d.distinct(), v.distinct()
+        d, v = d.dropDuplicates(["location", "date"]), v.dropDuplicates(["location", "date"])
     return d.join(v, ["location", "date"], "inner")
 
 
