@@ -7,9 +7,8 @@ are buckets, and documents that share a bucket may be alike.
 
 A bucket may hold thousands of copies, so its pairs aren't all compared. All its
 members are compared with one leader. Distances between sets obey the triangle
-inequality, so what is known about the leader settles nearly all other pairs: only
-members that aren't linked to it, and come close enough to another member, are
-compared further.
+inequality, so what is known about the leader settles nearly all other pairs. The
+sets it leaves open are matched by their rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +122,11 @@ def shingles_of(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_set(text.as_py()).tobytes() for text in texts], pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def as_numbers(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(s.as_py(), np.int64) for s in sets], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.LongType())
 def set_name(sets: pa.Array) -> pa.Array:
     return pa.array([xxhash.xxh3_64_intdigest(s.as_py()) - (1 << 63) for s in sets], pa.int64())
@@ -149,6 +153,35 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def compare_in_cells(pairs: DataFrame, sets: DataFrame, sets_in_cell: int = 2000) -> DataFrame:
+    """Like ``compare``, for sets with many partners each.
+
+    Sets are dealt into blocks by their names, and a pair belongs to the cell of its
+    two blocks. So a set crosses the network once for each block it has partners
+    in, not once for each pair.
+    """
+    blocks = max(8, -(-sets.count() // sets_in_cell))
+    pairs = pairs.withColumn(
+        "cell", F.struct(*[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(c) for c in ("a", "b")])
+    ).withColumn("cell", F.col("cell.a") * blocks + F.col("cell.b"))
+    wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    placed = wanted.join(sets.select("node", "shingles"), "node")
+
+    def compare_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        names = sets["node"].to_pylist()
+        found = {n: np.frombuffer(s.as_py(), np.uint64) for n, s in zip(names, sets["shingles"])}
+        shared, either = [], []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            n = len(np.intersect1d(found[a], found[b], assume_unique=True))
+            shared.append(n)
+            either.append(float(len(found[a]) + len(found[b]) - n))
+        counts = [pa.array(shared, pa.int64()), pa.array(either, pa.float64())]
+        return pa.table([pairs["a"], pairs["b"], *counts], ["a", "b", "shared", "either"])
+
+    together = pairs.groupBy("cell").cogroup(placed.groupBy("cell"))
+    return together.applyInArrow(compare_cell, "a long, b long, shared long, either double")
+
+
 def near_duplicate_groups(
     documents: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75
 ) -> DataFrame:
@@ -199,7 +232,8 @@ def near_duplicate_groups(
     links = compared.filter(linked).select("a", "b")
     groups = connected_components(links)
 
-    more = cut_lineage(compare(open_pairs(members, compared, groups, percent), sets))
+    loose = open_nodes(members, compared, groups, percent)
+    more = cut_lineage(compare_in_cells(open_pairs(loose, sets, percent), sets))
     found = more.filter(linked).select("a", "b")
     if not found.isEmpty():
         groups = connected_components(links.union(found))
@@ -222,40 +256,62 @@ def near_duplicate_groups(
     return result.withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
 
 
-def open_pairs(
+def open_nodes(
     members: DataFrame, compared: DataFrame, groups: DataFrame, percent: int
 ) -> DataFrame:
-    """Pairs within a bucket that its leader doesn't settle.
+    """Sets that may have a link to another group which no bucket's leader shows.
 
-    With ``apart`` the distance to the leader, two members can only be linked if
-    their ``apart`` differ by no more than a link allows. Members of one group need
-    no comparison, and of two members that are both linked to the leader none either.
+    Such a link needs a set outside the leader's group, and another one whose
+    distance to the leader differs from its own by no more than a link allows.
     """
     most = 1 - percent / 100 + 1e-9
     known = compared.select(
-        F.col("a").alias("leader"),
-        F.col("b").alias("node"),
-        (1 - F.col("shared") / F.col("either")).alias("apart"),
+        F.struct("a", "b").alias("_pair"), (1 - F.col("shared") / F.col("either")).alias("apart")
+    )
+    rows = members.filter("node != leader").withColumn("_pair", F.struct("leader", "node"))
+    rows = rows.join(known, "_pair").drop("_pair")
+    own = groups.select("node", F.col("component").alias("group"))
+    lead = groups.select(F.col("node").alias("leader"), F.col("component").alias("_lead"))
+    rows = rows.join(own, "node", "left")
+    rows = join_hot_keys(rows, lead, "leader", how="left", salt_by=("node",), salts=8)
+    group = F.coalesce("group", "node")
+    outside = group != F.coalesce("_lead", "leader")
+    rows = cut_lineage(
+        rows.select("bucket", "node", "apart", group.alias("group"), outside.alias("outside"))
     )
-    rows = join_hot_keys(
-        members.filter("node != leader").withColumn("_pair", F.struct("leader", "node")),
-        known.select(F.struct("leader", "node").alias("_pair"), "apart"),
-        "_pair",
-        salt_by=("bucket",),
-        salts=1,
-    ).drop("_pair")
-    rows = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    rows = cut_lineage(rows.select("bucket", "node", "n", "apart", "group"))
-    loose = rows.filter(F.col("apart") > most)
-    x, y = loose.alias("x"), rows.alias("y")
+    nearest = rows.filter("outside").groupBy("bucket").agg(F.min("apart").alias("_nearest"))
+    rows = join_hot_keys(rows, nearest, "bucket", salt_by=("node",), salts=8)
+    rows = rows.filter(F.col("outside") | (F.col("apart") >= F.col("_nearest") - most))
+    return rows.select("node", "group").distinct()
+
+
+def open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups that can be linked, by their rarest shingles.
+
+    If two sets of n shingles are linked, they share one of the n - ceil(n * percent /
+    100) + 1 shingles that come first in any fixed order. Rarest first, sets that only
+    have a common passage don't meet, however many there are.
+    """
+    shingles = sets.join(nodes, "node").select(
+        "node", "group", (F.octet_length("shingles") / 8).cast("long").alias("n"),
+        F.explode(as_numbers("shingles")).alias("shingle"),
+    )
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    repeated = join_hot_keys(shingles, common, "shingle", salt_by=("node",), salts=8)
+    in_set = Window.partitionBy("node")
+    # Shingles of one set alone come first and are left out, but they have their places.
+    place = F.row_number().over(in_set.orderBy("times", "shingle"))
+    place = place + F.col("n") - F.count("*").over(in_set)
+    first = repeated.withColumn("_place", place).filter(
+        F.col("_place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    )
+    first = cut_lineage(first.select("shingle", "node", "group", "n"))
+    x, y = first.alias("x"), first.alias("y")
     could_link = (
-        (F.col("x.bucket") == F.col("y.bucket"))
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.group") != F.col("y.group"))
-        & (F.abs(F.col("x.apart") - F.col("y.apart")) <= most)
         & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-        & ((F.col("y.apart") <= most) | (F.col("x.node") < F.col("y.node")))
-    )
-    pairs = x.join(y, could_link).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     )
-    return pairs.distinct()
+    pairs = x.join(y, could_link)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
