@@ -161,10 +161,13 @@ def compare_in_cells(pairs: DataFrame, sets: DataFrame, sets_in_cell: int = 2000
     in, not once for each pair.
     """
     blocks = max(8, -(-sets.count() // sets_in_cell))
+    pairs = cut_lineage(pairs)
     pairs = pairs.withColumn(
         "cell", F.struct(*[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(c) for c in ("a", "b")])
     ).withColumn("cell", F.col("cell.a") * blocks + F.col("cell.b"))
-    wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = pairs.select(
+        F.col("cell").alias("home"), F.explode(F.array("a", "b")).alias("node")
+    ).distinct()
     placed = wanted.join(sets.select("node", "shingles"), "node")
 
     def compare_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
@@ -178,7 +181,7 @@ def compare_in_cells(pairs: DataFrame, sets: DataFrame, sets_in_cell: int = 2000
         counts = [pa.array(shared, pa.int64()), pa.array(either, pa.float64())]
         return pa.table([pairs["a"], pairs["b"], *counts], ["a", "b", "shared", "either"])
 
-    together = pairs.groupBy("cell").cogroup(placed.groupBy("cell"))
+    together = pairs.groupBy("cell").cogroup(placed.groupBy("home"))
     return together.applyInArrow(compare_cell, "a long, b long, shared long, either double")
 
 
