@@ -26,7 +26,7 @@ WORD_START = "▁"
 LONGEST_PIECE = 8
 LONGEST_PART = 24  # longer words are scored in parts of this many characters
 UNKNOWN = 1e-7  # probability of a character that no piece covers
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 150_000
 UNDETERMINED = "und"
 
 

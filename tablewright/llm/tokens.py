@@ -15,8 +15,8 @@ import tiktoken
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-MAX_CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 500
+MAX_CACHED_WORDS = 150_000
+TEXTS_AT_ONCE = 200
 
 
 def default_ranks() -> str:

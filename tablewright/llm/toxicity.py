@@ -27,7 +27,7 @@ from tablewright.llm.common import hash_sample
 LEVEL = 14  # it can refer to every place in a dictionary, which the fastest levels cannot
 ORDINARY_WORDS = 8000
 CONTEXT_WORDS = 5
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 150_000
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
