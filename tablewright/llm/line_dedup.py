@@ -75,7 +75,7 @@ def repeated_spans(documents: DataFrame, text: str, key: str, min_words: int) ->
     lines = documents.select(F.col(key).alias("doc"), text).filter(F.col(text).isNotNull())
     for name, column in line_ids(text).items():
         lines = lines.withColumn(name, column)
-    lines = lines.select("doc", "numbers", "ids", "words")
+    lines = cut_lineage(lines.select("doc", "numbers", "ids", "words"))  # texts are read once
     forwards = name_runs(lines, min_words).select(
         "doc",
         F.inline(
