@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +30,9 @@ def in_year(c: str | Column, year: int) -> Column:
     """Timestamp falls in calendar ``year``.
 
     Written as a half-open range on the raw column so the predicate reaches
-    the parquet reader (row-group skipping and partition pruning).
+    the parquet reader (row-group skipping and partition pruning).  The bounds
+    are read from text, so no time zone can shift them.
     """
-    start = dt.datetime(year, 1, 1)
-    end = dt.datetime(year + 1, 1, 1)
+    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
     col = _col(c)
-    return (col >= F.lit(start).cast("timestamp_ntz")) & (col < F.lit(end).cast("timestamp_ntz"))
+    return (col >= start) & (col < end)

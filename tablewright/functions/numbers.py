@@ -19,7 +19,7 @@ DECIMAL_NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Money and prices are summed as exact decimals with this many fraction digits,
 # so totals do not depend on row order or partitioning.
-MONEY_TYPE = "decimal(18,6)"
+MONEY_TYPE = "decimal(28,6)"
 # Whole numbers staged in fixed-point tables.
 WHOLE_DECIMAL_TYPE = "decimal(18,0)"
 

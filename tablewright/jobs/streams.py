@@ -1,7 +1,7 @@
 """Streaming jobs over a folder holding the raw tables.
 
-Each job treats its raw table's file in ``data_dir`` as the landing folder's
-content, keeps its state and checkpoint under the shared folder, runs until
+Each job treats its raw table in ``data_dir``, a file or a folder of files, as the
+landing folder's content, keeps its state and checkpoint under the shared folder, runs until
 it has caught up with everything present and returns the stored result.
 Running a job again resumes from its checkpoint: files already processed are
 not read twice.
@@ -17,6 +17,14 @@ from tablewright.sources.tables import table_path
 from tablewright.streaming import panels, retail, sales
 
 
+def _landing(data_dir: str, table: str) -> str:
+    """A table's own path, be it one file or a folder of part files.
+
+    Written as a pattern, because a stream takes a plain path for a folder.
+    """
+    return table_path(data_dir, table).removesuffix("t") + "[t]"
+
+
 def _places(spark: SparkSession, job: str, data_dir: str, *tables: str) -> tuple[str, str]:
     base = output_path(spark, job, *[table_path(data_dir, t) for t in tables])
     return f"{base}/state", f"{base}/checkpoint"
@@ -24,30 +32,34 @@ def _places(spark: SparkSession, job: str, data_dir: str, *tables: str) -> tuple
 
 def stream_panel_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     state, checkpoint = _places(spark, "stream_panel_dedupe", data_dir, "death_panel")
-    return panels.dedupe_panel_stream(spark, data_dir, f"{state}/table", checkpoint, "death_panel.parquet")
+    return panels.dedupe_panel_stream(spark, _landing(data_dir, "death_panel"), f"{state}/table", checkpoint)
 
 
 def stream_running_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     state, checkpoint = _places(spark, "stream_running_vaccinations", data_dir, "death_panel", "vaccination_panel")
     return panels.running_vaccinations_stream(
-        spark, data_dir, data_dir, state, checkpoint, "death_panel.parquet", "vaccination_panel.parquet"
+        spark,
+        _landing(data_dir, "death_panel"),
+        _landing(data_dir, "vaccination_panel"),
+        state,
+        checkpoint,
     )
 
 
 def stream_dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     state, checkpoint = _places(spark, "stream_dedupe_sales", data_dir, "property_sales")
-    return sales.dedupe_sales_stream(spark, data_dir, state, checkpoint, "property_sales.parquet")
+    return sales.dedupe_sales_stream(spark, _landing(data_dir, "property_sales"), state, checkpoint)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     state, checkpoint = _places(spark, f"stream_monthly_revenue_{year}", data_dir, "retail_lines")
     return retail.monthly_revenue_stream(
-        spark, data_dir, f"{state}/table", checkpoint, year, "retail_lines.parquet"
+        spark, _landing(data_dir, "retail_lines"), f"{state}/table", checkpoint, year
     )
 
 
 def stream_country_demand(spark: SparkSession, data_dir: str, exclude: str = HOME_MARKET) -> DataFrame:
     state, checkpoint = _places(spark, "stream_country_demand", data_dir, "retail_lines")
     return retail.country_demand_stream(
-        spark, data_dir, f"{state}/table", checkpoint, exclude, "retail_lines.parquet"
+        spark, _landing(data_dir, "retail_lines"), f"{state}/table", checkpoint, exclude
     )

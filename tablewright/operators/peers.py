@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tasks over which the rows of one key are dealt before a join.
+SALTS = 32
+
 
 def peer_donors(df: DataFrame, key: str, col: str, out: str = "__donor") -> DataFrame:
     """One row per key with the smallest non-NULL ``col`` among its rows.
@@ -35,7 +38,10 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     donors = peer_donors(df, key, col)
     needs = F.col(col).isNull() & F.col(key).isNotNull()
     keep = df.filter(~needs)
-    filled = df.filter(needs).join(donors, key, "left")
+    # One key may hold a large share of the rows, so each is dealt over several tasks.
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")
+    copies = donors.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    filled = df.filter(needs).withColumn("__salt", salt).join(copies, [key, "__salt"], "left")
     filled = filled.select(
         *[F.coalesce(F.col(col), F.col("__donor")).alias(col) if c == col else F.col(c) for c in df.columns]
     )

@@ -181,55 +181,18 @@ def sort_rows(df: DataFrame, *keys: ColumnLike | int) -> DataFrame:
     return df.orderBy(*[_sort_key(df, k) for k in keys])
 
 
-def sort_spread(
-    df: DataFrame,
-    columns: Sequence[str],
-    *order: Column,
-    max_key_rows: int = 5_000_000,
-    piece_rows: int = 10_000,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Sort a whole table by ``columns`` without any sort key landing whole in
-    one task.
+def sort_spread(df: DataFrame, columns: Sequence[str], *order: Column) -> DataFrame:
+    """Sort a whole table by ``columns`` without any sort key landing whole in one task.
 
     ``order`` gives the sort expressions over ``columns`` (default: each
     ascending, NULL first).  A range-partitioned sort keeps rows with equal
     sort keys together, so a key shared by a third of the rows (NULL, a busy
-    parcel, a run of copies) would be sorted by a single task.  One grouped
-    count over ``columns`` (combined map-side) measures the largest key
-    first; up to ``max_key_rows`` rows a plain sort runs.
-
-    Beyond that, every column follows ``order`` as a tiebreak, so range bounds
-    can fall inside a run of equal keys.  Rows equal in every column cannot
-    be told apart by any key: identical rows are counted once (partial counts
-    combine before the shuffle), sorted together with pieces of at most
-    ``piece_rows`` copies into ``partitions`` range partitions (default: the
-    shuffle partition count), and each piece expands back to its copies after
-    the sort.  Ties keep no particular order, as with ``orderBy``; on this
-    path grouping writes a negative zero as zero.
+    parcel, a run of copies) would be sorted by a single task.  A row id as last
+    sort key tells such rows apart, so range bounds can fall between them.  Ties
+    keep no particular order, as with ``orderBy``.
     """
     keys = list(order) or [F.col(c).asc_nulls_first() for c in columns]
-    largest = df.groupBy(*columns).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_key_rows:
-        return df.orderBy(*keys)
-
-    names = df.columns
-    counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__copies"))
-    pieces = counted.select(
-        *names,
-        "__copies",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__copies") / piece_rows).cast("long") - 1)).alias(
-            "__piece"
-        ),
-    )
-    sizes = F.least(F.lit(piece_rows).cast("long"), F.col("__copies") - F.col("__piece") * piece_rows)
-    full_order = [*keys, *[F.col(c).asc_nulls_first() for c in names], F.col("__piece").asc()]
-    # A fixed partition count: adaptive execution would merge partitions by
-    # the size of the compact piece rows, not of the rows they expand to.
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pieces.withColumn("__size", sizes).repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("__size").cast("int"))).alias("__copy")
-    return ordered.select(*names, copies).drop("__copy")
+    return df.withColumn("__row", F.monotonically_increasing_id()).orderBy(*keys, "__row").drop("__row")
 
 
 def top_k(df: DataFrame, k: int, *order: ColumnLike | int) -> DataFrame:

@@ -145,8 +145,6 @@ def running_sum_in_order(
     out: str,
     previous: Mapping[str, str] | None = None,
     partitions: int | None = None,
-    max_group_rows: int = 5_000_000,
-    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``weight`` within each group of equal ``keys`` (NULL
     equals NULL) in ascending ``order``, through the current row, and values
@@ -157,12 +155,8 @@ def running_sum_in_order(
     columns whose value on the preceding row of the group is wanted; the
     first row of a group gets NULL.
 
-    An ordered window sends each group whole to one task.  That is used when
-    the largest group holds at most ``max_group_rows`` rows, which one grouped
-    count (combined map-side) tells first.  ``sizes_from`` may name a cheaper
-    input whose groups are at least as large, such as the raw table ``df`` was
-    filtered or deduplicated from.  A larger group, say a third of the table,
-    would be sorted by a single task, so then the rows are range-partitioned
+    An ordered window would send each group whole to one task, and a group may hold
+    a third of the table.  So the rows are range-partitioned
     on (keys, order), which splits a large group into runs over consecutive
     partitions.  Each (partition, group) run is summed on its own; then a
     summary with one row per partition (its first group and its last row)
@@ -175,16 +169,6 @@ def running_sum_in_order(
     previous = dict(previous or {})
     ordering = [F.col(c).asc_nulls_first() for c in order]
     amount = _col(weight)
-    largest = (sizes_from if sizes_from is not None else df).groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_group_rows:
-        w = Window.partitionBy(*keys).orderBy(*ordering)
-        through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(
-            "*",
-            F.sum(amount).over(through).alias(out),
-            *[F.lag(c).over(w).alias(name) for name, c in previous.items()],
-        )
-
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part, local, position = "__part", "__local", "__position"
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)]).withColumn(
@@ -260,17 +244,14 @@ def number_in_order(
     out: str = "row_number",
     previous: Mapping[str, str] | None = None,
     partitions: int | None = None,
-    max_group_rows: int = 5_000_000,
-    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group of equal ``keys`` (NULL equals NULL)
     in ascending ``order``, and carry values of the row just before.
 
-    The number is a running count, so a group larger than ``max_group_rows``
-    is split over many tasks as :func:`running_sum_in_order` describes.
+    The number is a running count, so a large group is split over many tasks as :func:`running_sum_in_order` describes.
     """
     counted = running_sum_in_order(
-        df, keys, order, F.lit(1), out, previous, partitions, max_group_rows, sizes_from
+        df, keys, order, F.lit(1), out, previous, partitions
     )
     return counted.withColumn(out, F.col(out).cast("int"))
 
@@ -281,7 +262,6 @@ def median_from_counts(
     value: str,
     count: str,
     out: str = "median",
-    max_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """Exact median per group from rows of (keys, value, count of that value).
 
@@ -297,9 +277,9 @@ def median_from_counts(
     group's values at once, and a group with many distinct values is split
     as :func:`running_sum_in_order` describes.
     """
-    up = running_sum_in_order(counts, keys, [value], count, "__upto", max_group_rows=max_group_rows)
+    up = running_sum_in_order(counts, keys, [value], count, "__upto")
     down = running_sum_in_order(
-        up.withColumn("__desc", -F.col(value)), keys, ["__desc"], count, "__from", max_group_rows=max_group_rows
+        up.withColumn("__desc", -F.col(value)), keys, ["__desc"], count, "__from"
     )
     size = F.col("__upto") + F.col("__from") - F.col(count)
     before = F.col("__upto") - F.col(count)

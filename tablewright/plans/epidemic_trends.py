@@ -135,19 +135,14 @@ def smoking_death_correlation(deaths: DataFrame, vaccinations: DataFrame) -> Dat
         F.max(safe_ratio(decimal_number("total_deaths"), "population", 100)).alias("y"),
     )
     counted = per_country.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = counted.rollup("continent").agg(
-        F.grouping("continent").alias("__overall"),
+    deviations = F.sqrt(F.var_pop("x")) * F.sqrt(F.var_pop("y"))
+    stats = [
         F.count(F.lit(1)).alias("countries"),
-        F.corr("x", "y").alias("__r"),
-        F.var_pop("x").alias("__vx"),
-        F.var_pop("y").alias("__vy"),
-    )
-    varies = (F.col("countries") >= 2) & (F.col("__vx") > 0) & (F.col("__vy") > 0)
-    return stats.select(
-        F.when(F.col("__overall") == 0, F.col("continent")).alias("continent"),
-        "countries",
-        F.when(varies, F.col("__r")).alias("correlation"),
-    )
+        F.try_divide(F.covar_pop("x", "y"), deviations).alias("correlation"),
+    ]
+    # Without grouping, the overall row is there even if no country counts.
+    overall = counted.agg(*stats).select(F.lit(None).cast("string").alias("continent"), "*")
+    return counted.groupBy("continent").agg(*stats).unionByName(overall)
 
 
 SMOKING_DEATH_CORRELATION_SQL = f"""

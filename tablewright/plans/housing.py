@@ -175,7 +175,6 @@ def parcel_sale_history(h: DataFrame) -> DataFrame:
         ["SaleDate", "UniqueID"],
         "sale_number",
         {"previous_sale_date": "SaleDate", "previous_price": "SalePrice"},
-        sizes_from=parcels.select("ParcelID"),
     )
 
 

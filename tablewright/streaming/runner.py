@@ -25,13 +25,15 @@ def read_landing(
 ) -> DataFrame:
     """A stream of the parquet files landing in ``folder`` whose names match ``pattern``.
 
-    Files are also picked up in sub-folders.  ``files_per_batch`` bounds the
+    Files are also picked up in sub-folders, and however much older than the
+    newest file they are, so late ones still count.  ``files_per_batch`` bounds the
     size of each micro-batch.
     """
     reader = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -130,9 +130,8 @@ def test_dedupe_keeps_the_smallest_id_and_treats_null_as_equal(spark):
     assert flags == {1: 1, 3: 2, 2: 1, 5: 1}
 
 
-@pytest.mark.parametrize("limit", [0, 100, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 3, 8, 17])
-def test_number_in_order_matches_a_plain_window(spark, partitions, limit):
+def test_number_in_order_matches_a_plain_window(spark, partitions):
     # Made-up rows: one key holds most of them, some keys are NULL, days tie.
     rows = []
     for i in range(1200):
@@ -143,7 +142,7 @@ def test_number_in_order_matches_a_plain_window(spark, partitions, limit):
         rows.append((*key, (i * 7919) % 23, i, float(i)))
     df = spark.createDataFrame(rows, "k string, k2 int, d int, id long, v double")
     got = number_in_order(
-        df, ["k", "k2"], ["d", "id"], "n", {"pd": "d", "pv": "v"}, partitions=partitions, max_group_rows=limit
+        df, ["k", "k2"], ["d", "id"], "n", {"pd": "d", "pv": "v"}, partitions=partitions
     )
     w = Window.partitionBy("k", "k2").orderBy("d", "id")
     expected = df.select(
@@ -236,19 +235,17 @@ def test_cast_numeric_lenient_and_strict(spark):
         cast_numeric(df, {"nope": "bigint"})
 
 
-@pytest.mark.parametrize("limit", [0, 5_000_000])
-def test_running_sum_in_order_matches_a_plain_window(spark, limit):
+def test_running_sum_in_order_matches_a_plain_window(spark):
     # Made-up rows: one hot key, NULL keys, weights with repeats and zeros.
     rows = [("hot" if i % 3 else [None, "a", "b"][i % 9 // 3], i, (i * 37) % 11) for i in range(900)]
     df = spark.createDataFrame(rows, "k string, id long, w long")
-    got = running_sum_in_order(df, ["k"], ["id"], "w", "total", partitions=7, max_group_rows=limit)
+    got = running_sum_in_order(df, ["k"], ["id"], "w", "total", partitions=7)
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expected = df.select("*", F.sum("w").over(w).alias("total"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("limit", [0, 5_000_000])
-def test_median_from_counts_matches_a_brute_force_median(spark, limit):
+def test_median_from_counts_matches_a_brute_force_median(spark):
     # Made-up values: odd and even group sizes, repeated values, a NULL key,
     # a one-value group and a hot group with many distinct values.
     values = {"hot": [float((i * 7919) % 501) for i in range(1001)], "even": [1.0, 2.0, 2.0, 10.0]}
@@ -258,25 +255,31 @@ def test_median_from_counts_matches_a_brute_force_median(spark, limit):
     rows = [(k, v) for k, vs in values.items() for v in vs]
     df = spark.createDataFrame(rows, "k string, v double")
     counts = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
-    got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "c", max_group_rows=limit).collect()}
+    got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "c").collect()}
     assert got == {k: statistics.median(vs) for k, vs in values.items()}
 
 
 def test_sort_spread_orders_every_row_and_spreads_copies(spark):
-    # Made-up rows: a run of 60 identical copies, NULL keys and ties on the key.
-    rows = [("hot", 1, None)] * 60 + [(None, i % 3, float(i)) for i in range(20)] + [("b", 2, 1.5), ("a", 9, None)]
+    # Made-up rows: a run of 6000 identical copies, NULL keys and ties on the key.
+    rows = [("hot", 1, None)] * 6000 + [(None, i % 3, float(i)) for i in range(20)] + [("b", 2, 1.5), ("a", 9, None)]
     df = spark.createDataFrame(rows, "k string, n int, v double")
     out = sort_spread(
-        df, ["k", "n"], F.col("k").asc_nulls_first(), F.col("n").desc(), max_key_rows=10, piece_rows=7, partitions=6
+        df, ["k", "n"], F.col("k").asc_nulls_first(), F.col("n").desc()
     )
     got = [tuple(r) for r in out.collect()]
     assert Counter(got) == Counter(rows)
     keys = [(r[0] is not None, r[0] or "", -r[1]) for r in got]
     assert keys == sorted(keys)
-    holding_copies = [p for p in out.rdd.glom().collect() if ("hot", 1, None) in map(tuple, p)]
-    assert len(holding_copies) > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few here
+    try:
+        sizes = [len(p) for p in sort_spread(df, ["k", "n"]).rdd.glom().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < len(rows) / 2
 
 
-def test_sort_spread_takes_a_plain_sort_below_the_limit(spark):
+def test_sort_spread_keeps_ties_and_negative_zero(spark):
+    zero = spark.createDataFrame([(-0.0,), (1.0,)], "k double")
+    assert str(sort_spread(zero, ["k"]).first().k) == "-0.0"
     df = spark.createDataFrame([(3,), (None,), (1,), (1,)], "k int")
     assert [r.k for r in sort_spread(df, ["k"]).collect()] == [None, 1, 1, 3]

@@ -50,11 +50,11 @@ def test_fill_recode_and_dedupe_are_idempotent(spark, rows, parts):
 
 
 @SETTINGS
-@given(rows=row_lists, parts=partition_counts, ranges=st.integers(1, 5), split=st.booleans())
-def test_number_in_order_matches_brute_force(spark, rows, parts, ranges, split):
+@given(rows=row_lists, parts=partition_counts, ranges=st.integers(1, 5))
+def test_number_in_order_matches_brute_force(spark, rows, parts, ranges):
     df = frame(spark, rows, parts)
     got = number_in_order(
-        df, ["k"], ["d", "id"], "n", {"prev_id": "id"}, partitions=ranges, max_group_rows=0 if split else 10**9
+        df, ["k"], ["d", "id"], "n", {"prev_id": "id"}, partitions=ranges
     )
     groups = defaultdict(list)
     for i, (k, _, d) in enumerate(rows):
@@ -70,12 +70,11 @@ def test_number_in_order_matches_brute_force(spark, rows, parts, ranges, split):
 @SETTINGS
 @given(
     data=st.lists(st.tuples(keys, st.integers(-20, 20)), min_size=0, max_size=60),
-    split=st.booleans(),
 )
-def test_median_from_counts_matches_brute_force(spark, data, split):
+def test_median_from_counts_matches_brute_force(spark, data):
     df = spark.createDataFrame([(k, float(v)) for k, v in data], "k string, v double")
     counts = df.groupBy("k", "v").count()
-    got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "count", max_group_rows=0 if split else 10**9).collect()}
+    got = {r.k: r.median for r in median_from_counts(counts, ["k"], "v", "count").collect()}
     groups = defaultdict(list)
     for k, v in data:
         groups[k].append(float(v))
