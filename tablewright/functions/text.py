@@ -32,37 +32,44 @@ def contains_ignore_case(c: str | Column, needle: str) -> Column:
     return F.lower(_col(c)).contains(needle.lower())
 
 
-def split_first(c: str | Column, sep: str = ",") -> tuple[Column, Column]:
-    """(head, tail) of a text cut at its first ``sep``."""
+def _parts(parts: list[Column], trim: bool) -> list[Column]:
+    return [F.trim(p) for p in parts] if trim else parts
+
+
+def split_first(c: str | Column, sep: str = ",", trim: bool = False) -> tuple[Column, Column]:
+    """(head, tail) of a text cut at its first ``sep``; ``trim`` drops the spaces around both."""
     s = _col(c)
     pos = F.instr(s, sep)
     head = F.when(pos > 0, F.substring_index(s, sep, 1))
     tail = F.when(pos > 0, F.substr(s, pos + F.lit(len(sep)))).otherwise(s)
-    return head, tail
+    return tuple(_parts([head, tail], trim))
 
 
 def split_from_right(
-    c: str | Column, n: int = 3, pattern: str = RIGHT_SPLIT_PATTERN
+    c: str | Column, n: int = 3, pattern: str = RIGHT_SPLIT_PATTERN, trim: bool = False
 ) -> list[Column]:
     """Parts 1..n counted from the right of a text cut at every separator.
 
-    Returns ``[part_1, ..., part_n]`` (part 1 is the right-most).
+    Returns ``[part_1, ..., part_n]`` (part 1 is the right-most); ``trim`` drops
+    the spaces around each.
     """
     s = _col(c)
     parts = F.split(s, pattern, -1)
     usable = s.isNotNull() & (F.size(parts) <= RIGHT_SPLIT_MAX_PARTS)
-    return [
+    found = [
         F.when(usable, F.nullif(F.try_element_at(parts, F.lit(-k)), F.lit("")))
         for k in range(1, n + 1)
     ]
+    return _parts(found, trim)
 
 
-def split_chained(c: str | Column, sep: str = ",") -> tuple[Column, Column, Column]:
+def split_chained(c: str | Column, sep: str = ",", trim: bool = False) -> tuple[Column, Column, Column]:
     """(first, second, third) by successive first-separator cuts.
 
     ``rest`` drops everything up to and including the first ``sep`` and the
     character after it (empty text when there is no ``sep``); the second and
-    third parts are :func:`split_first` of ``rest``.
+    third parts are :func:`split_first` of ``rest``.  ``trim`` drops the spaces
+    around all three.
     """
     s = _col(c)
     first, _ = split_first(s, sep)
@@ -71,4 +78,4 @@ def split_chained(c: str | Column, sep: str = ",") -> tuple[Column, Column, Colu
         F.when(s.isNotNull(), F.lit(""))
     )
     second, third = split_first(rest, sep)
-    return first, second, third
+    return tuple(_parts([first, second, third], trim))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import epidemic, epidemic_trends, epidemic_views, panel_checks
+from tablewright.plans import combined_panel, epidemic, epidemic_trends, epidemic_views, panel_checks
 from tablewright.session import output_path
 from tablewright.sources.ingest import load_export
 from tablewright.sources.schemas import DEATH_PANEL, VACCINATION_PANEL
+from tablewright.sources.sinks import write_snapshot
 from tablewright.sources.tables import scan_table, table_path
 
 
@@ -95,12 +96,12 @@ def daily_smokers(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic.daily_smokers(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
 
 
-def smoker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return epidemic.smoker_summary(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+def smoker_summary(spark: SparkSession, data_dir: str, numeric: bool = False) -> DataFrame:
+    return epidemic.smoker_summary(_deaths(spark, data_dir), _vaccinations(spark, data_dir), numeric)
 
 
-def smoking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return epidemic.smoking_impact(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+def smoking_impact(spark: SparkSession, data_dir: str, numeric: bool = False) -> DataFrame:
+    return epidemic.smoking_impact(_deaths(spark, data_dir), _vaccinations(spark, data_dir), numeric=numeric)
 
 
 def male_smoker_rates(spark: SparkSession, data_dir: str, needle: str = epidemic.DEFAULT_NEEDLE) -> DataFrame:
@@ -119,18 +120,22 @@ def publish_epidemic_views(
     )
 
 
-def load_death_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_death_panel(
+    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Ingest the raw death panel into a typed table (under the shared folder by default)."""
-    source = table_path(data_dir, "death_panel")
+    source = table_path(data_dir, "death_panel", fmt)
     target = target or output_path(spark, "load_death_panel", source)
-    return load_export(spark, source, DEATH_PANEL, target)
+    return load_export(spark, source, DEATH_PANEL, target, fmt)
 
 
-def load_vaccination_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_vaccination_panel(
+    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Ingest the raw vaccination panel into a typed table (under the shared folder by default)."""
-    source = table_path(data_dir, "vaccination_panel")
+    source = table_path(data_dir, "vaccination_panel", fmt)
     target = target or output_path(spark, "load_vaccination_panel", source)
-    return load_export(spark, source, VACCINATION_PANEL, target)
+    return load_export(spark, source, VACCINATION_PANEL, target, fmt)
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,3 +189,18 @@ def first_vaccination_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_vaccination_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemic_trends.weekly_vaccination_pace(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def prepare_epidemic_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Combine both panels into one typed table, each location-day once, and store it."""
+    sources = [table_path(data_dir, name) for name in ("death_panel", "vaccination_panel")]
+    target = target or output_path(spark, "prepare_epidemic_panel", *sources)
+    panel = combined_panel.prepared_panel(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return write_snapshot(panel, target, inputs=sources)
+
+
+def permanent_epidemic_views(spark: SparkSession, data_dir: str, needle: str = "Pakistan") -> DataFrame:
+    """Publish the ten exploration views in the catalog, for a dashboard in another session."""
+    return epidemic_views.create_permanent_views(
+        spark, table_path(data_dir, "death_panel"), table_path(data_dir, "vaccination_panel"), needle
+    )

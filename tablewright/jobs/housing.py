@@ -28,15 +28,18 @@ def clean_housing(spark: SparkSession, data_dir: str, target: str | None = None)
     return write_snapshot(housing.clean_rows(_sales(spark, data_dir)), target, inputs=[source])
 
 
-def load_property_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_property_sales(
+    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Ingest the raw sales export into a typed table."""
-    source = table_path(data_dir, "property_sales")
+    source = table_path(data_dir, "property_sales", fmt)
     target = target or output_path(spark, "load_property_sales", source)
-    return load_export(spark, source, PROPERTY_SALES, target)
+    return load_export(spark, source, PROPERTY_SALES, target, fmt)
 
 
 def standardize_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return housing.standardize_sale_date(_sales(spark, data_dir))
+    sales = scan_table(spark, data_dir, "property_sales", extras=True)
+    return housing.standardize_sale_date(sales)
 
 
 def missing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +54,16 @@ def fill_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.fill_addresses(_sales(spark, data_dir))
 
 
-def split_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return housing.split_property_address(_sales(spark, data_dir))
+def split_property_address(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
+    return housing.split_property_address(_sales(spark, data_dir), trim)
 
 
-def split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return housing.split_owner_address(_sales(spark, data_dir))
+def split_owner_address(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
+    return housing.split_owner_address(_sales(spark, data_dir), trim)
 
 
-def owner_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return housing.owner_address_parts(_sales(spark, data_dir))
+def owner_address_parts(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
+    return housing.owner_address_parts(_sales(spark, data_dir), trim)
 
 
 def vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:

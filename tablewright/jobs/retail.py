@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans import retail
+from tablewright.plans import retail, retail_market
 from tablewright.session import output_path
 from tablewright.sources.ingest import load_export
 from tablewright.sources.schemas import RETAIL_LINES
@@ -22,11 +22,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "retail_lines")
 
 
-def load_retail_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_retail_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Ingest the raw invoice-line export into a typed table."""
-    source = table_path(data_dir, "retail_lines")
+    source = table_path(data_dir, "retail_lines", fmt)
     target = target or output_path(spark, "load_retail_lines", source)
-    return load_export(spark, source, RETAIL_LINES, target)
+    return load_export(spark, source, RETAIL_LINES, target, fmt)
 
 
 def prepare_retail_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -56,28 +58,38 @@ def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.valid_sales(_lines(spark, data_dir))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str, year: int = retail.DEFAULT_YEAR) -> DataFrame:
-    return retail.monthly_revenue(_lines(spark, data_dir), year)
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, year: int = retail.DEFAULT_YEAR, measure: str = "price"
+) -> DataFrame:
+    return retail.monthly_revenue(_lines(spark, data_dir), year, measure)
 
 
 def monthly_sales_value(spark: SparkSession, data_dir: str, year: int = retail.DEFAULT_YEAR) -> DataFrame:
     return retail.monthly_sales_value(_lines(spark, data_dir), year)
 
 
-def top_countries(spark: SparkSession, data_dir: str, k: int = 10, exclude: str = retail.HOME_MARKET) -> DataFrame:
-    return retail.top_countries(_lines(spark, data_dir), k, exclude)
+def top_countries(
+    spark: SparkSession, data_dir: str, k: int = 10, exclude: str = retail.HOME_MARKET, measure: str = "price"
+) -> DataFrame:
+    return retail.top_countries(_lines(spark, data_dir), k, exclude, measure)
 
 
-def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return retail.top_customers(_lines(spark, data_dir), k)
+def top_customers(
+    spark: SparkSession, data_dir: str, k: int = 10, measure: str = "price"
+) -> DataFrame:
+    return retail.top_customers(_lines(spark, data_dir), k, measure)
 
 
-def country_demand(spark: SparkSession, data_dir: str, exclude: str = retail.HOME_MARKET) -> DataFrame:
-    return retail.country_demand(_lines(spark, data_dir), exclude)
+def country_demand(
+    spark: SparkSession, data_dir: str, exclude: str = retail.HOME_MARKET, measure: str = "price"
+) -> DataFrame:
+    return retail.country_demand(_lines(spark, data_dir), exclude, measure)
 
 
-def continent_demand(spark: SparkSession, data_dir: str, exclude: str = retail.HOME_MARKET) -> DataFrame:
-    return retail.continent_demand(_lines(spark, data_dir), exclude)
+def continent_demand(
+    spark: SparkSession, data_dir: str, exclude: str = retail.HOME_MARKET, measure: str = "price"
+) -> DataFrame:
+    return retail.continent_demand(_lines(spark, data_dir), exclude, measure)
 
 
 def customer_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +174,28 @@ def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.repeat_customer_share(_lines(spark, data_dir))
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail_market.product_catalog(_lines(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail_market.customer_cohort_retention(_lines(spark, data_dir))
+
+
+def sales_value_report(
+    spark: SparkSession, data_dir: str, exclude: str = retail.HOME_MARKET, out_dir: str | None = None
+) -> DataFrame:
+    """Store the market report and export each of its three levels as CSV for charting.
+
+    Customers may be many, so their export keeps several files.
+    """
+    source = table_path(data_dir, "retail_lines")
+    out_dir = out_dir or output_path(spark, "sales_value_report", source, exclude)
+    report = retail_market.sales_value_report(_lines(spark, data_dir), exclude)
+    stored = write_snapshot(report, f"{out_dir}/report", inputs=[source])
+    for level in ("country", "continent", "customer"):
+        rows = stored.filter(F.col("level") == level).drop("level")
+        export_report(rows, f"{out_dir}/{level}", single_file=level != "customer")
+    return stored

@@ -22,6 +22,17 @@ def peer_donors(df: DataFrame, key: str, col: str, out: str = "__donor") -> Data
     )
 
 
+def join_spread(df: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``df`` to ``few``, which holds one row per ``key``.
+
+    The rows of each key are dealt over ``SALTS`` tasks, as one key may hold a
+    large share of ``df``; ``few`` is repeated once for each of them.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")
+    copies = few.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return df.withColumn("__salt", salt).join(copies, [key, "__salt"], how).drop("__salt")
+
+
 def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     """Fill NULLs of ``col`` from another row with the same ``key``.
 
@@ -38,10 +49,7 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     donors = peer_donors(df, key, col)
     needs = F.col(col).isNull() & F.col(key).isNotNull()
     keep = df.filter(~needs)
-    # One key may hold a large share of the rows, so each is dealt over several tasks.
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")
-    copies = donors.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    filled = df.filter(needs).withColumn("__salt", salt).join(copies, [key, "__salt"], "left")
+    filled = join_spread(df.filter(needs), donors, key, "left")
     filled = filled.select(
         *[F.coalesce(F.col(col), F.col("__donor")).alias(col) if c == col else F.col(c) for c in df.columns]
     )

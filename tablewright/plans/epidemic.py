@@ -473,8 +473,23 @@ DAILY_SMOKERS_SQL = (
 )
 
 
-def smoker_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Nine per-country maxima over all joined days; text columns compare as text."""
+def _text_maxima(numeric: bool) -> dict[str, Column]:
+    """Maxima of the columns stored as text, compared as text or as numbers."""
+    whole, decimal = (whole_number, decimal_number) if numeric else (F.col, F.col)
+    return {
+        "total_deaths": F.max(whole("total_deaths")),
+        "total_tests": F.max(whole("total_tests")),
+        "male_smokers": F.max(decimal("male_smokers")),
+        "female_smokers": F.max(decimal("female_smokers")),
+    }
+
+
+def smoker_summary(deaths: DataFrame, vaccinations: DataFrame, numeric: bool = False) -> DataFrame:
+    """Nine per-country maxima over all joined days.
+
+    Columns stored as text compare as text unless ``numeric=True``.
+    """
+    top = _text_maxima(numeric)
     pairs = joined_panels(
         deaths,
         vaccinations,
@@ -486,10 +501,10 @@ def smoker_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("location").alias("Location")).agg(
         F.max("population").alias("Population"),
         F.max("total_cases").alias("T_Cases"),
-        F.max("total_deaths").alias("T_Deaths"),
-        F.max("total_tests").alias("T_Tests"),
-        F.max("male_smokers").alias("Perc_M_Smok"),
-        F.max("female_smokers").alias("Perc_F_Smok"),
+        top["total_deaths"].alias("T_Deaths"),
+        top["total_tests"].alias("T_Tests"),
+        top["male_smokers"].alias("Perc_M_Smok"),
+        top["female_smokers"].alias("Perc_F_Smok"),
         F.max(s["M"]).alias("M_Smok"),
         F.max(s["F"]).alias("F_Smok"),
         F.max(s["A"]).alias("All_Smok"),
@@ -504,13 +519,17 @@ SMOKER_SUMMARY_SQL = (
 )
 
 
-def smoking_impact(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
+def smoking_impact(
+    deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True, numeric: bool = False
+) -> DataFrame:
     """Fifteen per-country maxima relating cases, deaths and tests to smokers.
 
     Per joined row: case, death and test percentages of population, and each
     percentage divided by the estimated smoker head count (a percentage over a
-    count, as in the original conclusion).  Ordered by location.
+    count, as in the original conclusion).  Ordered by location.  Columns stored as
+    text compare as text unless ``numeric=True``.
     """
+    top = _text_maxima(numeric)
     pairs = joined_panels(
         deaths,
         vaccinations,
@@ -527,10 +546,10 @@ def smoking_impact(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = T
         .agg(
             F.max("population").alias("Population"),
             F.max("total_cases").alias("Total_cases"),
-            F.max("total_deaths").alias("Total_deaths"),
-            F.max("total_tests").alias("Total_tests"),
-            F.max("male_smokers").alias("Male_Smokers"),
-            F.max("female_smokers").alias("Female_Smokers"),
+            top["total_deaths"].alias("Total_deaths"),
+            top["total_tests"].alias("Total_tests"),
+            top["male_smokers"].alias("Male_Smokers"),
+            top["female_smokers"].alias("Female_Smokers"),
             F.max(s["M"]).alias("M_Smok"),
             F.max(s["F"]).alias("F_Smok"),
             F.max(s["A"]).alias("All_Smok"),

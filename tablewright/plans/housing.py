@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import calendar_date
 from tablewright.functions.numbers import money
 from tablewright.functions.text import split_chained, split_first, split_from_right
-from tablewright.operators.peers import fill_from_peers, peer_donors, peer_pairs
+from tablewright.operators.peers import fill_from_peers, join_spread, peer_donors, peer_pairs
 from tablewright.operators.relational import drop_columns, recode_values, sort_spread, value_counts
 from tablewright.operators.sketches import approx_quantiles
 from tablewright.operators.windows import dedupe_keep_first, median_from_counts, number_in_order
@@ -46,19 +46,19 @@ def fill_addresses(h: DataFrame) -> DataFrame:
     return fill_from_peers(h, "ParcelID", "PropertyAddress")
 
 
-def split_property_address(h: DataFrame) -> DataFrame:
+def split_property_address(h: DataFrame, trim: bool = False) -> DataFrame:
     """Add ``Prop_Split_Address`` and ``Prop_Split_City``, cut at the first comma.
 
-    The city keeps the space after the comma; without a comma the street is
-    NULL and the city is the whole text.
+    The city keeps the space after the comma unless ``trim`` is set; without a
+    comma the street is NULL and the city is the whole text.
     """
-    street, city = split_first("PropertyAddress")
+    street, city = split_first("PropertyAddress", trim=trim)
     return h.withColumns({"Prop_Split_Address": street, "Prop_Split_City": city})
 
 
-def split_owner_address(h: DataFrame) -> DataFrame:
+def split_owner_address(h: DataFrame, trim: bool = False) -> DataFrame:
     """Add owner street, city and state, counted from the right of comma/dot parts."""
-    state, city, street = split_from_right("OwnerAddress", 3)
+    state, city, street = split_from_right("OwnerAddress", 3, trim=trim)
     return h.withColumns({"Owner_Split_Address": street, "Owner_Split_City": city, "Owner_Split_State": state})
 
 
@@ -109,9 +109,9 @@ def address_candidates(h: DataFrame) -> DataFrame:
     return pairs.toDF("a_address", "a_parcel", "b_parcel", "b_address")
 
 
-def owner_address_parts(h: DataFrame) -> DataFrame:
+def owner_address_parts(h: DataFrame, trim: bool = False) -> DataFrame:
     """Alternative owner-address split by successive first commas (read-only)."""
-    pin, city, state = split_chained("OwnerAddress")
+    pin, city, state = split_chained("OwnerAddress", trim=trim)
     return h.select("UniqueID", "OwnerAddress", pin.alias("pin_point"), city.alias("city"), state.alias("state"))
 
 
@@ -132,11 +132,8 @@ def unfilled_addresses(h: DataFrame) -> DataFrame:
     missing = h.filter(F.col("PropertyAddress").isNull()).select("UniqueID", "ParcelID")
     no_parcel = missing.filter(F.col("ParcelID").isNull()).withColumn("reason", F.lit("no parcel"))
     donors = peer_donors(h, "ParcelID", "PropertyAddress").select("ParcelID")
-    no_donor = (
-        missing.filter(F.col("ParcelID").isNotNull())
-        .join(donors, "ParcelID", "left_anti")
-        .select("UniqueID", "ParcelID", F.lit("no donor").alias("reason"))
-    )
+    without = join_spread(missing.filter(F.col("ParcelID").isNotNull()), donors, "ParcelID", "left_anti")
+    no_donor = without.select("UniqueID", "ParcelID", F.lit("no donor").alias("reason"))
     return no_parcel.unionByName(no_donor)
 
 
@@ -145,17 +142,17 @@ def owner_split_disagreements(h: DataFrame) -> DataFrame:
 
     Every part is trimmed before comparing; NULL equals NULL.
     """
-    state_a, city_a, street_a = split_from_right("OwnerAddress", 3)
-    street_b, city_b, state_b = split_chained("OwnerAddress")
+    state_a, city_a, street_a = split_from_right("OwnerAddress", 3, trim=True)
+    street_b, city_b, state_b = split_chained("OwnerAddress", trim=True)
     parts = h.filter(F.col("OwnerAddress").isNotNull()).select(
         "UniqueID",
         "OwnerAddress",
-        F.trim(street_a).alias("a_street"),
-        F.trim(city_a).alias("a_city"),
-        F.trim(state_a).alias("a_state"),
-        F.trim(street_b).alias("b_street"),
-        F.trim(city_b).alias("b_city"),
-        F.trim(state_b).alias("b_state"),
+        street_a.alias("a_street"),
+        city_a.alias("a_city"),
+        state_a.alias("a_state"),
+        street_b.alias("b_street"),
+        city_b.alias("b_city"),
+        state_b.alias("b_state"),
     )
     same = (
         F.col("a_street").eqNullSafe(F.col("b_street"))

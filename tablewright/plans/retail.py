@@ -3,8 +3,8 @@
 A line is **valid** when ``Quantity > 0`` and ``UnitPrice >= 0``: free lines
 stay, returns, cancellations and negative price adjustments go.  **Revenue**
 is the sum of ``UnitPrice`` over valid lines, ignoring quantity, which is how
-the shop's reports define it; :func:`monthly_sales_value` adds quantity times
-price beside it.  Prices are summed as exact decimals, so totals do not
+the shop's reports define it; with ``measure="value"`` the reports add up quantity
+times price instead, and :func:`monthly_sales_value` shows both.  Prices are summed as exact decimals, so totals do not
 depend on row order or partitioning.
 
 Every report is one grouped aggregation with map-side partial sums: a
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date, date_parts, in_year
 from tablewright.functions.numbers import money, money_sum
+from tablewright.operators.peers import join_spread
 from tablewright.operators.relational import category_of
 from tablewright.operators.sketches import approx_distinct, top_totals
 from tablewright.operators.windows import partition_totals
@@ -49,6 +50,15 @@ HOME_MARKET = "United Kingdom"
 DEFAULT_YEAR = 2011
 
 
+# What a report adds up as revenue: unit prices alone, or quantity times price.
+REVENUE_MEASURES = {"price": "UnitPrice", "value": "Quantity * UnitPrice"}
+
+
+def revenue(measure: str = "price"):
+    """The amount that one line adds to a revenue, by the name of its measure."""
+    return F.expr(REVENUE_MEASURES[measure])
+
+
 def is_valid(quantity: str = "Quantity", price: str = "UnitPrice"):
     """A sale line: positive quantity and non-negative price."""
     return (F.col(quantity) > 0) & (F.col(price) >= 0)
@@ -96,11 +106,11 @@ def product_descriptions(r: DataFrame) -> DataFrame:
     return r.select("Description").distinct()
 
 
-def monthly_revenue(r: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def monthly_revenue(r: DataFrame, year: int = DEFAULT_YEAR, measure: str = "price") -> DataFrame:
     """Revenue per month of ``year``; months without sales are absent."""
     rows = valid_sales(r).filter(in_year("InvoiceDate", year))
     return rows.groupBy(F.month("InvoiceDate").cast("int").alias("Invoice_month")).agg(
-        money_sum("UnitPrice").alias("Revenue")
+        money_sum(revenue(measure)).alias("Revenue")
     )
 
 
@@ -115,27 +125,27 @@ def monthly_sales_value(r: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
-def country_totals(r: DataFrame, exclude: str = HOME_MARKET) -> DataFrame:
+def country_totals(r: DataFrame, exclude: str = HOME_MARKET, measure: str = "price") -> DataFrame:
     """Revenue and quantity per country outside ``exclude`` (NULL country left out)."""
     return _abroad(r, exclude).groupBy("Country").agg(
-        money_sum("UnitPrice").alias("Revenue_per_country"), F.sum("Quantity").alias("Total_Quantity_per_Country")
+        money_sum(revenue(measure)).alias("Revenue_per_country"), F.sum("Quantity").alias("Total_Quantity_per_Country")
     )
 
 
-def top_countries(r: DataFrame, k: int = 10, exclude: str = HOME_MARKET) -> DataFrame:
+def top_countries(r: DataFrame, k: int = 10, exclude: str = HOME_MARKET, measure: str = "price") -> DataFrame:
     """The ``k`` highest-revenue countries outside the home market, with quantity."""
-    totals = country_totals(r, exclude).withColumnRenamed("Total_Quantity_per_Country", "Tot_Quantity_per_Country")
+    totals = country_totals(r, exclude, measure).withColumnRenamed("Total_Quantity_per_Country", "Tot_Quantity_per_Country")
     return totals.orderBy(F.col("Revenue_per_country").desc(), F.col("Country").asc()).limit(k)
 
 
-def country_demand(r: DataFrame, exclude: str = HOME_MARKET) -> DataFrame:
+def country_demand(r: DataFrame, exclude: str = HOME_MARKET, measure: str = "price") -> DataFrame:
     """Quantity and revenue per country outside the home market, highest quantity first."""
-    return country_totals(r, exclude).orderBy(
+    return country_totals(r, exclude, measure).orderBy(
         F.col("Total_Quantity_per_Country").desc(), F.col("Country").asc()
     )
 
 
-def continent_demand(r: DataFrame, exclude: str = HOME_MARKET) -> DataFrame:
+def continent_demand(r: DataFrame, exclude: str = HOME_MARKET, measure: str = "price") -> DataFrame:
     """Quantity and revenue per continent outside the home market, highest quantity first.
 
     Unmapped countries form one NULL-continent group.
@@ -144,7 +154,7 @@ def continent_demand(r: DataFrame, exclude: str = HOME_MARKET) -> DataFrame:
     return (
         rows.groupBy("Continent")
         .agg(
-            money_sum("UnitPrice").alias("Revenue_per_continent"),
+            money_sum(revenue(measure)).alias("Revenue_per_continent"),
             F.sum("Quantity").alias("Total_Quantity_per_continent"),
         )
         .orderBy(F.col("Total_Quantity_per_continent").desc(), F.col("Continent").asc_nulls_first())
@@ -155,7 +165,7 @@ def _customer_lines(r: DataFrame) -> DataFrame:
     return valid_sales(r).filter(F.col("CustomerID") > 0)
 
 
-def top_customers(r: DataFrame, k: int = 10) -> DataFrame:
+def top_customers(r: DataFrame, k: int = 10, measure: str = "price") -> DataFrame:
     """The ``k`` highest-revenue (customer, country) candidates.
 
     Totals are per customer over all its countries; a customer buying under
@@ -166,7 +176,7 @@ def top_customers(r: DataFrame, k: int = 10) -> DataFrame:
     totals = partition_totals(
         _customer_lines(r),
         ["CustomerID"],
-        {"Revenue_per_customer": money("UnitPrice"), "Total_quntity_by_customer": F.col("Quantity")},
+        {"Revenue_per_customer": money(revenue(measure)), "Total_quntity_by_customer": F.col("Quantity")},
         carry=["Country"],
         finish={"Revenue_per_customer": "double"},
     )
@@ -317,14 +327,13 @@ def repeat_customer_share(r: DataFrame) -> DataFrame:
     their share.
 
     Each customer's first month is a grouped minimum, and lines are reduced
-    to one row per (country, month, invoice, customer) before they meet it;
-    a busy customer's invoices meet a single row, which adaptive execution
-    splits across tasks if they are many.
+    to one row per (country, month, invoice, customer) before they meet it.
+    Each customer's invoices are dealt over several tasks for that join.
     """
     month = F.trunc("InvoiceDate", "month")
     lines = _customer_lines(r).select("Country", month.alias("__month"), "InvoiceNo", "CustomerID")
     first = lines.groupBy("CustomerID").agg(F.min("__month").alias("__first"))
-    invoices = lines.distinct().join(first, "CustomerID").groupBy("Country", "__month", "InvoiceNo").agg(
+    invoices = join_spread(lines.distinct(), first, "CustomerID").groupBy("Country", "__month", "InvoiceNo").agg(
         F.max(F.col("__month") > F.col("__first")).alias("__repeat")
     )
     totals = invoices.groupBy("Country", "__month").agg(
@@ -344,7 +353,7 @@ def repeat_customer_share(r: DataFrame) -> DataFrame:
 
 _VALID = "Quantity > 0 AND UnitPrice >= 0"
 _MONEY = "CAST(SUM(CAST({c} AS DECIMAL(18,6))) AS DOUBLE)"
-_CONTINENT_SQL = (
+CONTINENT_SQL = (
     "CASE "
     + " ".join(
         "WHEN Country IN (" + ", ".join("'" + c + "'" for c in members) + f") THEN '{group}'"
@@ -364,12 +373,12 @@ INVOICE_CALENDAR_SQL = (
     "FROM retail_lines"
 )
 
-ASSIGN_CONTINENT_SQL = f"SELECT *, {_CONTINENT_SQL} AS Continent FROM retail_lines"
+ASSIGN_CONTINENT_SQL = f"SELECT *, {CONTINENT_SQL} AS Continent FROM retail_lines"
 
 PREPARE_RETAIL_LINES_SQL = (
     "SELECT *, CAST(InvoiceDate AS DATE) AS Invoice_Date, CAST(year(InvoiceDate) AS INTEGER) AS Invoice_year, "
     "CAST(month(InvoiceDate) AS INTEGER) AS Invoice_month, CAST(day(InvoiceDate) AS INTEGER) AS Invoice_day, "
-    f"{_CONTINENT_SQL} AS Continent FROM retail_lines"
+    f"{CONTINENT_SQL} AS Continent FROM retail_lines"
 )
 
 PRODUCT_DESCRIPTIONS_SQL = "SELECT DISTINCT Description FROM retail_lines"
@@ -405,7 +414,7 @@ COUNTRY_DEMAND_SQL = (
 CONTINENT_DEMAND_SQL = (
     f"SELECT Continent, {_MONEY.format(c='UnitPrice')} AS Revenue_per_continent, "
     "CAST(SUM(Quantity) AS BIGINT) AS Total_Quantity_per_continent "
-    f"FROM (SELECT *, {_CONTINENT_SQL} AS Continent FROM retail_lines "
+    f"FROM (SELECT *, {CONTINENT_SQL} AS Continent FROM retail_lines "
     f"WHERE {_VALID} AND Country <> 'United Kingdom') GROUP BY Continent "
     "ORDER BY Total_Quantity_per_continent DESC, Continent ASC NULLS FIRST"
 )

@@ -58,12 +58,18 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a raw export and give it the declared schema and trimmed headers.
 
     ``fmt`` is ``'parquet'`` or ``'csv'`` (with a header row).  CSV columns are
-    read as text and cast to the declared types; no schema is inferred.
+    read as text and cast to the declared types.  Parquet columns are read with
+    the declared types under the file's own names; only undeclared columns keep
+    the types they are stored with.
     """
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     elif fmt == "parquet":
-        raw = spark.read.parquet(path)
+        stored = spark.read.parquet(path).schema
+        declared = {f.name: f.dataType for f in schema.fields}
+        raw = spark.read.schema(
+            T.StructType([T.StructField(f.name, declared.get(f.name.strip(), f.dataType)) for f in stored])
+        ).parquet(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(trim_headers(raw), schema)

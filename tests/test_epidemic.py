@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.jobs import epidemic as jobs
-from tablewright.plans import epidemic, epidemic_trends, panel_checks
+from tablewright.plans import combined_panel, epidemic, epidemic_trends, epidemic_views, panel_checks
 from tablewright.plans.panel_checks import UnparsableNumbers
 from tests.sqlcheck import assert_same_rows, rows
 
@@ -105,10 +106,58 @@ def test_strict_audit_names_the_bad_columns(spark, sf001):
         jobs.numeric_text_audit(spark, sf001, strict=True)
 
 
-def test_published_views_resolve(spark, sf001):
+def test_published_views_hold_their_queries_rows(spark, sf001):
     summary = {r.view_name: r.rows for r in jobs.publish_epidemic_views(spark, sf001).collect()}
-    assert len(summary) == 10 and all(n >= 0 for n in summary.values())
-    assert spark.table("Vac_Of_Each_Country").count() == summary["Vac_Of_Each_Country"]
+    queries = epidemic_views.view_queries(jobs._deaths(spark, sf001), jobs._vaccinations(spark, sf001))
+    for name, query in queries.items():
+        expected = Counter(rows(query()))
+        assert Counter(rows(spark.table(name))) == expected
+        assert summary[name] == expected.total()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_permanent_views_hold_their_queries_rows_in_another_session(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    spark.sql("CREATE DATABASE IF NOT EXISTS dashboard")
+    spark.catalog.setCurrentDatabase("dashboard")
+    try:
+        summary = {r.view_name: r.row_count for r in jobs.permanent_epidemic_views(spark, path, "STAN").collect()}
+        queries = epidemic_views.view_queries(jobs._deaths(spark, path), jobs._vaccinations(spark, path), "stan")
+        for name, query in queries.items():
+            view = spark.newSession().table(f"dashboard.{name}")
+            assert view.dtypes == query().dtypes, name
+            expected = Counter(rows(query()))
+            assert Counter(rows(view)) == expected, name
+            assert summary[name] == expected.total()
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+        spark.sql("DROP DATABASE dashboard CASCADE")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_prepared_panel_matches_its_sql(spark, data_root, scratch, folder):
+    for _ in range(2):  # a rerun leaves the same table
+        panel = jobs.prepare_epidemic_panel(spark, f"{data_root}/{folder}", target=f"{scratch}/panel")
+        assert_same_rows(panel, f"{data_root}/{folder}", combined_panel.PREPARED_PANEL_SQL)
+
+
+def test_numeric_maxima_beat_text_maxima(spark):
+    # Made-up panels: as text, '999' and '9.5' are the largest values.
+    day = dt.datetime(2021, 1, 1)
+    deaths = spark.createDataFrame(
+        [("Asia", "Testland", day, 1000.0, 5.0, "999"), ("Asia", "Testland", day.replace(day=2), 1000.0, 6.0, "1000 ")],
+        "continent string, location string, date timestamp_ntz, population double, total_cases double, total_deaths string",
+    )
+    vaccinations = spark.createDataFrame(
+        [("Testland", day, "7", "9.5", "3"), ("Testland", day.replace(day=2), "10", "10.5", "x")],
+        "location string, date timestamp_ntz, total_tests string, male_smokers string, female_smokers string",
+    )
+    (text,) = epidemic.smoker_summary(deaths, vaccinations).collect()
+    assert (text.T_Deaths, text.T_Tests, text.Perc_M_Smok, text.Perc_F_Smok) == ("999", "7", "9.5", "x")
+    (number,) = epidemic.smoker_summary(deaths, vaccinations, numeric=True).collect()
+    assert (number.T_Deaths, number.T_Tests, number.Perc_M_Smok, number.Perc_F_Smok) == (1000, 10, 10.5, 3.0)
+    (impact,) = epidemic.smoking_impact(deaths, vaccinations, numeric=True).collect()
+    assert (impact.Total_deaths, impact.Male_Smokers) == (1000, 10.5)
 
 
 def test_loaded_panels_equal_the_raw_ones(spark, sf001, scratch):

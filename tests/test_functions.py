@@ -115,3 +115,10 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     strict = [r[0] for r in df.select(whole_number("s"), decimal_number("s")).collect()]
     assert lenient == strict == [None, None, None, None]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_splits_can_trim_their_parts(spark):
+    df = one_col(spark, ["1  ELM ST , OLDTOWN , TN"])
+    assert list(df.select(*split_first("s", trim=True)).first()) == ["1  ELM ST", "OLDTOWN , TN"]
+    assert list(df.select(*split_from_right("s", trim=True)).first()) == ["TN", "OLDTOWN", "1  ELM ST"]
+    assert list(df.select(*split_chained("s", trim=True)).first()) == ["1  ELM ST", "OLDTOWN", "TN"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.jobs import retail as jobs
-from tablewright.plans import retail
+from tablewright.plans import retail, retail_market
 from tests.sqlcheck import assert_same_rows, duck, rows
 
 CASES = {
@@ -120,9 +120,41 @@ def test_monthly_revenue_pushes_the_year_into_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "InvoiceDate" in plan.split("PushedFilters")[1].split("]")[0]
 
 
-def test_chart_exports_are_written(spark, sf001, scratch):
+def test_chart_exports_hold_the_reports(spark, sf001, scratch):
     summary = {r.report: r.rows for r in jobs.retail_revenue_reports(spark, sf001, out_dir=scratch).collect()}
-    assert summary["top_countries"] == 10 and summary["monthly_revenue"] >= 1
+    for name in jobs.REPORTS:
+        report = getattr(jobs, name)(spark, sf001)
+        written = spark.read.option("header", True).schema(report.schema).csv(f"{scratch}/{name}")
+        assert Counter(rows(written)) == Counter(rows(report))
+        assert summary[name] == written.count()
+
+
+def test_discarded_lines_are_kept_in_quarantine(spark, sf001, scratch):
+    jobs.invalid_lines_by_country(spark, sf001, quarantine=f"{scratch}/quarantine")
+    kept = spark.read.parquet(f"{scratch}/quarantine").drop("reason")
+    assert_same_rows(kept, sf001, "SELECT * FROM retail_lines WHERE Quantity <= 0 OR UnitPrice < 0")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["product_catalog", "sales_value_report", "customer_cohort_retention"])
+def test_market_reports_match_their_sql(spark, data_root, name, folder):
+    path = f"{data_root}/{folder}"
+    assert_same_rows(getattr(jobs, name)(spark, path), path, getattr(retail_market, f"{name.upper()}_SQL"))
+
+
+def test_revenue_can_be_measured_by_value(spark):
+    # Made-up lines of one customer in two countries.
+    lines = spark.createDataFrame(
+        [(3, 2.0, 7, "France"), (1, 5.0, 7, "Japan"), (-1, 2.0, 7, "Japan")],
+        "Quantity long, UnitPrice double, CustomerID long, Country string",
+    ).withColumn("InvoiceDate", F.lit("2011-05-02").cast("timestamp_ntz"))
+    value = {"measure": "value"}
+    assert [r.Revenue for r in retail.monthly_revenue(lines, **value).collect()] == [11.0]
+    assert [r.Revenue_per_country for r in retail.top_countries(lines, **value).collect()] == [6.0, 5.0]
+    assert [r.Revenue_per_country for r in retail.country_demand(lines, **value).collect()] == [6.0, 5.0]
+    assert [r.Revenue_per_continent for r in retail.continent_demand(lines, **value).collect()] == [6.0, 5.0]
+    assert {r.Revenue_per_customer for r in retail.top_customers(lines, **value).collect()} == {11.0}
+    assert {r.Revenue_per_customer for r in retail.top_customers(lines).collect()} == {7.0}
 
 
 def test_customer_and_cancellation_laws(spark, odd):

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.jobs import housing, retail
 from tablewright.sources import (
     DEATH_PANEL,
+    PROPERTY_SALES,
+    RETAIL_LINES,
     HeaderCollision,
     load_export,
     publish_view,
     read_export,
+    scan_table,
     stage_table,
     trim_headers,
     write_snapshot,
@@ -77,3 +81,24 @@ def test_views_and_shared_folder(spark):
     assert spark.table("two_rows").count() == 2
     assert output_path(spark, "job", "/data/x").startswith(shared_dir(spark))
     assert output_path(spark, "job", "/data/x") != output_path(spark, "job", "/data/y")
+
+
+def test_parquet_export_with_padded_headers_and_extra_columns(spark, scratch):
+    # Made-up sales whose headers are padded, with a column that no schema declares.
+    sales = spark.createDataFrame([(1, "P1", "x")], "UniqueID long, ParcelID string, note string")
+    for name in PROPERTY_SALES.names[2:]:
+        sales = sales.withColumn(name, F.lit(None).cast(PROPERTY_SALES[name].dataType))
+    sales.write.parquet(f"{scratch}/plain/property_sales.parquet")
+    padded = sales.withColumnRenamed("ParcelID", " ParcelID ")
+    padded.write.parquet(f"{scratch}/padded/property_sales.parquet")
+    loaded = housing.load_property_sales(spark, f"{scratch}/padded", target=f"{scratch}/typed")
+    assert loaded.columns == [*PROPERTY_SALES.names, "note"]
+    assert loaded.first().ParcelID == "P1"
+    assert housing.standardize_sale_date(spark, f"{scratch}/plain").columns == [*sales.columns, "Sale_Date"]
+
+
+def test_load_jobs_read_csv(spark, data_root, scratch):
+    lines = scan_table(spark, f"{data_root}/odd", "retail_lines").select("*").limit(50)
+    lines.write.option("header", True).csv(f"{scratch}/retail_lines.csv")
+    loaded = retail.load_retail_lines(spark, scratch, target=f"{scratch}/typed", fmt="csv")
+    assert loaded.count() == lines.count() and loaded.schema == RETAIL_LINES
