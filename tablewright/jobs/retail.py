@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import retail, retail_market
 from tablewright.session import output_path
-from tablewright.sources.ingest import load_export
+from tablewright.sources.ingest import ingest_csv, load_export
 from tablewright.sources.schemas import RETAIL_LINES
 from tablewright.sources.sinks import export_report, write_snapshot
 from tablewright.sources.tables import scan_table, table_path
@@ -31,6 +31,18 @@ def load_retail_lines(
     return load_export(spark, source, RETAIL_LINES, target, fmt)
 
 
+def ingest_retail_csv(
+    spark: SparkSession, source: str, target: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Ingest the comma-separated files in ``source`` into the typed table of invoice lines.
+
+    Records that can't be read go to the ``quarantine`` table.
+    """
+    target = target or output_path(spark, "ingest_retail_csv", source)
+    quarantine = quarantine or output_path(spark, "retail_csv_quarantine", source)
+    return ingest_csv(spark, source, RETAIL_LINES, target, quarantine)
+
+
 def prepare_retail_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add invoice date parts and continent to every line and store the prepared table."""
     source = table_path(data_dir, "retail_lines")

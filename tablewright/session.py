@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # aggregations from runtime sizes (broadcast only what proves small, split
 # skewed partitions, coalesce tiny ones); Spark removes the checkpoint files
-# of DataFrames that are no longer referenced; the UI stays off.
+# of DataFrames that are no longer referenced; the UI stays off.  Streams keep
+# their state in RocksDB, as it may outgrow an executor's memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -72,7 +76,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of stored job state changes, so a new version
 # never resumes from a checkpoint written by an older one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def output_path(spark: SparkSession, job: str, *inputs: str) -> str:

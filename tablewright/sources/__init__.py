@@ -1,7 +1,7 @@
 """Sources and sinks: declared schemas, raw-table scans, typed ingestion,
 snapshots, report exports, staging tables and published views."""
 
-from tablewright.sources.ingest import HeaderCollision, conform, load_export, read_export, trim_headers
+from tablewright.sources.ingest import HeaderCollision, conform, ingest_csv, load_export, read_export, trim_headers
 from tablewright.sources.schemas import (
     DEATH_PANEL,
     PROPERTY_SALES,
@@ -21,6 +21,7 @@ __all__ = [
     "VACCINATION_PANEL",
     "conform",
     "export_report",
+    "ingest_csv",
     "load_export",
     "publish_view",
     "read_export",

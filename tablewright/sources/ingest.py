@@ -83,3 +83,33 @@ def load_export(
     A rerun overwrites ``target`` with the same rows.
     """
     return write_snapshot(read_export(spark, path, schema, fmt), target, inputs=[path])
+
+
+# Column that holds the raw text of a record that doesn't fit the schema.
+RAW_RECORD = "raw_record"
+
+
+def ingest_csv(
+    spark: SparkSession, path: str, schema: T.StructType, target: str, quarantine: str
+) -> DataFrame:
+    """Ingest comma-separated files into a typed table at ``target`` and return the table.
+
+    Every file has the same header line, whose names may be padded.  Text may be
+    quoted, with quotes inside doubled, and may hold line breaks; a quoted empty
+    text stays empty, nothing between two commas is NULL.  Records that don't fit
+    the schema go to ``quarantine``, with their raw text in ``raw_record`` beside the
+    values that could be read.  A rerun replaces both tables.  As a record may span
+    lines, a file is read by one task; give large exports as many files.
+    """
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", escape='"', nullValue="\u0001")
+    header = trim_headers(reader.csv(path)).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"input lacks declared columns: {missing}")
+    fields = [schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header]
+    typed = T.StructType([*fields, T.StructField(RAW_RECORD, T.StringType())])
+    # The declared names stand for the padded ones, so values go by their place in the header.
+    records = reader.schema(typed).options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD).csv(path)
+    write_snapshot(records.filter(F.col(RAW_RECORD).isNotNull()), quarantine, inputs=[path])
+    good = records.filter(F.col(RAW_RECORD).isNull()).drop(RAW_RECORD)
+    return write_snapshot(conform(good, schema), target, inputs=[path])

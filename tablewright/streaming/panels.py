@@ -16,7 +16,6 @@ from tablewright.plans import epidemic
 from tablewright.sources.schemas import DEATH_PANEL, VACCINATION_PANEL
 from tablewright.streaming.runner import (
     init_store,
-    latest_slices,
     read_landing,
     read_store,
     run_until_caught_up,
@@ -36,8 +35,8 @@ def dedupe_panel_stream(
 
     Streaming de-duplication on (location, date) without a watermark: the
     state remembers every key seen, so a repeat is dropped however late it
-    comes, and the parquet sink commits each micro-batch exactly once.  For
-    very large panels configure the RocksDB state store provider.
+    comes, and the parquet sink commits each micro-batch exactly once.  The
+    library's session keeps such state on disk, in RocksDB.
     """
     stream = read_landing(spark, landing, DEATH_PANEL, pattern, files_per_batch)
     writer = stream.dropDuplicates(["location", "date"]).writeStream.format("parquet").option("path", table)
@@ -57,17 +56,6 @@ TAGGED_SCHEMA = T.StructType(
         T.StructField("new_vaccinations", T.StringType()),
     ]
 )
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("continent", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("date", T.TimestampNTZType()),
-        T.StructField("population", T.DoubleType()),
-        T.StructField("new_vaccinations", T.StringType()),
-        T.StructField("RollingPeopleVaccinated", T.LongType()),
-    ]
-)
-LOCATION_SCHEMA = T.StructType([T.StructField("location", T.StringType())])
 
 
 def _tag_deaths(df: DataFrame) -> DataFrame:
@@ -103,31 +91,9 @@ def running_vaccinations_rows(raw: DataFrame) -> DataFrame:
     return epidemic.running_vaccinations(deaths.drop("new_vaccinations"), vaccinations, ordered=False)
 
 
-def _merge_panel_batch(state: str):
-    raw_dir, result_dir, touched_dir = f"{state}/raw", f"{state}/result", f"{state}/touched"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            write_partition(batch, raw_dir, batch_id)
-            locations = batch.select("location").distinct()
-            raw = read_store(spark, raw_dir, TAGGED_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-            affected = raw.join(locations, "location", "left_semi")
-            rows = running_vaccinations_rows(affected)
-            write_partition(rows, result_dir, batch_id)
-            write_partition(locations, touched_dir, batch_id)
-        finally:
-            batch.unpersist()
-
-    return merge
-
-
 def current_running_vaccinations(spark: SparkSession, state: str) -> DataFrame:
-    """The current cumulative-dose table kept by :func:`running_vaccinations_stream`."""
-    changes = read_store(spark, f"{state}/result", RESULT_SCHEMA)
-    touched = read_store(spark, f"{state}/touched", LOCATION_SCHEMA)
-    return latest_slices(changes, touched, "location")
+    """Cumulative doses over all rows that :func:`running_vaccinations_stream` has stored."""
+    return running_vaccinations_rows(read_store(spark, f"{state}/raw", TAGGED_SCHEMA))
 
 
 def running_vaccinations_stream(
@@ -142,23 +108,24 @@ def running_vaccinations_stream(
 ) -> DataFrame:
     """Keep cumulative doses per country current while both panels land.
 
-    Both landing streams are tagged and unioned into one query.  Each
-    micro-batch appends its raw rows to the raw store (one partition per
-    batch, rewritten identically on replay), recomputes the running totals of
-    only the locations it touched from their full raw history, and stores
-    them as that batch's slice.  A late row therefore revises every later
-    day of its location, and the current table is, per location, the slice of
-    the last batch that touched it.  Once all rows are in, the table equals
-    the batch running-vaccinations result.
+    Both landing streams are tagged and unioned into one query.  Each micro-batch
+    only appends its rows to the store (one partition per batch, rewritten
+    identically on replay), so what is written grows with the input alone.  The
+    totals are computed from the store when they are read.  A late row therefore
+    revises every later day of its location, and the table always equals the
+    batch running-vaccinations result over the rows received.
     """
     deaths = _tag_deaths(read_landing(spark, death_landing, DEATH_PANEL, death_pattern, files_per_batch))
     vaccs = _tag_vaccinations(
         read_landing(spark, vaccination_landing, VACCINATION_PANEL, vaccination_pattern, files_per_batch)
     )
     tagged = deaths.unionByName(vaccs)
-    for folder, schema in (("raw", TAGGED_SCHEMA), ("result", RESULT_SCHEMA), ("touched", LOCATION_SCHEMA)):
-        init_store(spark, f"{state}/{folder}", schema)
-    run_until_caught_up(tagged.writeStream.foreachBatch(_merge_panel_batch(state)), checkpoint)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_partition(batch, f"{state}/raw", batch_id)
+
+    init_store(spark, f"{state}/raw", TAGGED_SCHEMA)
+    run_until_caught_up(tagged.writeStream.foreachBatch(store), checkpoint)
     return current_running_vaccinations(spark, state)
 
 

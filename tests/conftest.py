@@ -28,10 +28,13 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tablewright.session import DEFAULT_CONF
+
     scratch = tempfile.mkdtemp(prefix="tablewright-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tablewright-tests")
+        .config(map=DEFAULT_CONF)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,7 @@ from tablewright.sources import (
     PROPERTY_SALES,
     RETAIL_LINES,
     HeaderCollision,
+    ingest_csv,
     load_export,
     publish_view,
     read_export,
@@ -102,3 +105,22 @@ def test_load_jobs_read_csv(spark, data_root, scratch):
     lines.write.option("header", True).csv(f"{scratch}/retail_lines.csv")
     loaded = retail.load_retail_lines(spark, scratch, target=f"{scratch}/typed", fmt="csv")
     assert loaded.count() == lines.count() and loaded.schema == RETAIL_LINES
+
+
+def test_csv_ingest_keeps_odd_text_and_sets_bad_records_aside(spark, scratch):
+    # Made-up lines: padded headers, quotes, breaks and empty text, then deliberately broken records.
+    header = ", ".join(RETAIL_LINES.names) + "\n"
+    good = '1,A,"say ""hi"", \\\nthen go ",2,2011-05-02T08:09:10.123456,0.1,7,France\n2,007,"",1,2011-05-02T00:00:00,3,,\n'
+    bad = "3,B,x,many,2011-05-02T00:00:00,3,,\n4,C\n"
+    for name, body in (("a", good), ("b", bad)):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(header + body)
+    for _ in range(2):
+        table = ingest_csv(spark, f"{scratch}/*.csv", RETAIL_LINES, f"{scratch}/typed", f"{scratch}/bad")
+    first, second = table.orderBy("InvoiceNo").collect()
+    assert first.Description == 'say "hi", \\\nthen go ' and first.UnitPrice == 0.1
+    assert first.InvoiceDate == dt.datetime(2011, 5, 2, 8, 9, 10, 123456)
+    assert (second.StockCode, second.Description, second.CustomerID, second.Country) == ("007", "", None, None)
+    aside = spark.read.parquet(f"{scratch}/bad").orderBy("InvoiceNo").collect()
+    assert [r.raw_record.strip() for r in aside] == bad.splitlines()
+    assert table.schema == RETAIL_LINES
