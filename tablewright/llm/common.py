@@ -53,8 +53,16 @@ def crc32_remainder(column: str, modulus: int) -> Column:
 def hash_sample(rows: DataFrame, by: str, per_value: int, key: str = "doc_id") -> DataFrame:
     """The ``per_value`` rows with the lowest key hash for each value of ``by``.
 
-    Each map task keeps only that many rows for each value before the shuffle, so
-    one value may hold most of the table.
+    Hashes of different keys are even, so a value's row count tells below which hash
+    its lowest rows lie. Only rows up to there, with a wide margin, are sorted: what
+    one task gets is bounded by ``per_value``, however many rows a value has. If
+    most rows repeat a few keys, the sample may be smaller.
     """
+    rows = cut_lineage(rows)
+    counts = rows.groupBy(by).agg(F.count("*").alias("_rows"))
+    enough = per_value + 12 * per_value**0.5 + 100
+    place = (F.xxhash64(key).cast("double") + 2.0**63) / 2.0**64
+    low = join_hot_keys(rows, counts, by, salt_by=(key,)).filter(place * F.col("_rows") <= enough)
     order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_value).drop("_n")
+    first = low.drop("_rows").withColumn("_n", F.row_number().over(order))
+    return first.filter(F.col("_n") <= per_value).drop("_n")

@@ -22,6 +22,7 @@ from tablewright.llm import (
     toxicity,
     url_filters,
 )
+from tablewright.llm.common import hash_sample
 from tablewright.llm.tokens import WordCachedTokenizer, default_ranks
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -294,3 +295,17 @@ def test_fingerprints_survive_shifts_and_edits(docs):
         assert found[doc_id]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
     assert found[1]["fingerprint"] == found[3]["fingerprint"]
     assert fingerprints.fingerprint_edits(empty(docs)).count() == 0
+
+
+def test_hash_sample_takes_the_lowest_hashes_of_each_value(spark):
+    rows = spark.range(20000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("kind")
+    )
+    rows = rows.withColumn("h", F.xxhash64("doc_id"))
+    hashes = {kind: [] for kind in ("rare", "common")}
+    for row in rows.collect():
+        hashes[row["kind"]].append(row["h"])
+    got = {kind: [] for kind in hashes}
+    for row in hash_sample(rows, "kind", 300).collect():
+        got[row["kind"]].append(row["h"])
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v)[:300] for k, v in hashes.items()}
