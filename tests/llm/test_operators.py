@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -278,8 +279,43 @@ def test_target_text_scores_higher(spark, docs):
     scored = lm_scoring.score_texts(texts, models)
     assert scored.filter("is_target != (lm_score > 0)").count() == 0
     assert by_id(lm_scoring.score_texts(docs, models))[4]["lm_score"] == 0
-    chances = 2.0 ** -models[0].reshape(-1, lm_scoring.SYMBOLS)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
+    for model in ("in_target", "in_corpus"):
+        sums = models.words.groupBy("half").agg(F.sum(models.chance(model)).alias("sum"), F.count("*").alias("n"))
+        for row in sums.collect():
+            unseen = models.vocabulary + 1 - row["n"]
+            assert row["sum"] + unseen * models.unknown(row["half"], model) == pytest.approx(1)
+
+
+def brute_loss(words, learnt, vocabulary):
+    """Mean bits per word, from plain counts of the texts learnt from."""
+    pairs = Counter(p for text in learnt for p in zip(["", *text], [*text, ""]))
+    counts = Counter(w for text in learnt for w in [*text, ""])
+    size = sum(counts.values()) + len(counts)
+    bits = 0
+    for before, word in zip(["", *words], [*words, ""]):
+        chance = (counts[word] + len(counts) / (vocabulary + 1)) / size
+        known = pairs[before, word] + lm_scoring.PRIOR * chance
+        bits -= np.log2(known / (counts[before] + lm_scoring.PRIOR))
+    return bits / (len(words) + 1)
+
+
+@pytest.mark.parametrize("common", [1, 1 << 14])
+def test_text_losses_match_brute_force_in_any_script(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON_NGRAMS", common)
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", common)
+    pick = random.Random(3)
+    kinds = [(["été", "Été", "А", "а", "b"], " "), (list("日本語文字"), "")]
+    split = [([pick.choice(kinds[i % 2][0]) for _ in range(9)], kinds[i % 2][1], i % 3 == 0) for i in range(60)]
+    split.append(split[0])
+    rows = [(i, gap.join(words), target) for i, (words, gap, target) in enumerate(split)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    found = by_id(lm_scoring.score_texts(texts, lm_scoring.train_models(texts)))
+    halves = {r["doc_id"]: r["h"] & 1 for r in texts.select("doc_id", F.xxhash64("text").alias("h")).collect()}
+    for i, (words, _, _) in enumerate(split):
+        other = [(w, t) for k, (w, _, t) in enumerate(split) if halves[k] != halves[i]]
+        corpus, target = [w for w, _ in other], [w for w, t in other if t]
+        assert found[i]["corpus_loss"] == pytest.approx(brute_loss(words, corpus, 11))
+        assert found[i]["target_loss"] == pytest.approx(brute_loss(words, target, 11))
 
 
 def test_fingerprints_survive_shifts_and_edits(docs):
