@@ -1,7 +1,9 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are built from labelled texts: one of ordinary text,
-and one that also holds what sets toxic text apart. A word that the toxic
+and one that also holds the words of toxic texts whose stems set these apart. A stem
+is judged by evidence and not by its share of all toxic texts, so languages with few
+texts have theirs, too. A word that the toxic
 dictionary compresses much better than the ordinary one is a sign of toxicity.
 Each window is one word within fixed ordinary text, because words repeat, so their
 lengths can be remembered, and a compressor needs some room around a match. How
@@ -28,6 +30,8 @@ LEVEL = 14  # it can refer to every place in a dictionary, which the fastest lev
 ORDINARY_WORDS = 8000
 CONTEXT_WORDS = 5
 MAX_CACHED_WORDS = 150_000
+STEM_LETTERS = range(4, 16)
+MOST_WORDS = 3  # of one stem in one text that are told apart
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -50,7 +54,7 @@ class ToxicityModel:
     toxic: bytes  # the same words and those that set toxic text apart
     context: bytes  # stands before and behind each word
     least_saving: int = 4  # bytes from which a word is a sign
-    weights: tuple[float, float, float] = (-20.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (-20.0, 0.0, 0.0, 0.0, 0.0)
     savings: dict[bytes, int] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -87,10 +91,16 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-float(np.clip(np.dot(self.weights, x), -50, 50))))
 
 
-def signs(savings: list[int], least: int) -> tuple[float, float, float]:
-    """What the calibration looks at: a constant, and the number and rate of signs."""
-    n = sum(saving >= least for saving in savings)
-    return 1.0, math.log1p(n), math.log1p(1000 * n / max(1, len(savings)))
+def signs(savings: list[int], least: int) -> tuple[float, ...]:
+    """What the calibration looks at: a constant, and the number and rate of signs.
+
+    Both are also given with words that save one byte less, as short words save little.
+    """
+    found = [1.0]
+    for bytes_saved in (least, least - 1):
+        n = sum(saving >= bytes_saved for saving in savings)
+        found += [math.log1p(n), math.log1p(1000 * n / max(1, len(savings)))]
+    return tuple(found)
 
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, float]:
@@ -115,6 +125,43 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[n
     return weights, lost / share.sum()
 
 
+def stems(word: bytes) -> list[bytes]:
+    """The beginnings of a word, shortest first, and the word."""
+    letters = word.decode("utf-8", "surrogatepass")
+    beginnings = [letters[:n] for n in STEM_LETTERS if n < len(letters)]
+    return [*(b.encode("utf-8", "surrogatepass") for b in beginnings), word]
+
+
+def stem_spread(texts: list[str]) -> Counter:
+    """For each stem and number up to ``MOST_WORDS``, the texts with so many words of that stem.
+
+    A word counts once for each word it follows. Copies are left out as in ``word_spread``.
+    """
+    holding: Counter = Counter()
+    pairs: set[tuple[bytes, bytes]] = set()
+    for text in texts:
+        words = text.encode("utf-8", "surrogatepass").split()
+        own = set(zip([b"", *words], words))
+        if 2 * len(own & pairs) <= len(own):
+            found = Counter(stem for _, word in own for stem in stems(word))
+            for stem, n in found.items():
+                holding.update((stem, k) for k in range(1, min(n, MOST_WORDS) + 1))
+        pairs |= own
+    return holding
+
+
+def evidence(in_toxic: int, in_ordinary: int, share: float) -> float:
+    """How unlikely it is, in nats, that so many of the texts with a stem are toxic by chance.
+
+    ``share`` is the share of toxic ones among all texts.
+    """
+    n = in_toxic + in_ordinary
+    if in_toxic <= share * n:
+        return 0.0
+    rest = in_ordinary * math.log(in_ordinary / n / (1 - share)) if in_ordinary else 0.0
+    return in_toxic * math.log(in_toxic / n / share) + rest
+
+
 def word_spread(texts: list[str]) -> Counter:
     """For each word, the texts that hold it or the words it follows, whichever are fewer.
 
@@ -136,18 +183,26 @@ def word_spread(texts: list[str]) -> Counter:
 def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
     """Build dictionaries from every other text and calibrate on the rest."""
     learn_toxic, learn_ordinary = toxic[::2], ordinary[::2]
-    in_toxic, in_ordinary = word_spread(learn_toxic), word_spread(learn_ordinary)
-    scale = len(learn_toxic) / max(1, len(learn_ordinary))
-    apart = {}
-    for word, n in in_toxic.items():
-        usual = scale * in_ordinary[word]
-        if n >= max(3, 0.02 * len(learn_toxic)) and n > 8 * usual:
-            apart[word] = (n - usual) / math.sqrt(n + usual)
-    chosen = sorted((w for w in apart if apart[w] > 2.5), key=lambda w: (apart[w], w))
-    common = [w for w, _ in sorted(in_ordinary.items(), key=lambda x: (-x[1], x[0]))]
+    in_toxic, in_ordinary = stem_spread(learn_toxic), stem_spread(learn_ordinary)
+    share = len(learn_toxic) / max(1, len(learn_toxic) + len(learn_ordinary))
+    # With so many stems tried, less evidence would come up by chance.
+    least = math.log(max(1, len(in_toxic)))
+    apart: dict[bytes, float] = {}
+    for (stem, k), n in in_toxic.items():
+        found = evidence(n, in_ordinary[stem, k], share)
+        if n > 2 and found > max(least, apart.get(stem, 0)):
+            apart[stem] = found
+    toxic_words = {w for t in learn_toxic for w in t.encode("utf-8", "surrogatepass").split()}
+    chosen = sorted(w for w in toxic_words if not apart.keys().isdisjoint(stems(w)))
+    # The ends of these words are in both dictionaries, so only the stems make a difference.
+    ends = {w[len(next(stem for stem in stems(w) if stem in apart)) :] for w in chosen}
+    chosen += sorted(apart, key=lambda w: (apart[w], w))
+    spread = word_spread(learn_ordinary)
+    common = [w for w, _ in sorted(spread.items(), key=lambda x: (-x[1], x[0]))]
+    common = [w for w in common if apart.keys().isdisjoint(stems(w))]
     common = common[:ORDINARY_WORDS][::-1]  # the nearest words are the cheapest to refer to
     context = b" " + b" ".join(common[-CONTEXT_WORDS:]) + b" "
-    base = b" ".join(common)
+    base = b" ".join(sorted(ends) + common)
     # A dictionary needs at least eight bytes.
     filler = b" " * 8
     model = ToxicityModel(

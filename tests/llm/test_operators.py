@@ -210,6 +210,23 @@ def test_toxic_words_raise_the_score(spark, docs):
     assert toxicity.score_toxicity(docs, none).filter("predicted = 1").count() == 0
 
 
+def test_toxic_stems_of_a_rare_language_are_found():
+    # The stems are made up and stand for insults, whose endings differ from text to text.
+    texts = {0: [], 1: []}
+    rare = {0: [], 1: []}
+    for i in range(1600):
+        toxic, is_rare = int(i % 8 == 0), i % 5 == 0
+        words = made_up_words(60, i, "mnoprstu" if is_rare else "abcdefgh")
+        if toxic:
+            ends = made_up_words(4, -i, "mnoprstu")
+            for k in range(4):
+                words.insert(11 * k + i % 9, "vokzyw" + ends[k] if is_rare else "zzgrumpel")
+        (rare if is_rare and i >= 1200 else texts)[toxic].append(" ".join(words))
+    model = toxicity.fit(texts[1], texts[0], 0.125)
+    found = {label: [model.score(model.text_savings(t)) >= 0.7 for t in rare[label]] for label in rare}
+    assert sum(found[1]) >= 0.8 * len(found[1]) and sum(found[0]) <= 1
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"),
              ("a.example.net", "/", "allow"), (None, "/", "block")]
