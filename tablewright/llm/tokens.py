@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How the vocabulary's own tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = (
@@ -28,7 +30,9 @@ class WordCachedTokenizer:
 
     The split pattern always parts a text before a single space that a visible
     character follows, so the ids of a text are those of its words in a row. A
-    text with two spaces in a row is encoded as a whole.
+    text with two spaces in a row is encoded as a whole. So is one that holds a token
+    added to the vocabulary, such as the end-of-text mark, by the published tokenizer,
+    whose file lies next to the ranks.
     """
 
     def __init__(self, ranks_path: str) -> None:
@@ -41,8 +45,14 @@ class WordCachedTokenizer:
         for token, number in ranks.items():
             self.lengths[number] = len(token)
         self.words: dict[str, bytes] = {}
+        self.published = Tokenizer.from_file(f"{os.path.splitext(ranks_path)[0]}.json")
+        added = [token.content for token in self.published.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)")
 
     def encode_whole(self, text: str) -> bytes:
+        if self.added.search(text):
+            ids = self.published.encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
@@ -69,7 +79,9 @@ class WordCachedTokenizer:
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             some = texts[start : start + TEXTS_AT_ONCE]
             parts = [
-                None if "  " in text or "\0" in text else text.replace(" ", "\0 ").split("\0")
+                None
+                if "  " in text or "\0" in text or self.added.search(text)
+                else text.replace(" ", "\0 ").split("\0")
                 for text in some
             ]
             self.learn(set(chain.from_iterable(p for p in parts if p)).difference(self.words))

@@ -95,8 +95,7 @@ def test_tokenizer_matches_the_published_one():
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
-    texts = ["", " a  b   c\n\n d\t e \n f", "it's <|endoftext|>", "a\0b c", " \n ", "x\n y\n\n  z", "日本 🙂 é"]
+    texts = ["", " a  b   c\n\n d\t e \n f", "it's <|endoftext|>", "a <|endoftext|> b<|endoftext|>", "a\0b c", " \n ", "x\n y\n\n  z", "日本 🙂 é"]
     for text, ids in zip(texts, WordCachedTokenizer(default_ranks()).encode_batch(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
 
