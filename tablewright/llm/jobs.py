@@ -18,6 +18,7 @@ from tablewright.llm import (
     near_duplicates,
     quality_rules,
     source_mixing,
+    token_alignment,
     toxicity,
     url_filters,
 )
@@ -110,3 +111,10 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how much these share."""
     return fingerprints.fingerprint_edits(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document, with a digest of the groups."""
+    aligned = token_alignment.align_texts(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.add_agreement(aligned.withColumn("groups_sha256", digest).drop("groups"))
