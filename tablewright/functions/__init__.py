@@ -17,6 +17,7 @@ from tablewright.functions.numbers import (
 )
 from tablewright.functions.text import (
     contains_ignore_case,
+    plain_spelling,
     split_chained,
     split_first,
     split_from_right,
@@ -34,6 +35,7 @@ __all__ = [
     "is_whole_number_text",
     "money",
     "money_sum",
+    "plain_spelling",
     "round_whole",
     "safe_ratio",
     "share_to_count",

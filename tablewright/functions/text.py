@@ -32,6 +32,12 @@ def contains_ignore_case(c: str | Column, needle: str) -> Column:
     return F.lower(_col(c)).contains(needle.lower())
 
 
+def plain_spelling(c: str | Column) -> Column:
+    """Text with A-Z in lower case, runs of spaces made one, and no outer spaces."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.trim(F.regexp_replace(F.translate(_col(c), capitals, capitals.lower()), " +", " "))
+
+
 def _parts(parts: list[Column], trim: bool) -> list[Column]:
     return [F.trim(p) for p in parts] if trim else parts
 

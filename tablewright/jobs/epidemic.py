@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import combined_panel, epidemic, epidemic_trends, epidemic_views, panel_checks
+from tablewright.plans import (
+    combined_panel,
+    epidemic,
+    epidemic_trends,
+    epidemic_views,
+    epidemic_waves as waves,
+    panel_checks,
+)
 from tablewright.session import output_path
 from tablewright.sources.ingest import load_export
 from tablewright.sources.schemas import DEATH_PANEL, VACCINATION_PANEL
@@ -204,3 +211,11 @@ def permanent_epidemic_views(spark: SparkSession, data_dir: str, needle: str = "
     return epidemic_views.create_permanent_views(
         spark, table_path(data_dir, "death_panel"), table_path(data_dir, "vaccination_panel"), needle
     )
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str, threshold: float = 50) -> DataFrame:
+    return waves.epidemic_waves(_deaths(spark, data_dir), threshold)
+
+
+def death_lag_by_country(spark: SparkSession, data_dir: str, max_lag: int = 42) -> DataFrame:
+    return waves.death_lag_by_country(_deaths(spark, data_dir), max_lag)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import housing
+from tablewright.plans import housing, property_market
 from tablewright.session import output_path
 from tablewright.sources.ingest import load_export
 from tablewright.sources.schemas import PROPERTY_SALES
@@ -113,3 +113,19 @@ def parcel_resale_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_use_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.land_use_price_summary(housing.clean_rows(_sales(spark, data_dir)))
+
+
+def link_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return property_market.link_property_records(_sales(spark, data_dir))
+
+
+def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return property_market.repeat_sales_price_index(_sales(spark, data_dir))
+
+
+def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return property_market.assessment_ratio_study(housing.clean_rows(_sales(spark, data_dir)))
+
+
+def suggest_address_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return property_market.suggest_address_corrections(_sales(spark, data_dir))

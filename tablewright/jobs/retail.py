@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans import retail, retail_market
+from tablewright.plans import product_sales, retail, retail_market
 from tablewright.session import output_path
 from tablewright.sources.ingest import ingest_csv, load_export
 from tablewright.sources.schemas import RETAIL_LINES
@@ -211,3 +211,15 @@ def sales_value_report(
         rows = stored.filter(F.col("level") == level).drop("level")
         export_report(rows, f"{out_dir}/{level}", single_file=level != "customer")
     return stored
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_sales.products_bought_together(_lines(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_sales.product_price_history(_lines(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_sales.revenue_forecast(_lines(spark, data_dir))

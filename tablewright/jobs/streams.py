@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans.retail import DEFAULT_YEAR, HOME_MARKET
 from tablewright.session import output_path
 from tablewright.sources.tables import table_path
-from tablewright.streaming import panels, retail, sales
+from tablewright.streaming import panels, retail, sales, visits
 
 
 def _landing(data_dir: str, table: str) -> str:
@@ -63,3 +63,10 @@ def stream_country_demand(spark: SparkSession, data_dir: str, exclude: str = HOM
     return retail.country_demand_stream(
         spark, _landing(data_dir, "retail_lines"), f"{state}/table", checkpoint, exclude
     )
+
+
+def stream_customer_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    state, checkpoint = _places(spark, f"stream_customer_visits_{gap_minutes}", data_dir, "retail_lines")
+    return visits.customer_visits_stream(
+        spark, _landing(data_dir, "retail_lines"), state, checkpoint, gap_minutes
+    )

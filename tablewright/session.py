@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # aggregations from runtime sizes (broadcast only what proves small, split
@@ -74,6 +74,15 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Later steps that use it several times, or lose an executor, don't repeat its work.
+    """
+    shared_dir(df.sparkSession)  # makes sure that a checkpoint folder is set
+    return df.checkpoint()
+
+
 # Bumped whenever the layout of stored job state changes, so a new version
 # never resumes from a checkpoint written by an older one.
 STATE_LAYOUT = "v2"
