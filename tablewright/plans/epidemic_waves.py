@@ -7,18 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
 from tablewright.functions.numbers import safe_ratio, whole_number
 from tablewright.plans.epidemic import countries
 
-BY_DAY = Window.partitionBy("location").orderBy("day")
 # Correlations closer than this count as equal.
 EQUAL_CORRELATION = 1e-9
 
 
+def by_day() -> WindowSpec:
+    return Window.partitionBy("location").orderBy("day")
+
+
 def daily_series(deaths: DataFrame, measures: Mapping[str, str | Column]) -> DataFrame:
     """One row per country and calendar day, from its first row to its last, by (location, day).
 
@@ -28,7 +31,7 @@ def daily_series(deaths: DataFrame, measures: Mapping[str, str | Column]) -> Dat
     days = countries(deaths).groupBy("location", calendar_date("date").alias("day")).agg(
         *[F.max(measure).alias(name) for name, measure in measures.items()]
     )
-    until = F.coalesce(F.date_sub(F.lead("day").over(BY_DAY), 1), "day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), "day")
     filled = days.withColumn("__until", until).withColumn("__day", F.explode(F.sequence("day", "__until")))
     known = F.col("__day") == F.col("day")
     return filled.select(
@@ -46,13 +49,13 @@ def epidemic_waves(deaths: DataFrame, threshold: float = 50) -> DataFrame:
     series = daily_series(
         deaths, {"population": "population", "cases": "new_cases", "deaths": whole_number("new_deaths")}
     )
-    week = F.sum(F.coalesce("cases", F.lit(0.0))).over(BY_DAY.rowsBetween(-6, 0))
+    week = F.sum(F.coalesce("cases", F.lit(0.0))).over(by_day().rowsBetween(-6, 0))
     people = F.max("population").over(Window.partitionBy("location"))
     days = series.withColumns({"week": week, "people": people})
     high = F.coalesce((F.col("people") > 0) & (F.col("week") * 100_000 >= threshold * F.col("people")), F.lit(False))
     days = days.withColumn("high", high)
-    begins = F.col("high") & ~F.coalesce(F.lag("high").over(BY_DAY), F.lit(False))
-    waves = days.withColumn("begins", begins.cast("int")).withColumn("wave", F.sum("begins").over(BY_DAY).cast("int"))
+    begins = F.col("high") & ~F.coalesce(F.lag("high").over(by_day()), F.lit(False))
+    waves = days.withColumn("begins", begins.cast("int")).withColumn("wave", F.sum("begins").over(by_day()).cast("int"))
     peak = F.min(F.struct((-F.col("week")).alias("minus_week"), "day"))
     return (
         waves.filter("high")
@@ -87,7 +90,7 @@ def death_lag_by_country(deaths: DataFrame, max_lag: int = 42) -> DataFrame:
     ``max_lag`` days inside its series, and one aggregation judges all lags.
     """
     series = daily_series(deaths, {"cases": "new_cases", "deaths": whole_number("new_deaths")})
-    following = F.collect_list(F.struct("deaths")).over(BY_DAY.rowsBetween(0, max_lag))
+    following = F.collect_list(F.struct("deaths")).over(by_day().rowsBetween(0, max_lag))
     pairs = (
         series.withColumn("following", following)
         .filter("cases IS NOT NULL")
@@ -96,8 +99,10 @@ def death_lag_by_country(deaths: DataFrame, max_lag: int = 42) -> DataFrame:
         .filter("deaths IS NOT NULL")
     )
     varies = (F.min("cases") < F.max("cases")) & (F.min("deaths") < F.max("deaths"))
+    # corr() fails on constant values under ANSI rules.
+    spread = F.stddev_pop("cases") * F.stddev_pop("deaths")
     lags = pairs.groupBy("location", "lag_days").agg(
-        F.when(varies, F.corr("cases", "deaths")).alias("correlation"),
+        F.when(varies, F.try_divide(F.covar_pop("cases", "deaths"), spread)).alias("correlation"),
         F.count("*").alias("days"),
         safe_ratio(F.sum("deaths"), F.sum("cases"), 100).alias("lagged_fatality"),
     )
