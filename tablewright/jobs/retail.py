@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import money_sum
 from tablewright.plans import product_sales, retail, retail_market
 from tablewright.session import output_path
 from tablewright.sources.ingest import ingest_csv, load_export
@@ -120,7 +121,7 @@ def invalid_lines_by_country(spark: SparkSession, data_dir: str, quarantine: str
     return stored.groupBy("Country", "reason").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("Quantity").alias("quantity"),
-        F.sum(F.col("UnitPrice").cast("decimal(18,6)")).cast("double").alias("price_sum"),
+        money_sum("UnitPrice").alias("price_sum"),
     )
 
 

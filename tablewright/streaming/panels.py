@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tablewright.plans import epidemic
 from tablewright.sources.schemas import DEATH_PANEL, VACCINATION_PANEL
+from tablewright.sources.sinks import write_snapshot
 from tablewright.streaming.runner import (
     init_store,
     read_landing,
@@ -110,10 +111,10 @@ def running_vaccinations_stream(
 
     Both landing streams are tagged and unioned into one query.  Each micro-batch
     only appends its rows to the store (one partition per batch, rewritten
-    identically on replay), so what is written grows with the input alone.  The
-    totals are computed from the store when they are read.  A late row therefore
-    revises every later day of its location, and the table always equals the
-    batch running-vaccinations result over the rows received.
+    identically on replay).  Once the stream has caught up, the totals are computed
+    from the store and written to the result table, one write however many batches
+    there were.  A late row therefore revises every later day of its location, and
+    the table equals the batch running-vaccinations result over the rows received.
     """
     deaths = _tag_deaths(read_landing(spark, death_landing, DEATH_PANEL, death_pattern, files_per_batch))
     vaccs = _tag_vaccinations(
@@ -126,7 +127,7 @@ def running_vaccinations_stream(
 
     init_store(spark, f"{state}/raw", TAGGED_SCHEMA)
     run_until_caught_up(tagged.writeStream.foreachBatch(store), checkpoint)
-    return current_running_vaccinations(spark, state)
+    return write_snapshot(current_running_vaccinations(spark, state), f"{state}/table")
 
 
 # Once every file has landed, the de-duplicated table holds each distinct row once.

@@ -66,7 +66,8 @@ def dedupe_sales_stream(
     NULL) holds each group's kept row in state; in update mode every batch
     emits only the groups it changed, and those rows are written as the
     batch's change slice.  A later-arriving smaller id replaces the kept row;
-    nothing is dropped for being late.
+    nothing is dropped for being late.  Once the stream has caught up, the kept
+    rows are written to the result table.
     """
     stream = read_landing(spark, landing, PROPERTY_SALES, pattern, files_per_batch)
     kept = _kept_rows(_smallest_id_per_sale(stream))
@@ -76,7 +77,7 @@ def dedupe_sales_stream(
 
     init_store(spark, f"{state}/changes", PROPERTY_SALES)
     run_until_caught_up(kept.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
-    return current_deduped_sales(spark, state)
+    return write_snapshot(current_deduped_sales(spark, state), f"{state}/table")
 
 
 def _clean_schema() -> T.StructType:

@@ -80,3 +80,11 @@ def test_country_forecasts_add_up_to_the_joint_one(spark, odd):
     joint = product_sales.revenue_forecast(lines.withColumn("Country", F.lit("all"))).drop("Country")
     expected = {r[0]: r[1:] for r in rows(joint)}
     assert {r[0]: pytest.approx(r[1:]) for r in rows(months)} == expected
+
+
+def test_large_amounts_of_invalid_lines_are_added_up(spark, scratch):
+    lines = [line("B", 0, -1e12), line("B", 1, -0.25), line("B", 1, 3.0)]
+    spark.createDataFrame(lines, RETAIL_LINES).write.parquet(f"{scratch}/retail_lines.parquet")
+    found = jobs.invalid_lines_by_country(spark, scratch, f"{scratch}/set_aside")
+    assert rows(found) == [("France", "negative price", 2, 2, -1e12)]
+    assert found.first().price_sum == -1_000_000_000_000.25

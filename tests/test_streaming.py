@@ -50,8 +50,9 @@ def test_running_vaccinations_revise_later_days(spark, odd, scratch):
     expected = epidemic.running_vaccinations(deaths, vaccs, ordered=False)
     assert same(out, expected)
     assert same(panels.running_vaccinations_stream(*args), expected)
-    # What is stored grows with the input, not with the number of batches.
-    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/state").count() == deaths.count() + vaccs.count()
+    # The rows kept grow with the input, not with the number of batches, and any session can read the result.
+    assert spark.read.parquet(f"{scratch}/state/raw").count() == deaths.count() + vaccs.count()
+    assert same(spark.newSession().read.parquet(f"{scratch}/state/table"), expected)
 
 
 def test_dedupe_sales_replaces_a_kept_row_with_a_smaller_late_id(spark, odd, scratch):
