@@ -73,10 +73,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     ``held_out`` marks the third that nothing was learnt from.
     """
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    documents = documents.withColumn("held_out", crc32_remainder("doc_id", 3) == 1)
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
-    learnt = documents.filter(~F.col("held_out")).join(labels, "doc_id")
-    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(learnt))
+    held_out = crc32_remainder("doc_id", 3) == 1
+    labels = table(spark, data_dir, "labels").filter(~held_out)
+    model = toxicity.train_toxicity_model(documents, labels)
+    scored = toxicity.score_toxicity(documents.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
 
 

@@ -224,23 +224,26 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     label: str = "toxic",
     key: str = "doc_id",
     texts_per_label: int = 1500,
 ) -> ToxicityModel:
-    """Fit the model to the ``texts_per_label`` texts with the lowest key hash for either label.
+    """Fit the model to the ``texts_per_label`` labelled texts with the lowest key hash for either label.
 
-    Rows without a text or a label are ignored. How common toxic texts are is
-    counted over all labelled rows. Without texts of both labels, every text
-    scores close to 0.
+    The sample is drawn from ``labels`` alone, and one pass over ``documents`` then picks
+    its texts, so no text is shuffled. Labels that are null count for nothing, and neither
+    do sampled texts that are null or missing. How common toxic texts are is counted over
+    all labels. Without texts of both labels, every text scores close to 0.
     """
-    labelled = labelled.dropna(subset=[label, text])
-    counts = {row[label]: row["count"] for row in labelled.groupBy(label).count().collect()}
-    chosen = hash_sample(labelled.select(key, label), label, texts_per_label, key)
-    texts = labelled.join(F.broadcast(chosen.select(key).distinct()), key).select(label, text, key)
-    rows = texts.dropDuplicates([text]).orderBy(F.xxhash64(key), key).collect()
+    labels = labels.select(key, label).dropna()
+    counts = {row[label]: row["count"] for row in labels.groupBy(label).count().collect()}
+    chosen = hash_sample(labels, label, texts_per_label, key).dropDuplicates([key])
+    texts = documents.select(key, text).dropna().join(F.broadcast(chosen), key)
+    found = texts.select(label, text, key).dropDuplicates([text])
+    rows = found.orderBy(F.xxhash64(key), key).collect()
     toxic = [row[text] for row in rows if row[label] == 1]
     ordinary = [row[text] for row in rows if row[label] == 0]
     share = counts.get(1, 0) / max(1, counts.get(1, 0) + counts.get(0, 0))

@@ -200,12 +200,12 @@ def test_toxic_words_raise_the_score(spark, docs):
                 words.insert(7 * k + i % 9, mark)
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train_toxicity_model(texts.filter("doc_id < 300"))
+    model = toxicity.train_toxicity_model(texts, texts.filter("doc_id < 300"))
     scored = toxicity.score_toxicity(texts.filter("doc_id >= 300"), model)
     assert scored.filter("predicted != toxic").count() <= 2
     odd = toxicity.score_toxicity(docs, model).collect()
     assert len(odd) == 10 and all(0 <= row["score"] <= 1 for row in odd)
-    none = toxicity.train_toxicity_model(empty(texts))
+    none = toxicity.train_toxicity_model(texts, empty(texts))
     assert toxicity.score_toxicity(docs, none).filter("predicted = 1").count() == 0
 
 
