@@ -180,9 +180,8 @@ def word_spread(texts: list[str]) -> Counter:
     return Counter({word: min(n, following[word]) for word, n in holding.items()})
 
 
-def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
-    """Build dictionaries from every other text and calibrate on the rest."""
-    learn_toxic, learn_ordinary = toxic[::2], ordinary[::2]
+def build_dictionaries(learn_toxic: list[str], learn_ordinary: list[str]) -> ToxicityModel:
+    """Dictionaries of both kinds of text, not calibrated yet."""
     in_toxic, in_ordinary = stem_spread(learn_toxic), stem_spread(learn_ordinary)
     share = len(learn_toxic) / max(1, len(learn_toxic) + len(learn_ordinary))
     # With so many stems tried, less evidence would come up by chance.
@@ -205,14 +204,27 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
     base = b" ".join(sorted(ends) + common)
     # A dictionary needs at least eight bytes.
     filler = b" " * 8
-    model = ToxicityModel(
+    return ToxicityModel(
         filler + base + context, filler + base + b" " + b" ".join(chosen) + context, context
     )
-    rest = [(t, 1) for t in toxic[1::2]] + [(t, 0) for t in ordinary[1::2]]
-    if not toxic[1::2] or not ordinary[1::2]:
+
+
+def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
+    """Build dictionaries from all texts.
+
+    What their savings say about a text is calibrated with dictionaries of either half of
+    the texts, each on the half that it hasn't seen.
+    """
+    model = build_dictionaries(toxic, ordinary)
+    if len(toxic) < 2 or len(ordinary) < 2:
         return model
-    savings = [model.text_savings(text) for text, _ in rest]
-    y = np.array([label for _, label in rest], float)
+    savings, labels = [], []
+    for seen, unseen in ((0, 1), (1, 0)):
+        half = build_dictionaries(toxic[seen::2], ordinary[seen::2])
+        for label, texts in ((1, toxic[unseen::2]), (0, ordinary[unseen::2])):
+            savings += map(half.text_savings, texts)
+            labels += [label] * len(texts)
+    y = np.array(labels, float)
     share = np.where(y == 1, toxic_share / y.sum(), (1 - toxic_share) / (1 - y).sum()) * len(y)
     best = math.inf
     for least in range(2, 9):
@@ -242,8 +254,8 @@ def train_toxicity_model(
     counts = {row[label]: row["count"] for row in labels.groupBy(label).count().collect()}
     chosen = hash_sample(labels, label, texts_per_label, key).dropDuplicates([key])
     texts = documents.select(key, text).dropna().join(F.broadcast(chosen), key)
-    found = texts.select(label, text, key).dropDuplicates([text])
-    rows = found.orderBy(F.xxhash64(key), key).collect()
+    found = texts.groupBy(text).agg(F.min(F.struct(F.xxhash64(key), key, label)).alias("first"))
+    rows = found.select(text, "first.*").orderBy(F.xxhash64(key), key).collect()
     toxic = [row[text] for row in rows if row[label] == 1]
     ordinary = [row[text] for row in rows if row[label] == 0]
     share = counts.get(1, 0) / max(1, counts.get(1, 0) + counts.get(0, 0))
