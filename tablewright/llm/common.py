@@ -44,6 +44,16 @@ def join_hot_keys(
     return left.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def set_aside(documents: DataFrame, used: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Rename the columns that an operator doesn't use, so that none clashes with its own.
+
+    Also returns the names that give them back with ``withColumnsRenamed``.
+    """
+    others = [c for c in documents.columns if c not in used]
+    names = {f"_aside{i}": c for i, c in enumerate(others)}
+    return documents.withColumnsRenamed(dict(zip(others, names))), names
+
+
 def crc32_remainder(column: str, modulus: int) -> Column:
     """crc32 of a column's text form, modulo ``modulus``: a fixed fold of the rows."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))

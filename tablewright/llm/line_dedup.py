@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import cut_lineage, join_hot_keys
+from tablewright.llm.common import cut_lineage, join_hot_keys, set_aside
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -70,9 +70,14 @@ def line_ids(text: str) -> dict[str, Column]:
     }
 
 
+def identity(text: str, key: str) -> Column:
+    """Tells documents apart: rows with one key but different texts are different ones."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+
+
 def repeated_spans(documents: DataFrame, text: str, key: str, min_words: int) -> DataFrame:
     """``first`` and ``last`` line of every run that an earlier copy makes superfluous."""
-    lines = documents.select(F.col(key).alias("doc"), text).filter(F.col(text).isNotNull())
+    lines = documents.select(identity(text, key).alias("doc"), text).filter(F.col(text).isNotNull())
     for name, column in line_ids(text).items():
         lines = lines.withColumn(name, column)
     lines = cut_lineage(lines.select("doc", "numbers", "ids", "words"))  # texts are read once
@@ -138,19 +143,20 @@ def delete_repeated_lines(
     and go only inside a deleted run. Returns all rows with the new text and
     ``deleted_spans``, the first and last numbers (from 0) of the deleted lines, null
     if none were. Null texts stay null. Rows that repeat a key and a text are
-    one document and are treated alike; a null key counts as the lowest. A column
-    named ``deleted_spans`` is replaced.
+    one document and are treated alike; rows that repeat only a key are documents of
+    their own, in an order that reruns keep. A null key counts as the lowest, and no rows
+    give none. A column named ``deleted_spans`` is replaced.
     """
-    documents = documents.drop("deleted_spans")
+    documents, names = set_aside(documents.drop("deleted_spans"), (text, key))
     spans = repeated_spans(documents, text, key, min_words).groupBy("doc").agg(
         F.collect_set(F.struct("first", "last")).alias("_spans")
     )
     spans = cut_lineage(spans.select("doc", merged("_spans").alias("deleted_spans")))
-    rows = documents.join(spans, documents[key].eqNullSafe(spans["doc"]), "left")
+    rows = documents.withColumn("doc", identity(text, key)).join(spans, "doc", "left")
     left_over = F.expr(
         f"""array_join(filter(split({text}, '\\n', -1),
         (l, i) -> NOT exists(deleted_spans, s -> i BETWEEN s.first AND s.last)), '\\n')"""
     )
     new_text = F.when(F.col("deleted_spans").isNull(), F.col(text)).otherwise(left_over)
     columns = [new_text.alias(c) if c == text else F.col(c) for c in documents.columns]
-    return rows.select(*columns, "deleted_spans")
+    return rows.select(*columns, "deleted_spans").withColumnsRenamed(names)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.llm.common import cut_lineage, join_hot_keys
+from tablewright.llm.common import cut_lineage, join_hot_keys, set_aside
 from tablewright.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -199,7 +199,8 @@ def near_duplicate_groups(
     dropped like the others.
     """
     new = ("n_shingles", "component_id", "kept")
-    others = [c for c in documents.columns if c not in (*new, text)]
+    documents, names = set_aside(documents.drop(*new), (text, key))
+    others = [c for c in documents.columns if c != text]
     sketched = documents.select(*others, sketch(F.col(text)).alias("_s"))
     rows = cut_lineage(sketched.select(*others, "_s.*"))
     # Equal texts, of which there may be very many, are one node.
@@ -246,8 +247,8 @@ def near_duplicate_groups(
         .withColumn("component", F.coalesce("component", "node"))
         .select("node", "component", "key")
     )
-    names = lowest.groupBy("component").agg(F.min("key").alias("component_id"))
-    named = join_hot_keys(lowest, names, "component", salt_by=("node",)).select(
+    lowest_keys = lowest.groupBy("component").agg(F.min("key").alias("component_id"))
+    named = join_hot_keys(lowest, lowest_keys, "component", salt_by=("node",)).select(
         "node", "component_id"
     )
     named = cut_lineage(named)
@@ -256,7 +257,8 @@ def near_duplicate_groups(
     result = with_words.select(*others, "n_shingles", "component_id").unionByName(
         without.select(*others, "n_shingles", "component_id")
     )
-    return result.withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
+    kept = F.col(key).eqNullSafe(F.col("component_id"))
+    return result.withColumn("kept", kept).withColumnsRenamed(names)
 
 
 def open_nodes(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import cut_lineage, join_hot_keys
+from tablewright.llm.common import cut_lineage, join_hot_keys, set_aside
 
 SLICES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
@@ -148,8 +148,8 @@ def mix_shares(
     and give nothing. Null sources form one source. Rows with equal ``key`` values
     are drawn together. Reruns and other partitionings give the same mix.
     """
-    clash = ["size", "source_size", "target", "taken", "_source", "_key"]
-    documents = documents.drop(*clash)
+    documents = documents.drop("size", "source_size", "target", "taken")
+    documents, names = set_aside(documents, (text, source, *key))
     sized = cut_lineage(sized_documents(documents, text, source, key, seed).drop(text))
     plan = plan_mix(sized, weights, share, max_repeats)
     last = (
@@ -162,8 +162,9 @@ def mix_shares(
     )
     rows = join_hot_keys(sized, plan, "_source")
     taken = F.col("passes") * F.col("size") + last
-    return rows.select(*[c for c in documents.columns if c != text], "size", "source_size",
-                       "target", taken.cast("long").alias("taken"))
+    others = [c for c in documents.columns if c != text]
+    shares = rows.select(*others, "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return shares.withColumnsRenamed(names)
 
 
 def draw_mix(
@@ -181,6 +182,7 @@ def draw_mix(
     As documents stay whole, a source misses its target by half a document at
     most: the document at which the budget ends is taken if half of it fits.
     """
+    documents, names = set_aside(documents, (text, source, *key))
     sized = sized_documents(documents, text, source, key, seed)
     plan = plan_mix(sized.select("_source", "_key", "size"), weights, share, max_repeats)
     last = (F.col("_key") < F.col("cut_key")) | (
@@ -190,4 +192,4 @@ def draw_mix(
     times = F.col("passes") + F.coalesce(last, F.lit(False)).cast("long")
     rows = join_hot_keys(keyed, plan, "_source", salt_by=("_key",))
     rows = rows.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-    return rows.select(*documents.columns)
+    return rows.select(*documents.columns).withColumnsRenamed(names)
