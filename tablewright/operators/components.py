@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.relational import filter_null, group_sum
 from tablewright.session import cut_lineage
 
 
@@ -58,13 +59,14 @@ def link_records(df: DataFrame, id_col: str, keys: Mapping[str, Column]) -> Data
     )
     links = None
     for name in names:
-        keyed = combined.select(F.col(f"__keys.{name}").alias("__key"), "__first").filter("__key IS NOT NULL")
+        keyed = combined.select(F.col(f"__keys.{name}").alias("__key"), "__first")
+        keyed = filter_null(keyed, "__key", is_null=False)
         lowest = keyed.groupBy("__key").agg(F.min("__first").alias("b"))
         some = keyed.join(lowest, "__key").select(F.col("__first").alias("a"), "b")
         links = some if links is None else links.union(some)
     found = connected_components(links).withColumnRenamed("node", "__first")
     grouped = cut_lineage(combined.join(found, "__first"))
-    sizes = grouped.groupBy("component").agg(F.sum("__n").alias("records"))
+    sizes = group_sum(grouped, ["component"], {"records": "__n"})
     groups = grouped.join(sizes, "component").select("__keys", F.col("component").alias("group_id"), "records")
     unlinked = rows.filter(~linked).select(id_col, F.col(id_col).alias("group_id"), F.lit(1).cast("long").alias("records"))
     return rows.filter(linked).join(groups, "__keys").select(id_col, "group_id", "records").union(unlinked)

@@ -99,6 +99,20 @@ def running_total_over_pairs(
     return daily.select(*group, *[F.sum(e).over(w).alias(n) for n, e in contributions.items()])
 
 
+def repeat_rows(df: DataFrame, times: str, piece_rows: int = 10_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    A row to repeat very often is cut into pieces of at most ``piece_rows`` rows, which
+    are dealt over all tasks before they expand.
+    """
+    others = [c for c in df.columns if c != times]
+    pieces = df.withColumn("__piece", F.explode(F.expr(f"sequence(0L, ({times} - 1) div {piece_rows})")))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pieces.repartition(n, *others, "__piece")
+    size = F.least(F.lit(piece_rows).cast("long"), F.col(times) - F.col("__piece") * piece_rows)
+    return dealt.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*others)
+
+
 def prior_total(running: ColumnLike, value: ColumnLike) -> Column:
     """The total before the current row's value: running total minus value.
 

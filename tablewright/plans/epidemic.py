@@ -17,7 +17,7 @@ Each ``*_SQL`` constant states the same result for DuckDB over tables named
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from tablewright.functions.numbers import (
 )
 from tablewright.functions.text import contains_ignore_case
 from tablewright.operators.relational import sort_spread
-from tablewright.operators.windows import prior_total, running_total_over_pairs
+from tablewright.operators.windows import prior_total, repeat_rows
 from tablewright.sources.sinks import stage_table
 
 # SQL fragments shared by the DuckDB statements below, which state what each query returns.
@@ -99,6 +99,32 @@ def joined_panels(
     return d.join(v, ["location", "date"], "inner")
 
 
+def rolled_panels(
+    deaths: DataFrame,
+    vaccinations: DataFrame,
+    death_cols: list[str],
+    vacc_cols: list[str],
+    totals: dict[str, Column],
+) -> DataFrame:
+    """The rows of :func:`joined_panels` with running ``totals`` per location, by date.
+
+    Rows that share a location-day are copies. Each side keeps one of them with their
+    number, so the join and the ordered window see one row per location-day. A day's
+    pairs are as many as its copies on both sides multiplied; they count in the totals as
+    often, and are spread over all tasks when they are written out at the end.
+    """
+    sides = [
+        rows.groupBy("location", "date").agg(
+            *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias(copies)
+        )
+        for rows, cols, copies in ((countries(deaths), death_cols, "__d"), (vaccinations, vacc_cols, "__v"))
+    ]
+    days = sides[0].join(sides[1], ["location", "date"]).withColumn("__pairs", F.col("__d") * F.col("__v"))
+    by_date = Window.partitionBy("location").orderBy("date")
+    rolled = days.withColumns({name: F.sum(value * F.col("__pairs")).over(by_date) for name, value in totals.items()})
+    return repeat_rows(rolled.drop("__d", "__v"), "__pairs")
+
+
 # --- listings -----------------------------------------------------------------
 
 
@@ -347,16 +373,9 @@ TOTAL_VACCINATIONS_SQL = (
 
 def _rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Joined rows with ``__doses`` and the location's running dose total."""
-    pairs = joined_panels(deaths, vaccinations, ["continent", "population"], ["new_vaccinations"])
-    pairs = pairs.withColumn("__doses", whole_number("new_vaccinations"))
-    totals = running_total_over_pairs(
-        countries(deaths),
-        vaccinations,
-        ["location"],
-        "date",
-        right_measures={"RollingPeopleVaccinated": whole_number("new_vaccinations")},
-    )
-    return pairs.join(totals, ["location", "date"], "inner")
+    totals = {"RollingPeopleVaccinated": whole_number("new_vaccinations")}
+    rolled = rolled_panels(deaths, vaccinations, ["continent", "population"], ["new_vaccinations"], totals)
+    return rolled.withColumn("__doses", whole_number("new_vaccinations"))
 
 
 def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, ordered: bool = True) -> DataFrame:
@@ -615,15 +634,13 @@ FEMALE_STAGE_SCHEMA = T.StructType(
 
 def _staged_smoker_rows(deaths: DataFrame, vaccinations: DataFrame, rate_col: str) -> DataFrame:
     """Joined rows with rounded counts and running cases and deaths per location."""
-    pairs = joined_panels(deaths, vaccinations, ["continent", "population", "new_cases", "new_deaths"], [rate_col])
-    totals = running_total_over_pairs(
-        countries(deaths),
+    rolled = rolled_panels(
+        deaths,
         vaccinations,
-        ["location"],
-        "date",
-        left_measures={"__roll_cases": F.col("new_cases"), "__roll_deaths": whole_number("new_deaths")},
+        ["continent", "population", "new_cases", "new_deaths"],
+        [rate_col],
+        {"__roll_cases": F.col("new_cases"), "__roll_deaths": whole_number("new_deaths")},
     )
-    rolled = pairs.join(totals, ["location", "date"], "inner")
     return rolled.select(
         "continent",
         "location",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
 from tablewright.functions.numbers import money_sum
+from tablewright.operators.relational import distinct_rows, join_on_keys, named_step, project
 from tablewright.plans.retail import valid_sales
 from tablewright.session import cut_lineage
 
@@ -50,15 +51,15 @@ def products_bought_together(r: DataFrame) -> DataFrame:
     ``lift`` how many times more often both meet than if bought independently. Only pairs
     that met are listed.
     """
-    baskets = cut_lineage(valid_sales(r).select("InvoiceNo", "StockCode").distinct())
+    baskets = cut_lineage(distinct_rows(valid_sales(r), "InvoiceNo", "StockCode"))
     all_baskets = baskets.select(F.count_distinct("InvoiceNo")).scalar()
     sold = baskets.groupBy("StockCode").agg(F.count("*").alias("n"))
     met = basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count("*").alias("invoices"))
-    both = met.join(sold.toDF("product_a", "invoices_a"), "product_a").join(
-        sold.toDF("product_b", "invoices_b"), "product_b"
-    )
+    both = join_on_keys(met, named_step(sold, ["product_a", "invoices_a"]), ["product_a"])
+    both = join_on_keys(both, named_step(sold, ["product_b", "invoices_b"]), ["product_b"])
     together, a, b = F.col("invoices"), F.col("invoices_a"), F.col("invoices_b")
-    return both.select(
+    return project(
+        both,
         "product_a",
         "product_b",
         "invoices",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import money_sum
 from tablewright.functions.text import plain_spelling
 from tablewright.operators.components import link_records
+from tablewright.operators.relational import filter_contains, filter_rows, named_step
 from tablewright.operators.windows import median_from_counts, number_in_order
 from tablewright.plans.housing import CLEAN_HOUSING_SQL, clean_rows
 from tablewright.session import cut_lineage
@@ -69,7 +70,7 @@ def repeat_sales_price_index(sales: DataFrame, min_price: float = LEAST_MARKET_P
     """
     if min_price <= 0:
         raise ValueError(f"min_price must be above 0, not {min_price}")
-    priced = sales.filter(F.col("ParcelID").isNotNull() & (F.col("SalePrice") >= min_price)).select(
+    priced = filter_rows(sales, F.col("ParcelID").isNotNull(), F.col("SalePrice") >= min_price).select(
         "ParcelID",
         "SaleDate",
         "UniqueID",
@@ -99,7 +100,7 @@ def assessment_ratio_study(cleaned: DataFrame, min_price: float = LEAST_MARKET_P
     sales never meet in one task.
     """
     keys = ["TaxDistrict", "sale_year"]
-    judged = cleaned.filter((F.col("SalePrice") >= min_price) & (F.col("TotalValue") > 0))
+    judged = filter_rows(cleaned, F.col("SalePrice") >= min_price, F.col("TotalValue") > 0)
     ratio = F.col("TotalValue") / F.col("SalePrice")
     counts = cut_lineage(
         judged.groupBy("TaxDistrict", F.year("Sale_Date").alias("sale_year"), ratio.alias("ratio")).agg(
@@ -108,7 +109,8 @@ def assessment_ratio_study(cleaned: DataFrame, min_price: float = LEAST_MARKET_P
             money_sum("SalePrice").alias("price"),
         )
     )
-    medians = median_from_counts(counts, keys, "ratio", "n", "median_ratio").toDF("__district", "__year", "median_ratio")
+    medians = median_from_counts(counts, keys, "ratio", "n")
+    medians = named_step(medians, ["__district", "__year", "median_ratio"])
     same = F.col("TaxDistrict").eqNullSafe(F.col("__district")) & F.col("sale_year").eqNullSafe(F.col("__year"))
     distance = F.abs(F.col("ratio") - F.col("median_ratio"))
     sizes = counts.join(medians, same).groupBy(*keys, "median_ratio").agg(
@@ -180,7 +182,9 @@ def suggest_address_corrections(sales: DataFrame, times: int = 5) -> DataFrame:
     comma = F.instr(address, ",")
     street = F.trim(F.regexp_replace(F.substring(address, F.lit(1), comma - 1), "^[0-9]+", ""))
     city = F.trim(F.substring(address, comma + 1, F.length(address)))
-    placed = sales.filter(F.contains("PropertyAddress", F.lit(","))).select(city.alias("city"), street.alias("street"))
+    placed = filter_contains(sales, "PropertyAddress", ",", ignore_case=False).select(
+        city.alias("city"), street.alias("street")
+    )
     streets = placed.filter("city != '' AND street != ''").groupBy("city", "street").agg(F.count("*").alias("sales"))
     forms = cut_lineage(streets).select(
         "city",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.numbers import money
+from tablewright.operators.relational import add_columns
 from tablewright.plans.retail import revenue, valid_sales
 from tablewright.session import cut_lineage
 from tablewright.sources.schemas import RETAIL_LINES
@@ -92,7 +93,7 @@ def merge_lines(state: str, gap_minutes: int):
             "CustomerID", F.col("visit_start").alias("first"), F.col("visit_end").alias("last")
         ).distinct()
         new_spans = new.groupBy("CustomerID", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        spans = old_spans.withColumn("slot", F.lit(None).cast("timestamp_ntz")).unionByName(new_spans)
+        spans = add_columns(old_spans, {"slot": "timestamp_ntz"}).unionByName(new_spans)
         has_new = F.count("slot").over(Window.partitionBy("CustomerID", "visit")) > 0
         changed = join_spans(spans, gap_minutes).withColumn("changed", has_new).filter("changed")
         changed = cut_lineage(changed.select("CustomerID", "slot", "first", "visit_start", "visit_end"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs import epidemic as jobs
 from tablewright.plans import combined_panel, epidemic, epidemic_trends, epidemic_views, panel_checks
 from tablewright.plans.panel_checks import UnparsableNumbers
+from tablewright.sources.tables import scan_table
 from tests.sqlcheck import assert_same_rows, rows
 
 CASES = {
@@ -192,3 +193,14 @@ def test_first_vaccination_day_reads_coverage_as_of_the_target(spark):
     assert row.coverage_30 == 3.0
     # Days 92 and 182 lie after the last joined day.
     assert row.coverage_90 is None and row.coverage_180 is None
+
+
+@pytest.mark.parametrize("name", ["vaccination_coverage", "female_smoker_rates"])
+def test_copies_of_one_day_are_spread_over_tasks(spark, odd, name):
+    deaths, vaccinations = (scan_table(spark, odd, t) for t in ("death_panel", "vaccination_panel"))
+    day = deaths.join(vaccinations.select("location", "date"), ["location", "date"]).filter("continent IS NOT NULL")
+    copies = day.select(*deaths.columns).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    result = getattr(epidemic, name)(deaths.union(copies.drop("copy")), vaccinations)
+    tasks = [r["count"] for r in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) > 200_000
+    assert max(tasks) < sum(tasks) / 2
