@@ -85,7 +85,7 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [
             np.full(len(at), half, np.int32), ngrams[at], words[at],
             np.add.reduceat(target, at, dtype=np.int64), np.diff(np.r_[at, len(ngrams)]),
-        ]
+        ]
         names = ["half", "ngram", "word", "in_target", "in_corpus"]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
@@ -149,7 +149,7 @@ class Models:
         chances = self.words.select(
             "half", "word", self.is_common(COMMON_WORDS).alias("_common"),
             self.chance("in_target").alias("_target"), self.chance("in_corpus").alias("_corpus"),
-        )
+        )
         common, rare = F.broadcast(chances.filter("_common")), chances.filter("NOT _common")
         on = ["half", "word"]
         joined = pairs.join(common, on).unionByName(
@@ -208,7 +208,7 @@ def score_texts(documents: DataFrame, models: Models, text: str = "text") -> Dat
     frequent = models.pairs.filter(models.is_common(COMMON_NGRAMS))
     common = (
         word_terms.filter("common").drop("common").unionByName(models.pair_terms(frequent))
-    ).toArrow().sort_by("ngram")
+    ).toArrow().sort_by("ngram")
     # A last row that adds nothing keeps the table from being empty.
     ngrams = np.r_[common["ngram"].to_numpy(), np.iinfo(np.int64).max]
     terms = np.c_[np.r_[common["target"].to_numpy(), 0.0], np.r_[common["corpus"].to_numpy(), 0.0]]
@@ -247,7 +247,7 @@ def score_texts(documents: DataFrame, models: Models, text: str = "text") -> Dat
 
     rest = word_terms.filter("NOT common").drop("common").unionByName(
         models.pair_terms(models.pairs.filter(~models.is_common(COMMON_NGRAMS)))
-    )
+    )
     rows = documents.filter(F.length(text) > 0).select(text, F.xxhash64(text))
     # Copies of a text add up to as many times its sum, so the number of copies is divided out.
     copies = rows.groupBy(F.col(rows.columns[1]).alias("_hash")).agg(F.count("*").alias("_copies"))

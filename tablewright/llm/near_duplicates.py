@@ -147,7 +147,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     lead = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     rows = join_hot_keys(pairs.join(own, "b"), lead, "a", salt_by=("b",), salts=8)
     shared = rows.select("a", "b", shared_shingles("_a", "_b").alias("shared"),
-                         F.octet_length("_a").alias("_na"), F.octet_length("_b").alias("_nb"))
+                         F.octet_length("_a").alias("_na"), F.octet_length("_b").alias("_nb"))
     return shared.select(
         "a", "b", "shared", ((F.col("_na") + F.col("_nb")) / 8 - F.col("shared")).alias("either")
     )
@@ -206,7 +206,7 @@ def near_duplicate_groups(
     # Equal texts, of which there may be very many, are one node.
     nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct(F.col(key).alias("key"), F.col("n_shingles").alias("n"),
-                       F.col("buckets").alias("buckets"))).alias("_m")
+                       F.col("buckets").alias("buckets"))).alias("_m")
     )
     nodes = cut_lineage(nodes.select("node", "_m.*"))
     members = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
@@ -300,7 +300,7 @@ def open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.join(nodes, "node").select(
         "node", "group", (F.octet_length("shingles") / 8).cast("long").alias("n"),
         F.explode(as_numbers("shingles")).alias("shingle"),
-    )
+    )
     common = shingles.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
     repeated = join_hot_keys(shingles, common, "shingle", salt_by=("node",), salts=8)
     in_set = Window.partitionBy("node")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letters", "n_capitals",
-)
+)
 MEASURES_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])
 
 WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)

@@ -64,7 +64,7 @@ class ToxicityModel:
     def __reduce__(self):
         return ToxicityModel, (
             self.ordinary, self.toxic, self.context, self.least_saving, self.weights
-        )
+        )
 
     def text_savings(self, text: str) -> list[int]:
         """For each word, the bytes that the toxic dictionary saves over the ordinary one."""

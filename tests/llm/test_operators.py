@@ -70,7 +70,7 @@ def brute_quality(text):
     return (
         len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
         len(lines) - len(set(lines)), len(again),
-    )
+    )
 
 
 @pytest.mark.parametrize(
@@ -228,7 +228,7 @@ def test_toxic_stems_of_a_rare_language_are_found():
 
 def test_url_rules_match_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"),
-             ("a.example.net", "/", "allow"), (None, "/", "block")]
+             ("a.example.net", "/", "allow"), (None, "/", "block")]
     hosts = ["net", "example.net", "a.example.net", "b.a.example.net", "exam-ple.net", "xnet", "EXAMPLE.net"]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/", "/en/xy?q=/", "/de/#a", "?x")]
     urls += [None, "", "no scheme", "http://", *["http://a.example.net/en/"] * 50]
@@ -240,7 +240,7 @@ def test_url_rules_match_brute_force(spark):
         m = re.search(r"://([^/?#]*)([^?#]*)", url or "")
         host, path = (m[1].lower(), m[2]) if m else ("", "")
         fits = [(len(h + p), h + p, v) for h, p, v in rules[:4]
-                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
         wanted = max(fits)[1:] if fits else (None, "allow")
         assert (found[i]["host"], found[i]["path"], found[i]["rule"], found[i]["verdict"]) == (host, path, *wanted)
     assert url_filters.judge_urls(pages.filter("false"), table).count() == 0
