@@ -118,8 +118,11 @@ def sketch(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.BinaryType())
-def shingles_of(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(text.as_py()).tobytes() for text in texts], pa.binary())
+def shingles_of(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+    """The shingles of each text if its set is the given node, else null."""
+    sets = map(shingle_set, texts.to_pylist())
+    named = [s.tobytes() if name_of(s) == n else None for s, n in zip(sets, nodes.to_pylist())]
+    return pa.array(named, pa.binary())
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -127,11 +130,6 @@ def as_numbers(sets: pa.Array) -> pa.Array:
     return pa.array([np.frombuffer(s.as_py(), np.int64) for s in sets], pa.list_(pa.int64()))
 
 
-@F.arrow_udf(T.LongType())
-def set_name(sets: pa.Array) -> pa.Array:
-    return pa.array([xxhash.xxh3_64_intdigest(s.as_py()) - (1 << 63) for s in sets], pa.int64())
-
-
 @F.arrow_udf(T.LongType())
 def shared_shingles(sets: pa.Array, others: pa.Array) -> pa.Array:
     counts = []
@@ -226,9 +224,9 @@ def near_duplicate_groups(
     sets = (
         documents.select(key, text)
         .join(wanted, documents[key].eqNullSafe(wanted[key]))
-        .select("node", shingles_of(text).alias("shingles"))
-        .filter(set_name("shingles") == F.col("node"))
-        .dropDuplicates(["node"])
+        .select("node", shingles_of(text, "node").alias("shingles"))
+        .groupBy("node")
+        .agg(F.max("shingles").alias("shingles"))  # rows may share a key but not a text
     )
     sets = cut_lineage(sets)
     compared = cut_lineage(compare(led, sets))
