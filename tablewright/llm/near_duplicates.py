@@ -8,7 +8,8 @@ are buckets, and documents that share a bucket may be alike.
 A bucket may hold thousands of copies, so its pairs aren't all compared. All its
 members are compared with one leader. Distances between sets obey the triangle
 inequality, so what is known about the leader settles nearly all other pairs. The
-sets it leaves open are matched by their rarest shingles, which misses no link.
+sets it leaves open are matched by their rarest shingles, which misses no link, and
+compared in blocks.
 """
 
 from __future__ import annotations
@@ -151,36 +152,33 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def compare_in_cells(pairs: DataFrame, sets: DataFrame, sets_in_cell: int = 2000) -> DataFrame:
-    """Like ``compare``, for sets with many partners each.
+def links_in_cell(cell: pa.Table, percent: int) -> pa.Table:
+    """Pairs of groups that a link joins, among the sets of one or two blocks.
 
-    Sets are dealt into blocks by their names, and a pair belongs to the cell of its
-    two blocks. So a set crosses the network once for each block it has partners
-    in, not once for each pair.
+    Sets of two blocks are compared across them, sets of one block with each other.
     """
-    blocks = max(8, -(-sets.count() // sets_in_cell))
-    pairs = cut_lineage(pairs)
-    pairs = pairs.withColumn(
-        "cell", F.struct(*[F.pmod(F.xxhash64(c), F.lit(blocks)).alias(c) for c in ("a", "b")])
-    ).withColumn("cell", F.col("cell.a") * blocks + F.col("cell.b"))
-    wanted = pairs.select(
-        F.col("cell").alias("home"), F.explode(F.array("a", "b")).alias("node")
-    ).distinct()
-    placed = wanted.join(sets.select("node", "shingles"), "node")
-
-    def compare_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        names = sets["node"].to_pylist()
-        found = {n: np.frombuffer(s.as_py(), np.uint64) for n, s in zip(names, sets["shingles"])}
-        shared, either = [], []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            n = len(np.intersect1d(found[a], found[b], assume_unique=True))
-            shared.append(n)
-            either.append(float(len(found[a]) + len(found[b]) - n))
-        counts = [pa.array(shared, pa.int64()), pa.array(either, pa.float64())]
-        return pa.table([pairs["a"], pairs["b"], *counts], ["a", "b", "shared", "either"])
-
-    together = pairs.groupBy("cell").cogroup(placed.groupBy("home"))
-    return together.applyInArrow(compare_cell, "a long, b long, shared long, either double")
+    cell = cell.sort_by("block")
+    blocks, groups = cell["block"].to_numpy(), cell["group"].to_numpy()
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in cell["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)]
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marked = np.zeros(codes.max() + 1, np.uint8)
+    second = int(np.searchsorted(blocks, blocks[0], "right"))
+    across = second < len(sets)
+    found = set()
+    for k in range(second if across else len(sets) - 1):
+        others = second if across else k + 1
+        own = codes[starts[k] : starts[k + 1]]
+        marked[own] = 1
+        hits = marked[codes[starts[others] :]]
+        shared = np.add.reduceat(hits, starts[others:-1] - starts[others], dtype=np.int64)
+        marked[own] = 0
+        linked = 100 * shared >= percent * (sizes[k] + sizes[others:] - shared)
+        for group in np.unique(groups[others:][linked & (groups[others:] != groups[k])]):
+            found.add((int(groups[k]), int(group)))
+    a, b = zip(*sorted(found)) if found else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def near_duplicate_groups(
@@ -235,16 +233,16 @@ def near_duplicate_groups(
     groups = connected_components(links)
 
     loose = open_nodes(members, compared, groups, percent)
-    more = cut_lineage(compare_in_cells(open_pairs(loose, sets, percent), sets))
-    found = more.filter(linked).select("a", "b")
-    if not found.isEmpty():
-        groups = connected_components(links.union(found))
-
-    lowest = (
-        nodes.join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .select("node", "component", "key")
+    between = cut_lineage(links_between_groups(loose, sets, percent))
+    lowest = nodes.join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), "key"
     )
+    if not between.isEmpty():
+        joined = connected_components(between).select(
+            F.col("node").alias("component"), F.col("component").alias("_joined")
+        )
+        lowest = join_hot_keys(lowest, joined, "component", "left", salt_by=("node",), salts=8)
+        lowest = lowest.select("node", F.coalesce("_joined", "component").alias("component"), "key")
     lowest_keys = lowest.groupBy("component").agg(F.min("key").alias("component_id"))
     named = join_hot_keys(lowest, lowest_keys, "component", salt_by=("node",)).select(
         "node", "component_id"
@@ -288,12 +286,18 @@ def open_nodes(
     return rows.select("node", "group").distinct()
 
 
-def open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of different groups that can be linked, by their rarest shingles.
+def links_between_groups(
+    nodes: DataFrame, sets: DataFrame, percent: int, block_shingles: int = 500_000
+) -> DataFrame:
+    """Pairs (a, b) of different groups that a link between two of their sets joins.
 
     If two sets of n shingles are linked, they share one of the n - ceil(n * percent /
     100) + 1 shingles that come first in any fixed order. Rarest first, sets that only
     have a common passage don't meet, however many there are.
+
+    Sets are dealt into blocks of about ``block_shingles``, and each goes to the blocks
+    that hold a set it may be linked with. The sets of two blocks are compared inside
+    one task, so that only links leave it and never the pairs to compare.
     """
     shingles = sets.join(nodes, "node").select(
         "node", "group", (F.octet_length("shingles") / 8).cast("long").alias("n"),
@@ -309,12 +313,24 @@ def open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("_place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     )
     first = cut_lineage(first.select("shingle", "node", "group", "n"))
-    x, y = first.alias("x"), first.alias("y")
-    could_link = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.group") != F.col("y.group"))
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+    size = first.select("node", "n").distinct().agg(F.sum("n")).first()[0] or 0
+    blocks = 1 + size // block_shingles
+    first = first.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    places = (
+        first.groupBy("shingle")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"),
+             F.min("group").alias("_low"), F.max("group").alias("_high"))
+        .filter("_low != _high")
+        .select("shingle", "blocks")
+    )
+    met = join_hot_keys(first, places, "shingle", salt_by=("node",), salts=8)
+    met = met.select("node", "group", "block", "blocks").distinct()
+    met = met.select("node", "group", "block", F.explode("blocks").alias("other")).distinct()
+    cell = F.least("block", "other") * blocks + F.greatest("block", "other")
+    placed = met.select("node", "group", "block", cell.alias("cell")).join(sets, "node")
+    return (
+        placed.select("cell", "block", "group", "shingles")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: links_in_cell(cell, percent), "a long, b long")
+        .distinct()
     )
-    pairs = x.join(y, could_link)
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()

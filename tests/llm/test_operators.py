@@ -288,6 +288,34 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("block_shingles", [400, 500_000])
+def test_links_between_groups_match_brute_force(spark, block_shingles):
+    pick = random.Random(3)
+    sets = {}
+    for family in range(4):  # sets of a family are about as much alike as a link needs
+        base = range(family * 1000, family * 1000 + 60)
+        for k in range(25):
+            swapped = set(pick.sample(base, pick.randint(2, 14)))
+            own = {10_000 * (k + 1) + x for x in swapped}
+            sets[family * 100 + k] = (set(base) - swapped) | own | {7}  # 7 is in all sets
+    group = {n: n - n % 2 for n in sets}
+    packed = [(n, bytearray(np.array(sorted(s), np.uint64).tobytes())) for n, s in sets.items()]
+    found = near_duplicates.links_between_groups(
+        spark.createDataFrame(list(group.items()), "node long, group long"),
+        spark.createDataFrame(packed, "node long, shingles binary"),
+        75,
+        block_shingles,
+    )
+    expected = {
+        frozenset((group[a], group[b]))
+        for a in sets
+        for b in sets
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    }
+    assert expected
+    assert {frozenset((r["a"], r["b"])) for r in found.collect()} == expected
+
+
 def test_target_text_scores_higher(spark, docs):
     rows = [(i, " ".join(made_up_words(50, i, "aeiou" if i % 2 else "bcdfg")), i % 2 == 1) for i in range(40)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
