@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import (
     combined_panel,
     epidemic,
+    epidemic_repair,
     epidemic_trends,
     epidemic_views,
     epidemic_waves as waves,
@@ -219,3 +220,10 @@ def epidemic_waves(spark: SparkSession, data_dir: str, threshold: float = 50) ->
 
 def death_lag_by_country(spark: SparkSession, data_dir: str, max_lag: int = 42) -> DataFrame:
     return waves.death_lag_by_country(_deaths(spark, data_dir), max_lag)
+
+
+def repair_epidemic_series(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store gap-free series of cases and deaths that never fall; a rerun replaces them."""
+    source = table_path(data_dir, "death_panel")
+    target = target or output_path(spark, "repair_epidemic_series", source)
+    return write_snapshot(epidemic_repair.repair_epidemic_series(_deaths(spark, data_dir)), target, inputs=[source])

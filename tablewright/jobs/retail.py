@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import money_sum
-from tablewright.plans import product_sales, retail, retail_market
+from tablewright.plans import customer_sales, product_sales, retail, retail_market
 from tablewright.session import output_path
 from tablewright.sources.ingest import ingest_csv, load_export
 from tablewright.sources.schemas import RETAIL_LINES
@@ -224,3 +224,15 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sales.revenue_forecast(_lines(spark, data_dir))
+
+
+def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_sales.match_returns_to_purchases(_lines(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, neighbours: int = 20, k: int = 10) -> DataFrame:
+    return customer_sales.recommend_products(_lines(spark, data_dir), neighbours, k)
+
+
+def segment_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return customer_sales.segment_customers(_lines(spark, data_dir), k)

@@ -22,13 +22,13 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("location").orderBy("day")
 
 
-def daily_series(deaths: DataFrame, measures: Mapping[str, str | Column]) -> DataFrame:
-    """One row per country and calendar day, from its first row to its last, by (location, day).
+def daily_series(panel: DataFrame, measures: Mapping[str, str | Column]) -> DataFrame:
+    """One row per location and calendar day, from its first row to its last, by (location, day).
 
     Copies of a day count once; they are merged before they leave their tasks. ``measures``
     are NULL on days without a row.
     """
-    days = countries(deaths).groupBy("location", calendar_date("date").alias("day")).agg(
+    days = panel.groupBy("location", calendar_date("date").alias("day")).agg(
         *[F.max(measure).alias(name) for name, measure in measures.items()]
     )
     until = F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), "day")
@@ -47,7 +47,7 @@ def epidemic_waves(deaths: DataFrame, threshold: float = 50) -> DataFrame:
     no waves.
     """
     series = daily_series(
-        deaths, {"population": "population", "cases": "new_cases", "deaths": whole_number("new_deaths")}
+        countries(deaths), {"population": "population", "cases": "new_cases", "deaths": whole_number("new_deaths")}
     )
     week = F.sum(F.coalesce("cases", F.lit(0.0))).over(by_day().rowsBetween(-6, 0))
     people = F.max("population").over(Window.partitionBy("location"))
@@ -89,7 +89,7 @@ def death_lag_by_country(deaths: DataFrame, max_lag: int = 42) -> DataFrame:
     as a percentage of their cases. Each day is paired with the deaths of the following
     ``max_lag`` days inside its series, and one aggregation judges all lags.
     """
-    series = daily_series(deaths, {"cases": "new_cases", "deaths": whole_number("new_deaths")})
+    series = daily_series(countries(deaths), {"cases": "new_cases", "deaths": whole_number("new_deaths")})
     following = F.collect_list(F.struct("deaths")).over(by_day().rowsBetween(0, max_lag))
     pairs = (
         series.withColumn("following", following)
