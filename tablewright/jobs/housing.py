@@ -7,10 +7,12 @@ unless a ``target`` is given, and return the written table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import housing, property_market
-from tablewright.session import output_path
+from tablewright.plans import housing, price_estimates, property_market
+from tablewright.session import cut_lineage, output_path
 from tablewright.sources.ingest import load_export
 from tablewright.sources.schemas import PROPERTY_SALES
 from tablewright.sources.sinks import write_snapshot
@@ -129,3 +131,8 @@ def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_address_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_market.suggest_address_corrections(_sales(spark, data_dir))
+
+
+def estimate_sale_prices(spark: SparkSession, data_dir: str, cut: dt.date = dt.date(2016, 1, 1)) -> DataFrame:
+    cleaned = cut_lineage(housing.clean_rows(_sales(spark, data_dir)))
+    return price_estimates.estimate_sale_prices(cleaned, cut)
