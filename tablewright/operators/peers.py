@@ -9,27 +9,31 @@ from pyspark.sql import functions as F
 SALTS = 32
 
 
-def peer_donors(df: DataFrame, key: str, col: str, out: str = "__donor") -> DataFrame:
+def peer_donors(df: DataFrame, key: str, col: str, out: str = "__donor", needed: bool = False) -> DataFrame:
     """One row per key with the smallest non-NULL ``col`` among its rows.
 
+    With ``needed``, only keys that also have a row without ``col``.
+
     A grouped minimum with map-side partial aggregation: a key with millions
     of rows sends one partial value per map task.
     """
-    return (
-        df.filter(F.col(key).isNotNull() & F.col(col).isNotNull())
-        .groupBy(key)
-        .agg(F.min(col).alias(out))
-    )
+    keyed = df.filter(F.col(key).isNotNull())
+    if not needed:
+        return keyed.filter(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias(out))
+    found = keyed.groupBy(key).agg(F.min(col).alias(out), F.bool_or(F.col(col).isNull()).alias("__lacks"))
+    return found.filter(F.col("__lacks") & F.col(out).isNotNull()).drop("__lacks")
 
 
 def join_spread(df: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``df`` to ``few``, which holds one row per ``key``.
 
     The rows of each key are dealt over ``SALTS`` tasks, as one key may hold a
-    large share of ``df``; ``few`` is repeated once for each of them.
+    large share of ``df``; ``few`` is repeated once for each of them. The copies
+    come from a cross join, as Spark counts them in its size estimate then. It
+    doesn't count exploded rows, and would broadcast the copies of a large ``few``.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")
-    copies = few.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS))
+    copies = few.crossJoin(df.sparkSession.range(SALTS).toDF("__salt"))
     return df.withColumn("__salt", salt).join(copies, [key, "__salt"], how).drop("__salt")
 
 
@@ -40,13 +44,13 @@ def fill_from_peers(df: DataFrame, key: str, col: str) -> DataFrame:
     the result is deterministic.  Rows with a NULL key, or whose key has no
     donor, keep their NULL.  Row count and column order are unchanged.
 
-    Donors are aggregated first (one partial value per key and map task), and
-    only the rows that need a value are joined to them; every other row passes
-    through without being shuffled.  The work grows with the row count, not
+    Donors are aggregated first (one partial value per key and map task). Only the
+    rows that need a value are joined, and only to donors of keys with such rows;
+    every other row passes through without being shuffled.  The work grows with the row count, not
     with the square of a key's rows, and the output carries no partitioning
     by ``key`` that would pin a hot key to one task in later steps.
     """
-    donors = peer_donors(df, key, col)
+    donors = peer_donors(df, key, col, needed=True)
     needs = F.col(col).isNull() & F.col(key).isNotNull()
     keep = df.filter(~needs)
     filled = join_spread(df.filter(needs), donors, key, "left")
