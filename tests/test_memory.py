@@ -50,6 +50,7 @@ def test_copies_of_many_rows_are_not_broadcast(spark, capsys):
     "query",
     [
         "approx_price_quantiles_by_city",
+        "assessment_ratio_study",
     ],
 )
 def test_parcels_are_not_broadcast(spark, many_parcels, small_broadcasts, query):
