@@ -52,6 +52,7 @@ def test_copies_of_many_rows_are_not_broadcast(spark, capsys):
         "approx_price_quantiles_by_city",
         "assessment_ratio_study",
         "clean_housing",
+        "estimate_sale_prices",
     ],
 )
 def test_parcels_are_not_broadcast(spark, many_parcels, small_broadcasts, query):
