@@ -53,6 +53,7 @@ def test_copies_of_many_rows_are_not_broadcast(spark, capsys):
         "assessment_ratio_study",
         "clean_housing",
         "estimate_sale_prices",
+        "fill_addresses",
     ],
 )
 def test_parcels_are_not_broadcast(spark, many_parcels, small_broadcasts, query):
