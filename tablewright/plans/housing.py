@@ -131,7 +131,7 @@ def unfilled_addresses(h: DataFrame) -> DataFrame:
     """Sales whose address stays NULL after filling, with the reason."""
     missing = h.filter(F.col("PropertyAddress").isNull()).select("UniqueID", "ParcelID")
     no_parcel = missing.filter(F.col("ParcelID").isNull()).withColumn("reason", F.lit("no parcel"))
-    donors = peer_donors(h, "ParcelID", "PropertyAddress").select("ParcelID")
+    donors = peer_donors(h, "ParcelID", "PropertyAddress", needed=True).select("ParcelID")
     without = join_spread(missing.filter(F.col("ParcelID").isNotNull()), donors, "ParcelID", "left_anti")
     no_donor = without.select("UniqueID", "ParcelID", F.lit("no donor").alias("reason"))
     return no_parcel.unionByName(no_donor)
