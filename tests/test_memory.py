@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.jobs import housing
-from tablewright.operators.peers import join_spread
+from tablewright.operators.peers import join_spread, peer_donors
 from tablewright.sources.schemas import PROPERTY_SALES
 
 PARCELS = 40_000
@@ -46,6 +46,11 @@ def test_copies_of_many_rows_are_not_broadcast(spark, capsys):
     assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
+def test_needed_donors_are_only_those_of_keys_with_a_gap(spark):
+    rows = spark.createDataFrame([("a", None), ("a", "y"), ("a", "x"), ("b", "z"), ("c", None), (None, None)], "k string, v string")
+    assert [tuple(r) for r in peer_donors(rows, "k", "v", needed=True).collect()] == [("a", "x")]
+
+
 @pytest.mark.parametrize(
     "query",
     [
