@@ -23,7 +23,7 @@ from tablewright.llm import (
     toxicity,
     url_filters,
 )
-from tablewright.llm.common import hash_sample
+from tablewright.llm.common import hash_sample, likely_rows
 from tablewright.llm.tokens import WordCachedTokenizer, default_ranks
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -288,6 +288,28 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("most_bits", [1 << 15, 1 << 26])
+def test_likely_rows_keep_all_wanted_and_few_others(spark, most_bits):
+    rows = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("x").alias("t"))
+    wanted = rows.filter("k IS NULL OR k % 20 = 7").select("k")
+    found = likely_rows(rows, wanted, "k", most_bits)
+    assert found.columns == ["k", "t"]
+    assert found.filter("k IS NULL OR k % 20 = 7").count() == wanted.count() == 5001
+    assert found.count() < 25_000
+    assert likely_rows(rows, wanted.limit(0), "k").count() == 0
+
+
+def test_a_leading_set_is_sent_only_where_it_has_pairs(spark):
+    sets = [(n, bytearray(np.arange(n, n + 4, dtype=np.uint64).tobytes())) for n in range(40)]
+    sets = spark.createDataFrame(sets, "node long, shingles binary")
+    pairs = spark.createDataFrame([(0, b) for b in range(1, 30)] + [(30, 31)], "a long, b long")
+    compared = near_duplicates.compare(pairs, sets)
+    found = {(r["a"], r["b"]): (r["shared"], r["either"]) for r in compared.collect()}
+    expected = {(a, b): max(0, 4 - (b - a)) for a, b in map(tuple, pairs.collect())}
+    assert found == {pair: (n, 8 - n) for pair, n in expected.items()}
+    assert "explode" not in compared._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("block_shingles", [400, 500_000])
 def test_links_between_groups_match_brute_force(spark, block_shingles):
     pick = random.Random(3)
