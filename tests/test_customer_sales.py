@@ -58,6 +58,14 @@ def test_each_returned_unit_cancels_the_latest_open_one(spark):
     assert sorted((*map(str, r[:3]), r[3], r[4], round(r[5], 6)) for r in found) == cancelled_one_by_one(lines)
 
 
+def test_many_moves_of_one_product_take_one_pass(spark, capsys):
+    when = dt.datetime(2011, 1, 1)
+    lines = spark.createDataFrame([("1", "a", "", 2, when, 1.0, 1, "")], RETAIL_LINES)
+    customer_sales.match_returns_to_purchases(lines).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "window" in plan and "unboundedfollowing" not in plan
+
+
 def test_recommends_what_goes_with_earlier_purchases(spark):
     baskets = {"1": "ab", "2": "ab", "3": "ac", "4": "a", "5": "d"}
     customers = {"1": 1, "2": 2, "3": 3, "4": 4, "5": 5}
