@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
 from tablewright.functions.numbers import money_sum
-from tablewright.operators.relational import distinct_rows, join_on_keys, named_step, project
+from tablewright.operators.relational import distinct_rows, join_on_keys, project
+from tablewright.operators.windows import number_in_order
 from tablewright.plans.retail import valid_sales
 from tablewright.session import cut_lineage
 
@@ -44,6 +45,28 @@ def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFra
     return met.select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
 
 
+def invoice_products(r: DataFrame) -> DataFrame:
+    """Each (InvoiceNo, StockCode) of the valid lines once."""
+    return cut_lineage(distinct_rows(valid_sales(r), "InvoiceNo", "StockCode"))
+
+
+def numbered_products(baskets: DataFrame) -> DataFrame:
+    """Every product with its ``number`` in the binary order of codes, and ``n``, its invoices."""
+    sold = baskets.filter("StockCode IS NOT NULL").groupBy("StockCode").agg(F.count("*").alias("n"))
+    return cut_lineage(number_in_order(sold, [], ["StockCode"], "number"))
+
+
+def pairs_met(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """On how many ``invoices`` two products are together: (a, b, invoices), by their numbers, a < b.
+
+    There are far more pairs on invoices than lines, and counting them takes half the time
+    if products are numbers rather than text.
+    """
+    numbered = join_on_keys(baskets, products.select("StockCode", "number"), ["StockCode"])
+    pairs = basket_pairs(numbered.select("InvoiceNo", F.col("number").alias("StockCode"))).toDF("a", "b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("invoices"))
+
+
 def products_bought_together(r: DataFrame) -> DataFrame:
     """How often two products are on one invoice, and how that compares with chance.
 
@@ -51,12 +74,15 @@ def products_bought_together(r: DataFrame) -> DataFrame:
     ``lift`` how many times more often both meet than if bought independently. Only pairs
     that met are listed.
     """
-    baskets = cut_lineage(distinct_rows(valid_sales(r), "InvoiceNo", "StockCode"))
+    baskets = invoice_products(r)
     all_baskets = baskets.select(F.count_distinct("InvoiceNo")).scalar()
-    sold = baskets.groupBy("StockCode").agg(F.count("*").alias("n"))
-    met = basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count("*").alias("invoices"))
-    both = join_on_keys(met, named_step(sold, ["product_a", "invoices_a"]), ["product_a"])
-    both = join_on_keys(both, named_step(sold, ["product_b", "invoices_b"]), ["product_b"])
+    products = numbered_products(baskets)
+    both = pairs_met(baskets, products)
+    for side in "ab":
+        named = products.select(
+            F.col("number").alias(side), F.col("StockCode").alias(f"product_{side}"), F.col("n").alias(f"invoices_{side}")
+        )
+        both = join_on_keys(both, named, [side])
     together, a, b = F.col("invoices"), F.col("invoices_a"), F.col("invoices_b")
     return project(
         both,

@@ -41,6 +41,16 @@ def test_a_large_invoice_is_paired_in_blocks(spark):
     assert "one" in plan and "two" in plan
 
 
+def test_pairs_are_counted_by_number(spark):
+    some = [("1", "b"), ("1", "a"), ("1", "é"), ("2", "a"), ("2", "b"), ("2", None), (None, "a"), (None, "B")]
+    baskets = spark.createDataFrame(some, "InvoiceNo string, StockCode string")
+    products = product_sales.numbered_products(baskets)
+    assert sorted(rows(products.select("number", "StockCode", "n"))) == [(1, "B", 1), (2, "a", 3), (3, "b", 2), (4, "é", 1)]
+    met = product_sales.pairs_met(baskets, products)
+    assert dict(met.dtypes) == {"a": "int", "b": "int", "invoices": "bigint"}
+    assert sorted(rows(met)) == [(2, 3, 2), (2, 4, 1), (3, 4, 1)]
+
+
 def test_lift_of_a_small_shop(spark):
     sold = [line("a", 0, 1.0), line("a", 0, 1.0), line("b", 0, 0.0), line("a", 0, 1.0, invoice="2")]
     sold += [line("c", 0, 1.0, invoice="3"), line("b", 0, 1.0, invoice="2", quantity=-1)]
