@@ -77,6 +77,17 @@ def test_recommends_what_goes_with_earlier_purchases(spark):
     assert {(r.CustomerID, r.StockCode) for r in nearest} == {(3, "b"), (4, "b")}
 
 
+def test_scores_of_a_customer_are_added_where_their_purchases_are(spark, sf001, monkeypatch):
+    monkeypatch.setattr(customer_sales, "SCORES_AT_ONCE", 50_000)
+    found = jobs.recommend_products(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step]
+    assert len(shuffles) == 1 and "hashpartitioning(CustomerID" in shuffles[0], plan
+    # Neighbours of very many products are joined by shuffling, with the same result.
+    monkeypatch.setattr(customer_sales, "MOST_SENT_TO_ALL", 0)
+    assert sorted(rows(jobs.recommend_products(spark, sf001))) == sorted(rows(found))
+
+
 def points(found):
     logs = np.array([(np.log1p(r.days), np.log(r.invoices), np.log1p(r.Sales_value)) for r in found])
     return (logs - logs.mean(0)) / logs.std(0)
