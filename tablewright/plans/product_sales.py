products_bought_together: count pairs by blocks of products

Symptom: Counting the pairs of products spills to disk, and every task needs room for nearly all pairs that exist.
Evidence: On 8.45 million lines, the stage that pairs products spilled 31 MB, held up to 453 MB in a task and sent on 36.8 million partial counts. Its tasks were dealt by invoice, so each met most of the 6.8 million pairs.
Fix: Products are dealt into blocks, and a task pairs one block's products with the others on their invoices. An invoice is sent as one list instead of being joined with itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2572 -> 1889 s, shuffle 6.16 -> 7.26 GB, spill 0.89 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 78 -> 10 s, peak JVM execution memory of a task 1376 -> 101 MB; at 6 GB of input CPU 15840 -> 8713 s, shuffle 46.07 -> 43.42 GB, spill 3.37 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 2375 -> 1568 s, shuffle 5.20 -> 5.84 GB, spill 0.68 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 70 -> 9 s, peak JVM execution memory of a task 1342 -> 101 MB.

@@ -5,7 +5,7 @@ The ``*_SQL`` constants state the same results for DuckDB over a table named ``r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import calendar_date
@@ -15,34 +15,36 @@ from tablewright.operators.windows import number_in_order
 from tablewright.plans.retail import valid_sales
 from tablewright.session import cut_lineage
 
-# Products of one invoice that a task pairs with as many others at most.
-PRODUCTS_AT_ONCE = 500
+# A task pairs about this many products with as many others.
+PRODUCTS_AT_ONCE = 1000
+# How often a pair is met in one task, on average, before its invoices are shared with another.
+MEETINGS_AT_ONCE = 8
 
 
 def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFrame:
     """Every two products of an invoice, as (product_a, product_b) in binary order.
 
-    ``baskets`` holds each (InvoiceNo, StockCode) once. A large invoice's products are
-    dealt into blocks of about ``at_once``, and each two blocks meet under a key of their
-    own, so many tasks share its pairs. All other invoices have one block.
+    ``baskets`` holds each (InvoiceNo, StockCode) once. Products are dealt into blocks, and
+    a task pairs the products of one block with all others on its invoices. So it meets
+    about ``at_once`` squared different pairs at most, and a count of them stays small
+    however many invoices there are. Many invoices, or a large one, are shared by many tasks.
     """
-    sizes = baskets.groupBy("InvoiceNo").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("StockCode"), F.col("blocks")).cast("int")
-    dealt = baskets.join(sizes, "InvoiceNo").withColumn("block", block)
-    first = dealt.select(
-        "InvoiceNo",
-        F.col("block").alias("one"),
-        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("two"),
-        F.col("StockCode").alias("a"),
-    )
-    second = dealt.select(
-        "InvoiceNo",
-        F.explode(F.sequence(F.lit(0), "block")).alias("one"),
-        F.col("block").alias("two"),
-        F.col("StockCode").alias("b"),
-    )
-    met = first.join(second, ["InvoiceNo", "one", "two"]).filter("one < two OR a < b")
-    return met.select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+    whole = baskets.filter("InvoiceNo IS NOT NULL").groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("all"))
+    whole = cut_lineage(whole)
+    sold = whole.select(F.explode("all").alias("product"), (F.size("all") - 1).alias("others"))
+    kinds, met = sold.agg(F.approx_count_distinct("product"), F.coalesce(F.sum("others"), F.lit(0))).first()
+    blocks = 1 + min(met, kinds * kinds) // (2 * at_once**2)
+    shares = 1 + met // (2 * at_once**2 * MEETINGS_AT_ONCE * blocks)
+
+    def block(product: Column) -> Column:
+        return F.pmod(F.xxhash64(product), F.lit(blocks)).cast("int")
+
+    share = F.pmod(F.xxhash64("InvoiceNo"), F.lit(shares)).cast("int")
+    dealt = whole.select(share.alias("share"), "all", F.explode(F.array_distinct(F.transform("all", block))).alias("block"))
+    dealt = dealt.repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
+    first = dealt.select("block", "all", F.explode("all").alias("one")).filter(block(F.col("one")) == F.col("block"))
+    pairs = first.select("one", F.explode("all").alias("two")).filter("one < two")
+    return pairs.toDF("product_a", "product_b")
 
 
 def invoice_products(r: DataFrame) -> DataFrame:

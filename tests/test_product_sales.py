@@ -36,9 +36,23 @@ def test_a_large_invoice_is_paired_in_blocks(spark):
     df = spark.createDataFrame([(i, p) for i, some in baskets.items() for p in some], "InvoiceNo string, StockCode string")
     expected = Counter(pair for some in baskets.values() for pair in combinations(sorted(some), 2))
     assert Counter(rows(product_sales.basket_pairs(df, at_once=10))) == expected
-    # No key of the join holds the huge invoice's products: each meets two blocks of it.
+    # No task pairs all of the huge invoice's products: one of a block meets two, any other.
     plan = product_sales.basket_pairs(df, at_once=10)._jdf.queryExecution().toString()
     assert "one" in plan and "two" in plan
+    tasks = product_sales.basket_pairs(df, at_once=10).groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in rows(tasks)) < expected.total() / 10
+
+
+def test_a_task_meets_few_different_pairs_however_many_invoices(spark):
+    pick = random.Random(2)
+    bought = [(str(i), f"p{p}") for i in range(1000) for p in pick.sample(range(60), 10)]
+    bought += [(None, "p1"), (None, "p2")]
+    df = spark.createDataFrame(bought, "InvoiceNo string, StockCode string")
+    pairs = product_sales.basket_pairs(df, at_once=10).withColumn("task", F.spark_partition_id())
+    assert pairs.count() == 1000 * 45
+    different = [n for _, n in rows(pairs.distinct().groupBy("task").count())]
+    assert max(different) < 60 * 59 / 2 / 4
+    assert product_sales.basket_pairs(df.limit(0)).isEmpty()
 
 
 def test_pairs_are_counted_by_number(spark):
