products_bought_together: deal lines to tasks before grouping them

Symptom: On larger tables, finding each product of an invoice once spills to disk where lines are read and again after the shuffle.
Evidence: On 42.3 million lines, this step spilled 773 MB and held up to 386 MB in a task. Few lines repeat a product, so grouping them before the shuffle removed only 5 % of them. Collecting the products of an invoice then spilled another 404 MB for the same reason.
Fix: Lines are dealt over all shuffle partitions first and grouped there, and so are the products of an invoice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2572 -> 1889 s, shuffle 6.16 -> 7.26 GB, spill 0.89 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 78 -> 10 s, peak JVM execution memory of a task 1376 -> 101 MB; at 6 GB of input CPU 15840 -> 8713 s, shuffle 46.07 -> 43.42 GB, spill 3.37 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 2375 -> 1568 s, shuffle 5.20 -> 5.84 GB, spill 0.68 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 70 -> 9 s, peak JVM execution memory of a task 1342 -> 101 MB.

@@ -21,6 +21,16 @@ PRODUCTS_AT_ONCE = 1000
 MEETINGS_AT_ONCE = 8
 
 
+def dealt_first(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt over all shuffle partitions by ``columns``, before it is grouped by them.
+
+    Where a task sees few rows of each group, grouping them before they are shuffled fills its
+    memory and leaves nearly all rows. The number of partitions is given, as Spark would merge
+    them into fewer and larger ones.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFrame:
     """Every two products of an invoice, as (product_a, product_b) in binary order.
 
@@ -29,8 +39,8 @@ def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFra
     about ``at_once`` squared different pairs at most, and a count of them stays small
     however many invoices there are. Many invoices, or a large one, are shared by many tasks.
     """
-    whole = baskets.filter("InvoiceNo IS NOT NULL").groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("all"))
-    whole = cut_lineage(whole)
+    known = dealt_first(baskets.filter("InvoiceNo IS NOT NULL"), "InvoiceNo")
+    whole = cut_lineage(known.groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("all")))
     sold = whole.select(F.explode("all").alias("product"), (F.size("all") - 1).alias("others"))
     kinds, met = sold.agg(F.approx_count_distinct("product"), F.coalesce(F.sum("others"), F.lit(0))).first()
     blocks = 1 + min(met, kinds * kinds) // (2 * at_once**2)
@@ -47,9 +57,14 @@ def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFra
     return pairs.toDF("product_a", "product_b")
 
 
+def sold_once(sales: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of ``columns`` on the lines ``sales`` once."""
+    return distinct_rows(dealt_first(sales.select(*columns), *columns), *columns)
+
+
 def invoice_products(r: DataFrame) -> DataFrame:
     """Each (InvoiceNo, StockCode) of the valid lines once."""
-    return cut_lineage(distinct_rows(valid_sales(r), "InvoiceNo", "StockCode"))
+    return cut_lineage(sold_once(valid_sales(r), "InvoiceNo", "StockCode"))
 
 
 def numbered_products(baskets: DataFrame) -> DataFrame:

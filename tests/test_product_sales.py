@@ -55,6 +55,14 @@ def test_a_task_meets_few_different_pairs_however_many_invoices(spark):
     assert product_sales.basket_pairs(df.limit(0)).isEmpty()
 
 
+def test_lines_are_dealt_before_repeats_are_looked_for(spark):
+    sold = spark.createDataFrame([("1", "a"), ("1", "a"), (None, "a"), (None, "a"), ("1", None)], "i string, p string")
+    found = product_sales.sold_once(sold, "i", "p")
+    assert Counter(rows(found)) == Counter([("1", "a"), (None, "a"), ("1", None)])
+    plan = product_sales.sold_once(sold, "i", "p")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange"), plan
+
+
 def test_pairs_are_counted_by_number(spark):
     some = [("1", "b"), ("1", "a"), ("1", "é"), ("2", "a"), ("2", "b"), ("2", None), (None, "a"), (None, "B")]
     baskets = spark.createDataFrame(some, "InvoiceNo string, StockCode string")
