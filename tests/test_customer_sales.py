@@ -88,6 +88,20 @@ def test_scores_of_a_customer_are_added_where_their_purchases_are(spark, sf001,
     assert sorted(rows(jobs.recommend_products(spark, sf001))) == sorted(rows(found))
 
 
+def test_distant_products_are_left_out_before_ranking(spark):
+    pick = random.Random(4)
+    alike = [(1, n, pick.randrange(1, 40) / 40 + pick.choice([0, 1e-12])) for n in range(2, 500)]
+    alike += [(2, n, 0.5) for n in range(3, 6)]
+    both = spark.createDataFrame(alike, "number int, neighbour int, similarity double")
+    left = [tuple(r) for r in customer_sales.without_distant(both, 5).collect()]
+
+    def nearest(some, number):
+        return sorted((r for r in some if r[0] == number), key=lambda r: (-round(r[2], 9), r[1]))[:5]
+
+    assert len(left) < len(alike) / 4 and set(left) <= set(alike)
+    assert [nearest(left, n) for n in (1, 2)] == [nearest(alike, n) for n in (1, 2)]
+
+
 def points(found):
     logs = np.array([(np.log1p(r.days), np.log(r.invoices), np.log1p(r.Sales_value)) for r in found])
     return (logs - logs.mean(0)) / logs.std(0)
