ingest_retail_csv: parse good files once

Symptom: Every comma-separated file is parsed twice, once for the table and once for the records that can't be read.
Evidence: On 8.45 million lines, two stages each parsed all lines, also when every record was good. They took 58 and 74 s of task time in two runs.
Fix: While the table is written, the files that hold unreadable records are noted, and only these are parsed again to set the records aside. The table is now written before the quarantine.
Effect: at 1 GB of input CPU 1049 -> 937 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.59 -> 8.85 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5472 -> 4926 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 101.16 -> 53.90 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 991 -> 986 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.82 -> 9.01 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ through after them, and writes the typed table, replacing an earlier copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,7 @@ def load_export(
 
 # Column that holds the raw text of a record that doesn't fit the schema.
 RAW_RECORD = "raw_record"
+SOURCE_FILE = "__source_file"
 
 
 def ingest_csv(
@@ -110,6 +111,14 @@ def ingest_csv(
     typed = T.StructType([*fields, T.StructField(RAW_RECORD, T.StringType())])
     # The declared names stand for the padded ones, so values go by their place in the header.
     records = reader.schema(typed).options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD).csv(path)
-    write_snapshot(records.filter(F.col(RAW_RECORD).isNotNull()), quarantine, inputs=[path])
-    good = records.filter(F.col(RAW_RECORD).isNull()).drop(RAW_RECORD)
-    return write_snapshot(conform(good, schema), target, inputs=[path])
+    unread, file = F.col(RAW_RECORD).isNotNull(), records.metadataColumn("_metadata")["file_path"]
+    # Text is slow to parse, so only files with unreadable records are parsed again to set these aside.
+    seen = Observation()
+    watched = records.withColumn(SOURCE_FILE, F.when(unread, file))
+    watched = watched.observe(seen, F.collect_set(SOURCE_FILE).alias("files"))
+    good = watched.filter(~unread).drop(RAW_RECORD, SOURCE_FILE)
+    table = write_snapshot(conform(good, schema), target, inputs=[path])
+    files = seen.get["files"]
+    unreadable = records.filter(file.isin(files) & unread) if files else records.limit(0)
+    write_snapshot(unreadable, quarantine, inputs=[path])
+    return table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tablewright.sources import (
     PROPERTY_SALES,
     RETAIL_LINES,
     HeaderCollision,
+    ingest,
     ingest_csv,
     load_export,
     publish_view,
@@ -124,3 +126,33 @@ def test_csv_ingest_keeps_odd_text_and_sets_bad_records_aside(spark, scratch):
     aside = spark.read.parquet(f"{scratch}/bad").orderBy("InvoiceNo").collect()
     assert [r.raw_record.strip() for r in aside] == bad.splitlines()
     assert table.schema == RETAIL_LINES
+
+
+def test_csv_ingest_parses_only_files_with_bad_records_again(spark, scratch, monkeypatch):
+    written = []
+
+    def remember(df, *args, **kwargs):
+        written.append(df)
+        return write_snapshot(df, *args, **kwargs)
+
+    def csv_files_read(df):
+        df.collect()
+        scans = df._jdf.queryExecution().executedPlan().collectLeaves().mkString()
+        if "csv" not in scans.lower():
+            return 0
+        return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+    monkeypatch.setattr(ingest, "write_snapshot", remember)
+    # Made-up lines; the second folder has a file with a deliberately broken record.
+    header, good = ", ".join(RETAIL_LINES.names) + "\n", "1,A,x,2,2011-05-02T00:00:00,3,,\n"
+    for folder, bodies in (("all good", [good] * 3), ("one bad", [good, good, good + "4,C\n"])):
+        os.makedirs(f"{scratch}/{folder}")
+        for i, body in enumerate(bodies):
+            with open(f"{scratch}/{folder}/100% {i}.csv", "w") as f:
+                f.write(header + body)
+        table = ingest_csv(spark, f"{scratch}/{folder}", RETAIL_LINES, f"{scratch}/typed", f"{scratch}/bad")
+        assert table.count() == 3
+        aside = spark.read.parquet(f"{scratch}/bad")
+        assert aside.columns == [*RETAIL_LINES.names, "raw_record"]
+        assert [r.raw_record for r in aside.collect()] == (["4,C"] if folder == "one bad" else [])
+    assert [sorted(csv_files_read(df) for df in written[i : i + 2]) for i in (0, 2)] == [[0, 3], [1, 3]]
