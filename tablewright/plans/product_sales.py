@@ -50,7 +50,8 @@ def basket_pairs(baskets: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFra
         return F.pmod(F.xxhash64(product), F.lit(blocks)).cast("int")
 
     share = F.pmod(F.xxhash64("InvoiceNo"), F.lit(shares)).cast("int")
-    dealt = whole.select(share.alias("share"), "all", F.explode(F.array_distinct(F.transform("all", block))).alias("block"))
+    blocks_met = F.explode(F.array_distinct(F.transform("all", block)))
+    dealt = whole.select(share.alias("share"), "all", blocks_met.alias("block"))
     dealt = dealt.repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
     first = dealt.select("block", "all", F.explode("all").alias("one")).filter(block(F.col("one")) == F.col("block"))
     pairs = first.select("one", F.explode("all").alias("two")).filter("one < two")
